@@ -7,7 +7,10 @@ variant type, which rejects duplicate keys and trailing commas.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The six string leaves of an envelope: output name and JSON path.
@@ -42,29 +45,28 @@ def parsed_json(value: Column) -> Column:
     return F.when(closes, doc)
 
 
-def envelope_reason(value: Column) -> tuple[Column, dict[str, Column]]:
-    """The first failed rule (or null) and the six decoded strings of an envelope.
+def classify(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``reason`` (null when well formed) and the six decoded strings.
 
     Rules in order: ``not_json``, ``not_object``, ``missing_field`` (a leaf
     absent or JSON null), ``not_string``, ``short_message`` (fewer than 16
-    characters).
+    characters).  The text is parsed once per row: the parsed document and
+    its leaves are separate projections, which the optimizer keeps apart
+    because each is used several times.
     """
-    doc = parsed_json(value)
-    is_object = F.regexp_extract(value, "^" + _WS + "(.)", 1) == "{"
-    leaves = {name: F.try_variant_get(doc, path, "variant") for name, path in ENVELOPE_LEAVES.items()}
-    missing = [leaf.isNull() | F.is_variant_null(leaf) for leaf in leaves.values()]
-    not_string = [F.schema_of_variant(leaf) != "STRING" for leaf in leaves.values()]
-    strings = {name: F.try_variant_get(doc, path, "string") for name, path in ENVELOPE_LEAVES.items()}
-
-    def any_of(conds):
-        out = conds[0]
-        for c in conds[1:]:
-            out = out | c
-        return out
-
-    reason = (F.when(doc.isNull(), F.lit("not_json"))
-              .when(~is_object, F.lit("not_object"))
-              .when(any_of(missing), F.lit("missing_field"))
-              .when(any_of(not_string), F.lit("not_string"))
+    col = F.col(value)
+    parsed = df.withColumn("_doc", parsed_json(col)).withColumn(
+        "_obj", F.regexp_extract(col, "^" + _WS + "(.)", 1) == "{")
+    leaves = parsed.withColumns({f"_v_{name}": F.try_variant_get("_doc", path, "variant")
+                                 for name, path in ENVELOPE_LEAVES.items()})
+    names = list(ENVELOPE_LEAVES)
+    missing = [F.col(f"_v_{n}").isNull() | F.is_variant_null(f"_v_{n}") for n in names]
+    not_string = [F.schema_of_variant(f"_v_{n}") != "STRING" for n in names]
+    strings = {n: F.try_variant_get(f"_v_{n}", "$", "string") for n in names}
+    reason = (F.when(F.col("_doc").isNull(), F.lit("not_json"))
+              .when(~F.col("_obj"), F.lit("not_object"))
+              .when(reduce(or_, missing), F.lit("missing_field"))
+              .when(reduce(or_, not_string), F.lit("not_string"))
               .when(F.length(strings["message"]) < MIN_MESSAGE_CHARS, F.lit("short_message")))
-    return reason, strings
+    return (leaves.withColumn("reason", reason).withColumns(strings)
+            .drop("_doc", "_obj", *[f"_v_{n}" for n in names]))

@@ -27,16 +27,18 @@ def month_number(abbrev: Column) -> Column:
     return F.nullif(position, F.lit(0))
 
 
-def audit_header_parts(tok2: Column) -> dict[str, Column]:
-    """Seconds text, epoch seconds, epoch millis and serial of an audit header.
+def audit_header_fields(tok2: Column) -> Column:
+    """``[seconds, millis, serial]`` texts of an audit header, null unless it is exactly
+    ``msg=audit(S.MMM:N):``."""
+    return F.when(tok2.rlike(AUDIT_HEADER), F.split(F.regexp_replace(tok2, AUDIT_HEADER, "$1,$2,$3"), ","))
 
-    All four are null unless the token is exactly ``msg=audit(S.MMM:N):``.
-    """
-    ok = tok2.rlike(AUDIT_HEADER)
-    sec_text = F.when(ok, F.regexp_extract(tok2, AUDIT_HEADER, 1))
+
+def audit_header_parts(fields: Column) -> dict[str, Column]:
+    """Seconds text, epoch seconds, epoch millis and serial from ``audit_header_fields``."""
+    sec_text = F.get(fields, 0)
     sec = sec_text.try_cast("bigint")
-    millis = F.when(ok, F.regexp_extract(tok2, AUDIT_HEADER, 2)).try_cast("bigint")
-    serial = F.when(ok, F.regexp_extract(tok2, AUDIT_HEADER, 3)).try_cast("bigint")
+    millis = F.get(fields, 1).try_cast("bigint")
+    serial = F.get(fields, 2).try_cast("bigint")
     epoch_ms = F.try_add(F.try_multiply(sec, F.lit(1000)), millis)
     return {"key_time": sec_text, "epoch_sec": sec, "epoch_ms": epoch_ms, "serial": serial}
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from logtrail.functions.times import (
     audit_header_compat_key,
+    audit_header_fields,
     audit_header_parts,
     truncate_seconds,
     utc_day_of_timestamp,
@@ -37,7 +38,8 @@ def audit_event_time(records: DataFrame) -> DataFrame:
     All four are null when the header is not exactly ``msg=audit(S.MMM:N):``;
     the row is kept.  Event order elsewhere means ``epoch_ms`` then ``serial``.
     """
-    return records.withColumns(audit_header_parts(token("tokens", 2)))
+    fields = records.withColumn("_hdr", audit_header_fields(token("tokens", 2)))
+    return fields.withColumns(audit_header_parts(F.col("_hdr"))).drop("_hdr")
 
 
 def audit_event_time_compat(records: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtrail.functions.json import ENVELOPE_LEAVES, envelope_reason
+from logtrail.functions.json import ENVELOPE_LEAVES, classify
 from logtrail.functions.times import (
     SYSLOG_DATE,
     syslog_epoch_seconds,
@@ -29,8 +29,7 @@ DEFAULT_YEAR = 2026
 
 def classify_envelopes(lines: DataFrame) -> DataFrame:
     """Add ``reason`` (null when well formed) and the six decoded fields."""
-    reason, strings = envelope_reason(F.col("value"))
-    return lines.withColumn("reason", reason).withColumns(strings)
+    return classify(lines)
 
 
 def syslog_envelopes(lines: DataFrame) -> DataFrame:

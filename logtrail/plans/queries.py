@@ -305,3 +305,7 @@ def sales_dates(spark: SparkSession, base: str) -> DataFrame:
 
 def sales_rejects(spark: SparkSession, base: str) -> DataFrame:
     return S.sales_rejects(read_table(spark, base, SALES_LINES))
+
+
+def audit_syslog_login_match(spark: SparkSession, base: str) -> DataFrame:
+    return LR.audit_syslog_login_match(loadable_logins(spark, base), envelopes(spark, base))
