@@ -42,17 +42,21 @@ def session_events(events: DataFrame) -> DataFrame:
             .drop("_hit"))
 
 
-def session_job_rejects(records: DataFrame) -> DataFrame:
-    """Lines the session job cannot process, with ``reason``.
+def reject_reason():
+    """Why the session job cannot process a record, or null for a good one.
 
     ``no_type``: the type token is missing or has no value (an empty line,
     one token, ``type=``).  ``empty_session``: a token contains ``ses=`` but
-    has no value.  Good lines are absent.
+    has no value.
     """
     empty_session = F.exists("tokens", lambda t: t.contains("ses=") & kv(t).isNull())
-    reason = (F.when(F.col("type").isNull(), F.lit("no_type"))
-              .when(empty_session, F.lit("empty_session")))
-    return records.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+    return (F.when(F.col("type").isNull(), F.lit("no_type"))
+            .when(empty_session, F.lit("empty_session")))
+
+
+def session_job_rejects(records: DataFrame) -> DataFrame:
+    """Records the session job cannot process, with ``reason``; good lines are absent."""
+    return records.withColumn("reason", reject_reason()).filter(F.col("reason").isNotNull())
 
 
 def _trace_events(events: DataFrame) -> DataFrame:

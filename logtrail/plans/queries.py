@@ -309,3 +309,94 @@ def sales_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 def audit_syslog_login_match(spark: SparkSession, base: str) -> DataFrame:
     return LR.audit_syslog_login_match(loadable_logins(spark, base), envelopes(spark, base))
+
+
+# -- jobs and sinks: each writes into a new folder under the session's shared
+# -- checkpoint folder and returns what it reads back --------------------------
+
+from logtrail.plans import jobs as J  # noqa: E402
+from logtrail.plans import tables as TB  # noqa: E402
+from logtrail.session import scratch_path  # noqa: E402
+from logtrail.sinks.documents import DocumentStore  # noqa: E402
+from logtrail.sinks.keyed_table import KeyedTable  # noqa: E402
+from logtrail.sinks.text import read_key_value, read_lines, shard_of, write_key_value_text  # noqa: E402
+
+# Every landing file of the audit collection.
+ALL_AUDIT_GLOB = "/landing/audit/*/*.log"
+
+
+def session_trace_job(spark: SparkSession, base: str) -> DataFrame:
+    out = scratch_path(spark, "session-traces")
+    J.session_trace_job(audit_lines(spark, base), out, glob=ALL_AUDIT_GLOB, on_error="skip",
+                        quarantine=scratch_path(spark, "session-rejects"))
+    return read_key_value(spark, out, "session_id", "events")
+
+
+def write_session_text(spark: SparkSession, base: str) -> DataFrame:
+    out = scratch_path(spark, "session-text")
+    write_key_value_text(session_traces(spark, base), "session_id", "events", out)
+    return read_lines(spark, out)
+
+
+def shard_sorted_traces(spark: SparkSession, base: str) -> DataFrame:
+    out = scratch_path(spark, "session-shards")
+    traces = SE.session_traces(audit_events(spark, base), partitions=J.SHARDS)
+    write_key_value_text(traces.sortWithinPartitions("session_id"), "session_id", "events", out)
+    back = read_key_value(spark, out, "session_id", "events")
+    return back.select(shard_of("session_id", J.SHARDS).alias("shard"), "session_id", "events")
+
+
+def _seeded_table(spark: SparkSession, base: str) -> KeyedTable:
+    table = KeyedTable(spark, scratch_path(spark, "login-table"))
+    table.write_version(login_store_current(spark, base))
+    return table
+
+
+def login_table_job(spark: SparkSession, base: str) -> DataFrame:
+    table = _seeded_table(spark, base)
+    return J.login_table_job(audit_lines(spark, base), table, glob=ALL_AUDIT_GLOB,
+                             quarantine=scratch_path(spark, "login-rejects"))
+
+
+def login_table_reduce_job(spark: SparkSession, base: str) -> DataFrame:
+    table = _seeded_table(spark, base)
+    return J.login_table_job(audit_lines(spark, base), table, glob=ALL_AUDIT_GLOB, reduce_side=True)
+
+
+def syslog_document_job(spark: SparkSession, base: str) -> DataFrame:
+    store = DocumentStore(spark, scratch_path(spark, "documents"), J.SYSLOG_DOCUMENT_FIELDS)
+    J.syslog_document_job(read_table(spark, base, SYSLOG_LINES), store,
+                          quarantine=scratch_path(spark, "syslog-rejects"))
+    return store.read()
+
+
+def write_routed_documents(spark: SparkSession, base: str) -> DataFrame:
+    store = DocumentStore(spark, scratch_path(spark, "documents"), J.SYSLOG_DOCUMENT_FIELDS)
+    store.append(SY.syslog_documents(envelopes(spark, base)), F.col("delivery"))
+    return store.read()
+
+
+def sales_document_job(spark: SparkSession, base: str) -> DataFrame:
+    store = DocumentStore(spark, scratch_path(spark, "sales-documents"), J.SALES_DOCUMENT_FIELDS)
+    J.sales_document_job(read_table(spark, base, SALES_LINES), store)
+    docs = store.read()
+    return docs.select("route", docs["line_id"].cast("bigint").alias("line_id"), *S.SALES_FIELDS)
+
+
+def raw_and_login_document_job(spark: SparkSession, base: str) -> DataFrame:
+    store = DocumentStore(spark, scratch_path(spark, "audit-documents"), J.AUDIT_DOCUMENT_FIELDS)
+    J.raw_and_login_document_job(audit_lines(spark, base), store)
+    return store.read()
+
+
+def structured_audit_table(spark: SparkSession, base: str) -> DataFrame:
+    out = scratch_path(spark, "audit-table")
+    TB.write_structured_audit(audit_events(spark, base), out, quarantine=scratch_path(spark, "audit-q"))
+    return spark.read.parquet(out).select(*TB.AUDIT_TABLE_COLUMNS)
+
+
+def structured_syslog_table(spark: SparkSession, base: str) -> DataFrame:
+    out = scratch_path(spark, "syslog-table")
+    TB.write_structured_syslog(read_table(spark, base, SYSLOG_LINES), out,
+                               quarantine=scratch_path(spark, "syslog-q"))
+    return spark.read.parquet(out).select(*TB.SYSLOG_TABLE_COLUMNS)

@@ -575,3 +575,35 @@ _SALES_DATED = ", ".join(_sales_date(n) + f" AS {n}" if n in ("transaction_date"
 SALES_DATES_SQL = "WITH " + SALES_CTE + f"SELECT line_id, {_SALES_DATED} FROM sales_docs"
 
 SALES_DOCUMENT_JOB_SQL = "WITH " + SALES_CTE + f"SELECT 'sales' AS route, line_id, {_SALES_DATED} FROM sales_docs"
+
+# ---------------------------------------------------------------------------
+# Job outputs.
+
+_GOOD_EV = f"""
+, good_ev AS (
+  SELECT ev.* FROM ev JOIN audit a USING (line_id)
+  WHERE a.type IS NOT NULL
+    AND len(list_filter(a.tokens, lambda t: contains(t, 'ses=') AND {_kv('t')} IS NULL)) = 0)
+"""
+
+SESSION_TRACE_JOB_SQL = _audit(_GOOD_EV + """
+SELECT session_id,
+       ' ' || string_agg(type, ' ' ORDER BY epoch_ms NULLS FIRST, serial NULLS FIRST, type NULLS FIRST)
+         AS events
+FROM good_ev WHERE session_id IS NOT NULL GROUP BY session_id""")
+
+WRITE_SESSION_TEXT_SQL = _audit("""
+SELECT session_id || chr(9) || ' '
+       || string_agg(type, ' ' ORDER BY epoch_ms NULLS FIRST, serial NULLS FIRST, type NULLS FIRST) AS line
+FROM ev WHERE session_id IS NOT NULL AND type IS NOT NULL GROUP BY session_id""")
+
+STRUCTURED_AUDIT_TABLE_SQL = _audit(f"""
+SELECT line_id, received_at, node, type, {_ms('epoch_ms')} AS event_time, serial,
+       {_first_kv('auid=')} AS auid, {_first_kv('ses=')} AS ses,
+       regexp_replace({_first_kv('res=')}, '''$', '') AS res
+FROM audit WHERE type IS NOT NULL""")
+
+STRUCTURED_SYSLOG_TABLE_SQL = _syslog(r"""
+SELECT received_at, message, ciid, item, hostname, delivery, vdc, event_time,
+       TRY_CAST(nullif(regexp_extract(message, '^<(\d+)>', 1), '') AS INTEGER) AS pri
+FROM (SELECT DISTINCT ON (received_at, value) * FROM env_dated)""")
