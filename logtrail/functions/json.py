@@ -13,6 +13,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logtrail.operators.rows import as_generated
+
 # The six string leaves of an envelope: output name and JSON path.
 ENVELOPE_LEAVES = {
     "message": "$.message",
@@ -68,5 +70,6 @@ def classify(df: DataFrame, value: str = "value") -> DataFrame:
               .when(reduce(or_, missing), F.lit("missing_field"))
               .when(reduce(or_, not_string), F.lit("not_string"))
               .when(F.length(strings["message"]) < MIN_MESSAGE_CHARS, F.lit("short_message")))
-    return (leaves.withColumn("reason", reason).withColumns(strings)
-            .drop("_doc", "_obj", *[f"_v_{n}" for n in names]))
+    classified = (leaves.withColumn("reason", reason).withColumns(strings)
+                  .drop("_doc", "_obj", *[f"_v_{n}" for n in names]))
+    return as_generated(classified)

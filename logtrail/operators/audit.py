@@ -19,17 +19,21 @@ from logtrail.functions.times import (
     utc_day_of_timestamp,
 )
 from logtrail.functions.tokens import first_token_value, kv, line_text, split_tokens, token
+from logtrail.operators.rows import as_generated
 
 UNSET_ID = "4294967295"
 
 
 def audit_records(lines: DataFrame) -> DataFrame:
-    """Add ``line``, ``tokens``, ``node`` and ``type`` to a table of raw lines."""
-    return (lines
-            .withColumn("line", line_text("value"))
-            .withColumn("tokens", split_tokens("line"))
-            .withColumn("node", kv(token("tokens", 0)))
-            .withColumn("type", kv(token("tokens", 1))))
+    """Add ``line``, ``tokens``, ``node`` and ``type`` to a table of raw lines.
+
+    The line is split once; the parsed columns come out of a generator so
+    that later filters on them do not repeat the split.
+    """
+    tokens = (lines.withColumn("line", line_text("value"))
+              .withColumn("tokens", split_tokens("line")))
+    return as_generated(tokens.withColumn("node", kv(token("tokens", 0)))
+                        .withColumn("type", kv(token("tokens", 1))))
 
 
 def audit_event_time(records: DataFrame) -> DataFrame:
@@ -91,7 +95,7 @@ def top_hosts_by_lines(records: DataFrame, top: int = 10) -> DataFrame:
 def event_type_counts_hourly(events: DataFrame) -> DataFrame:
     """Distinct audit records per host, event type and UTC hour."""
     timed = events.filter(F.col("type").isNotNull() & F.col("epoch_sec").isNotNull())
-    distinct = timed.dropDuplicates(["value"])
+    distinct = timed.select("value", "node", "type", "epoch_sec").distinct()
     return (distinct.groupBy("node", "type", truncate_seconds(F.col("epoch_sec"), 3600).alias("hour"))
             .agg(F.count(F.lit(1)).alias("records")))
 
@@ -110,11 +114,11 @@ def late_line_report(events: DataFrame, threshold_seconds: int = 3600) -> DataFr
 def executed_programs_per_user(events: DataFrame) -> DataFrame:
     """Programs executed per host and audit user id, from exec system calls."""
     calls = (events.filter(F.col("type") == "SYSCALL")
-             .dropDuplicates(["value"])
              .withColumn("auid", first_token_value("tokens", "auid="))
              .withColumn("exe", F.regexp_replace(first_token_value("tokens", "exe="), r'(?s)^"(.*)"\z', "$1"))
              .withColumn("ses", first_token_value("tokens", "ses="))
-             .filter(F.col("auid").isNotNull() & F.col("exe").isNotNull()))
+             .filter(F.col("auid").isNotNull() & F.col("exe").isNotNull())
+             .select("value", "node", "epoch_ms", "auid", "exe", "ses").distinct())
     return (calls.groupBy("node", "auid", "exe")
             .agg(F.count(F.lit(1)).alias("executions"),
                  F.count_distinct("ses").alias("sessions"),

@@ -89,7 +89,7 @@ def _span_events(events: DataFrame) -> DataFrame:
     return (session_events(events)
             .filter(F.col("session_id").isNotNull() & (F.col("session_id") != UNSET_ID)
                     & F.col("epoch_ms").isNotNull())
-            .dropDuplicates(["value", "session_id"]))
+            .select("value", "session_id", "node", "type", "epoch_ms", "serial").distinct())
 
 
 def session_spans(events: DataFrame) -> DataFrame:
@@ -132,7 +132,7 @@ def login_sessions(events: DataFrame) -> DataFrame:
     marks = (session_events(events)
              .filter(F.col("session_id").isNotNull() & (F.col("session_id") != UNSET_ID)
                      & F.col("type").isin("USER_START", "USER_END"))
-             .dropDuplicates(["value", "session_id"]))
+             .select("value", "session_id", "node", "type", "epoch_ms").distinct())
     spans = marks.groupBy("node", "session_id").agg(
         F.min(F.when(F.col("type") == "USER_START", F.col("epoch_ms"))).alias("start_ms"),
         F.max(F.when(F.col("type") == "USER_END", F.col("epoch_ms"))).alias("end_ms"))
@@ -166,14 +166,14 @@ def login_session_activity(logins: DataFrame, events: DataFrame) -> DataFrame:
     with ``ses=``.  ``commands`` counts distinct SYSCALL lines of the same
     (node, session) and ``session_end`` is its latest USER_END.
     """
-    opened = (logins.dropDuplicates(["value"])
-              .withColumn("session_id", first_token_value("tokens", "ses="))
+    opened = (logins.withColumn("session_id", first_token_value("tokens", "ses="))
+              .select("value", "node", "session_id", "username", "epoch_ms").distinct()
               .filter(F.col("session_id").isNotNull() & (F.col("session_id") != UNSET_ID))
               .select("node", "session_id", "username",
                       F.timestamp_millis("epoch_ms").alias("login_time")))
     work = (session_events(events)
             .filter(F.col("type").isin("SYSCALL", "USER_END") & F.col("session_id").isNotNull())
-            .dropDuplicates(["value", "session_id"])
+            .select("value", "session_id", "node", "type", "epoch_ms").distinct()
             .groupBy("node", "session_id")
             .agg(F.count(F.when(F.col("type") == "SYSCALL", F.lit(1))).alias("commands"),
                  F.max(F.when(F.col("type") == "USER_END", F.col("epoch_ms"))).alias("_end")))

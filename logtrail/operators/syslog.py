@@ -21,6 +21,7 @@ from logtrail.functions.times import (
     utc_day_of_timestamp,
 )
 from logtrail.operators.logins import ascii_lower
+from logtrail.operators.rows import keep_where
 
 FIELDS = list(ENVELOPE_LEAVES)
 DOCUMENT_FIELDS = ["message", "ciid", "item", "hostname", "delivery", "timestamp", "vdc"]
@@ -35,13 +36,13 @@ def classify_envelopes(lines: DataFrame) -> DataFrame:
 def syslog_envelopes(lines: DataFrame) -> DataFrame:
     """Well-formed envelopes: ``received_at`` and the six strings, repeats kept."""
     classified = classify_envelopes(lines)
-    return classified.filter(F.col("reason").isNull()).select("received_at", *FIELDS)
+    return keep_where(classified, F.col("reason").isNull()).select("received_at", *FIELDS)
 
 
 def syslog_rejects(lines: DataFrame) -> DataFrame:
     """Lines that are not well-formed envelopes, with the first failing reason."""
     classified = classify_envelopes(lines)
-    return classified.filter(F.col("reason").isNotNull()).select("received_at", "value", "reason")
+    return keep_where(classified, F.col("reason").isNotNull()).select("received_at", "value", "reason")
 
 
 def syslog_flatten(envelopes: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from logtrail.operators import logins as L
 from logtrail.operators import sales as S
 from logtrail.operators import sessions as SE
 from logtrail.operators import syslog as SY
+from logtrail.operators.rows import keep_where
 from logtrail.sinks.documents import DocumentStore
 from logtrail.sinks.keyed_table import KeyedTable
 from logtrail.sinks.text import shard_sorted, write_key_value_text
@@ -92,9 +93,8 @@ def syslog_document_job(lines: DataFrame, store: DocumentStore, quarantine: str
     """
     classified = SY.classify_envelopes(lines)
     if quarantine:
-        (classified.filter(F.col("reason").isNotNull()).select("received_at", "value", "reason")
-         .write.mode("append").parquet(quarantine))
-    good = classified.filter(F.col("reason").isNull())
+        SY.syslog_rejects(lines).write.mode("append").parquet(quarantine)
+    good = keep_where(classified, F.col("reason").isNull())
     docs = SY.with_timestamp(good, year).select(*SYSLOG_DOCUMENT_FIELDS)
     return store.append(docs, F.col("delivery"))
 

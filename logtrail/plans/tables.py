@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from logtrail.functions.times import syslog_epoch_seconds, utc_day_of_seconds, utc_day_of_timestamp
 from logtrail.functions.tokens import first_token_value
 from logtrail.operators import syslog as SY
+from logtrail.operators.rows import keep_where
 
 AUDIT_TABLE_COLUMNS = ["line_id", "received_at", "node", "type", "event_time", "serial", "auid", "ses", "res"]
 SYSLOG_TABLE_COLUMNS = ["received_at", "message", "ciid", "item", "hostname", "delivery", "vdc",
@@ -46,8 +47,8 @@ def write_structured_audit(events: DataFrame, path: str, quarantine: str | None
 
 def structured_syslog_rows(lines: DataFrame, year: int = SY.DEFAULT_YEAR) -> DataFrame:
     """Distinct well-formed envelopes, typed, with ``target`` and ``received_day``."""
-    classified = SY.classify_envelopes(lines.dropDuplicates(["received_at", "value"]))
-    good = classified.filter(F.col("reason").isNull())
+    classified = SY.classify_envelopes(lines.select("received_at", "value").distinct())
+    good = keep_where(classified, F.col("reason").isNull())
     pri = F.regexp_extract("message", r"^<(\d+)>", 1)
     return good.select(
         "received_at", *SY.FIELDS,
