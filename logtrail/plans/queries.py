@@ -400,3 +400,46 @@ def structured_syslog_table(spark: SparkSession, base: str) -> DataFrame:
     TB.write_structured_syslog(read_table(spark, base, SYSLOG_LINES), out,
                                quarantine=scratch_path(spark, "syslog-q"))
     return spark.read.parquet(out).select(*TB.SYSLOG_TABLE_COLUMNS)
+
+
+# -- graphs, estimates and samples --------------------------------------------
+
+from logtrail.operators import approx as AP  # noqa: E402
+from logtrail.operators import graph as G  # noqa: E402
+
+
+def host_login_components(spark: SparkSession, base: str) -> DataFrame:
+    return G.host_login_components(loadable_logins(spark, base))
+
+
+def _movement(spark: SparkSession, base: str) -> DataFrame:
+    hosts = A.audit_records(audit_lines(spark, base)).filter(F.col("node").isNotNull())
+    return G.movement_edges(loadable_logins(spark, base), hosts)
+
+
+def lateral_movement_reach(spark: SparkSession, base: str) -> DataFrame:
+    return G.reach(_movement(spark, base))
+
+
+def host_login_rank(spark: SparkSession, base: str) -> DataFrame:
+    return G.pagerank(_movement(spark, base))
+
+
+def approx_distinct_users_per_host(spark: SparkSession, base: str) -> DataFrame:
+    return AP.approx_distinct_users_per_host(loadable_logins(spark, base))
+
+
+def approx_distinct_sources_daily(spark: SparkSession, base: str) -> DataFrame:
+    return AP.approx_distinct_sources_daily(loadable_logins(spark, base))
+
+
+def approx_top_failed_sources(spark: SparkSession, base: str) -> DataFrame:
+    return AP.top_failed_sources(_failed_attempts(spark, base))
+
+
+def approx_session_duration_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return AP.session_duration_quantiles(session_spans(spark, base))
+
+
+def sample_lines_per_host(spark: SparkSession, base: str) -> DataFrame:
+    return AP.sample_lines_per_host(A.audit_records(audit_lines(spark, base)))
