@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtrail.operators.logins import CELLS, upsert_rows
+from logtrail.operators.logins import CELLS
 from logtrail.sinks import fs
 
 _PREFIX = "version="
@@ -57,6 +57,11 @@ class KeyedTable:
         Loading the same rows again gives the same table.
         """
         existing = self.current()
-        merged = incoming.select(*self.columns) if existing is None else upsert_rows(existing, incoming)
+        rows = incoming.select(*self.columns)
+        if existing is None:
+            merged = rows
+        else:
+            kept = existing.join(rows.select(self.key), self.key, "left_anti")
+            merged = rows.unionByName(kept.select(*self.columns))
         self.write_version(merged)
         return self.current()
