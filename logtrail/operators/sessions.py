@@ -84,7 +84,7 @@ def session_traces_by_host(events: DataFrame) -> DataFrame:
                          F.col("items").alias("event_count"))
 
 
-def _span_events(events: DataFrame) -> DataFrame:
+def span_events(events: DataFrame) -> DataFrame:
     """Session events of real sessions with a time, once per (line, session id)."""
     return (session_events(events)
             .filter(F.col("session_id").isNotNull() & (F.col("session_id") != UNSET_ID)
@@ -94,7 +94,7 @@ def _span_events(events: DataFrame) -> DataFrame:
 
 def session_spans(events: DataFrame) -> DataFrame:
     """Start, end, length, line count and distinct types of every (node, session)."""
-    return (_span_events(events).groupBy("node", "session_id")
+    return (span_events(events).groupBy("node", "session_id")
             .agg(F.min("epoch_ms").alias("_first"), F.max("epoch_ms").alias("_last"),
                  F.count(F.lit(1)).alias("events"), F.count_distinct("type").alias("types"))
             .select("node", "session_id",
@@ -106,7 +106,7 @@ def session_spans(events: DataFrame) -> DataFrame:
 
 def session_event_transitions(events: DataFrame) -> DataFrame:
     """How often each event type directly follows another within a session."""
-    ordered = with_previous(_span_events(events), ["node", "session_id"], EVENT_ORDER, [],
+    ordered = with_previous(span_events(events), ["node", "session_id"], EVENT_ORDER, [],
                             time_bucket())
     pairs = ordered.filter(F.col("prev").isNotNull()).select(
         "node", "session_id", F.col("prev.type").alias("from_type"), F.col("type").alias("to_type"))
@@ -117,7 +117,7 @@ def session_event_transitions(events: DataFrame) -> DataFrame:
 
 def session_trace_patterns(events: DataFrame) -> DataFrame:
     """How many sessions (and hosts) share each exact event-type sequence."""
-    traced = ordered_concat(_span_events(events), ["node", "session_id"], EVENT_ORDER, "type",
+    traced = ordered_concat(span_events(events), ["node", "session_id"], EVENT_ORDER, "type",
                             time_bucket(), sep=" ")
     return (traced.groupBy(F.col("text").alias("pattern"))
             .agg(F.count(F.lit(1)).alias("sessions"), F.count_distinct("node").alias("hosts")))

@@ -443,3 +443,30 @@ def approx_session_duration_quantiles(spark: SparkSession, base: str) -> DataFra
 
 def sample_lines_per_host(spark: SparkSession, base: str) -> DataFrame:
     return AP.sample_lines_per_host(A.audit_records(audit_lines(spark, base)))
+
+
+# -- behaviour models -----------------------------------------------------------
+
+from logtrail.operators import models as M  # noqa: E402
+
+
+def login_hour_anomaly(spark: SparkSession, base: str) -> DataFrame:
+    return M.login_hour_anomaly(loadable_logins(spark, base))
+
+
+def rare_trace_scoring(spark: SparkSession, base: str) -> DataFrame:
+    return M.rare_trace_scoring(SE.span_events(audit_events(spark, base)))
+
+
+def session_clusters(spark: SparkSession, base: str) -> DataFrame:
+    return M.session_clusters(SE.span_events(audit_events(spark, base)))
+
+
+def audit_job_launcher(spark: SparkSession, base: str) -> DataFrame:
+    """The session job started by name through the launcher, read back as key and value."""
+    from logtrail.plans.launcher import run_job
+    from logtrail.sources.tables import table_path
+
+    out = scratch_path(spark, "launched-sessions")
+    run_job(spark, "hdfs", ALL_AUDIT_GLOB, out, table=table_path(base, AUDIT_LINES), on_error="skip")
+    return read_key_value(spark, out, "session_id", "events")
