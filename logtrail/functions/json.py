@@ -72,4 +72,4 @@ def classify(df: DataFrame, value: str = "value") -> DataFrame:
               .when(F.length(strings["message"]) < MIN_MESSAGE_CHARS, F.lit("short_message")))
     classified = (leaves.withColumn("reason", reason).withColumns(strings)
                   .drop("_doc", "_obj", *[f"_v_{n}" for n in names]))
-    return as_generated(classified)
+    return as_generated(classified, ["reason", *names])

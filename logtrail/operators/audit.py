@@ -33,7 +33,7 @@ def audit_records(lines: DataFrame) -> DataFrame:
     tokens = (lines.withColumn("line", line_text("value"))
               .withColumn("tokens", split_tokens("line")))
     return as_generated(tokens.withColumn("node", kv(token("tokens", 0)))
-                        .withColumn("type", kv(token("tokens", 1))))
+                        .withColumn("type", kv(token("tokens", 1))), ["line", "tokens", "node", "type"])
 
 
 def audit_event_time(records: DataFrame) -> DataFrame:

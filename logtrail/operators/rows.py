@@ -19,11 +19,14 @@ def keep_where(df: DataFrame, condition: Column) -> DataFrame:
     return df.withColumn("_keep", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_keep")
 
 
-def as_generated(df: DataFrame) -> DataFrame:
-    """Re-emit every column through a one-row generator.
+def as_generated(df: DataFrame, derived: list[str]) -> DataFrame:
+    """Re-emit the ``derived`` columns through a one-row generator.
 
     Later filters on these columns then stay above the generator instead of
     being pushed into the projections that compute them (which would repeat
-    an expensive parse once per reference).  Use it right after parsing.
+    an expensive parse once per reference).  The other columns pass through
+    untouched, so unused input columns are still pruned from the scan and
+    filters on them still reach it.  Use it right after parsing.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    passthrough = [c for c in df.columns if c not in derived]
+    return df.select(*passthrough, F.inline(F.array(F.struct(*[F.col(c) for c in derived]))))
