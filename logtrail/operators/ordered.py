@@ -11,18 +11,23 @@ small summary row per bucket crosses bucket boundaries.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Left join on keys that may be null, treating null as a value."""
-    lft, rgt = left.alias("_l"), right.alias("_r")
-    cond = reduce(lambda a, b: a & b, [F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}")) for k in keys])
-    extra = [F.col(f"_r.{c}") for c in right.columns if c not in keys]
-    return lft.join(rgt, cond, "left").select("_l.*", *extra)
+def _bucket_key(df: DataFrame, keys: list[str], bucket: Column) -> DataFrame:
+    """Add ``_b`` and ``_k = struct(keys, _b)``.
+
+    Struct equality treats null fields as equal, so grouping, windowing and
+    joining on ``_k`` keeps null keys as their own group, and the window's
+    hash partitioning on ``_k`` also serves the later join and summary.
+    """
+    return df.withColumn("_b", bucket).withColumn("_k", F.struct(*[F.col(c) for c in keys], F.col("_b")))
+
+
+def _summary_keys(summary: DataFrame, keys: list[str]) -> DataFrame:
+    return summary.select("*", *[F.col(f"_k.{c}").alias(f"_g{i}") for i, c in enumerate(keys)],
+                          F.col("_k._b").alias("_sb"))
 
 
 def ordered_concat(df: DataFrame, keys: list[str], order: list[str], value: str, bucket: Column,
@@ -61,15 +66,16 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[
     non-empty bucket, taken from one summary row per bucket.
     """
     rec = F.struct(*[F.col(c) for c in order + carry])
-    bucketed = df.withColumn("_b", bucket)
-    local = bucketed.withColumn("_prev_local", F.lag(rec).over(
-        Window.partitionBy(*keys, "_b").orderBy(*[F.col(c).asc_nulls_first() for c in order])))
-    last = bucketed.groupBy(*keys, "_b").agg(F.max(rec).alias("_last"))
-    last = last.select(*keys, "_b", F.lag("_last").over(
-        Window.partitionBy(*keys).orderBy(F.col("_b").asc_nulls_first())).alias("_prev_bucket"))
-    joined = _null_safe_join(local, last, keys + ["_b"])
+    keyed = _bucket_key(df, keys, bucket)
+    local = keyed.withColumn("_prev_local", F.lag(rec).over(
+        Window.partitionBy("_k").orderBy(*[F.col(c).asc_nulls_first() for c in order])))
+    last = _summary_keys(local.groupBy("_k").agg(F.max(rec).alias("_last")), keys)
+    groups = [f"_g{i}" for i in range(len(keys))]
+    previous = last.select("_k", F.lag("_last").over(
+        Window.partitionBy(*groups).orderBy(F.col("_sb").asc_nulls_first())).alias("_prev_bucket"))
+    joined = local.join(previous, "_k", "left")
     return joined.withColumn(name, F.coalesce("_prev_local", "_prev_bucket")) \
-        .drop("_prev_local", "_prev_bucket", "_b")
+        .drop("_prev_local", "_prev_bucket", "_b", "_k")
 
 
 def running_sum(df: DataFrame, keys: list[str], order: str, value: str, bucket: Column,
@@ -79,11 +85,12 @@ def running_sum(df: DataFrame, keys: list[str], order: str, value: str, bucket:
     ``order`` must be unique within a group.  Sums run within (group, bucket);
     each bucket adds the totals of the group's earlier buckets.
     """
-    bucketed = df.withColumn("_b", bucket)
-    upto_row = Window.partitionBy(*keys, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    local = bucketed.withColumn("_local", F.sum(value).over(upto_row))
-    totals = bucketed.groupBy(*keys, "_b").agg(F.sum(value).alias("_total"))
-    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_b", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
-    joined = _null_safe_join(local, offsets, keys + ["_b"])
-    return joined.withColumn(name, F.col("_local") + F.col("_offset")).drop("_local", "_offset", "_b")
+    keyed = _bucket_key(df, keys, bucket)
+    upto_row = Window.partitionBy("_k").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    local = keyed.withColumn("_local", F.sum(value).over(upto_row))
+    totals = _summary_keys(local.groupBy("_k").agg(F.sum(value).alias("_total")), keys)
+    groups = [f"_g{i}" for i in range(len(keys))]
+    before = Window.partitionBy(*groups).orderBy("_sb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_k", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
+    joined = local.join(offsets, "_k", "left")
+    return joined.withColumn(name, F.col("_local") + F.col("_offset")).drop("_local", "_offset", "_b", "_k")
