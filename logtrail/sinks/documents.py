@@ -21,11 +21,16 @@ _TARGET_PREFIX = "t-"
 
 class DocumentStore:
     def __init__(self, spark: SparkSession, path: str, fields: list[str],
-                 types: dict[str, T.DataType] | None = None):
+                 types: dict[str, T.DataType] | None = None, fmt: str = "json",
+                 options: dict[str, str] | None = None):
+        """``fmt`` and ``options`` go to the writer unchanged, so another file format
+        or a document-store connector available on the cluster can be used."""
         self.spark = spark
         self.path = path
         self.fields = fields
         self.types = types or {}
+        self.fmt = fmt
+        self.options = options or {}
 
     def _routed(self, docs: DataFrame, route: Column) -> DataFrame:
         return docs.select(*self.fields, F.concat(F.lit(_TARGET_PREFIX), route).alias("target"))
@@ -33,20 +38,20 @@ class DocumentStore:
     def append(self, docs: DataFrame, route: Column, run_id: str | None = None) -> str:
         """Append ``docs`` routed by ``route`` as a new run; returns the run id."""
         run = run_id or uuid.uuid4().hex
-        (self._routed(docs, route).write.mode("append").partitionBy("target")
-         .json(os.path.join(self.path, f"run={run}")))
+        (self._routed(docs, route).write.mode("append").partitionBy("target").format(self.fmt)
+         .options(**self.options).save(os.path.join(self.path, f"run={run}")))
         return run
 
     def write_run(self, docs: DataFrame, route: Column, run_id: str) -> None:
         """Write (or rewrite) one run's documents; used for replayable micro-batches."""
-        (self._routed(docs, route).write.mode("overwrite").partitionBy("target")
-         .json(os.path.join(self.path, f"run={run_id}")))
+        (self._routed(docs, route).write.mode("overwrite").partitionBy("target").format(self.fmt)
+         .options(**self.options).save(os.path.join(self.path, f"run={run_id}")))
 
     def read(self) -> DataFrame:
         """All documents with ``route``, the target each landed in."""
         schema = T.StructType([T.StructField(f, self.types.get(f, T.StringType())) for f in self.fields]
                               + [T.StructField("run", T.StringType()),
                                  T.StructField("target", T.StringType())])
-        docs = self.spark.read.schema(schema).json(self.path)
+        docs = self.spark.read.schema(schema).format(self.fmt).options(**self.options).load(self.path)
         return docs.select(F.expr(f"substring(target, {len(_TARGET_PREFIX) + 1})").alias("route"),
                            *self.fields)

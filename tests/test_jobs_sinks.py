@@ -108,3 +108,27 @@ def test_no_python_udfs_in_plans(spark):
     from logtrail.operators import sessions as SE
     plan = SE.session_traces(A.parse_audit(lines_df(spark, AUDIT)))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_document_pipeline_has_no_shuffle(spark):
+    from logtrail.operators import syslog as SY
+    lines = spark.createDataFrame([(GOOD,)], "value string").withColumn("received_at", F.current_timestamp())
+    plan = SY.syslog_documents(SY.syslog_envelopes(lines))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
+def test_audit_table_reload_replaces_one_day(spark, tmp_dir):
+    from logtrail.operators import audit as A
+    from logtrail.plans import tables as TB
+    out = os.path.join(tmp_dir, "audit")
+    day1 = "node=a type=T msg=audit(1704067200.000:1): ses=1 auid=5 res=success'"
+    day2 = "node=a type=T msg=audit(1704153600.000:2): ses=2"
+    def lines(values):
+        return lines_df(spark, values).withColumn("received_at", F.current_timestamp())
+
+    TB.write_structured_audit(A.parse_audit(lines([day1, day2, "garbage"])), out)
+    assert spark.read.parquet(out).count() == 2
+    row = spark.read.parquet(out).filter("serial = 1").first()
+    assert (row["ses"], row["auid"], row["res"]) == ("1", "5", "success")
+    TB.write_structured_audit(A.parse_audit(lines([day2, day2])), out)
+    assert sorted(r["serial"] for r in spark.read.parquet(out).collect()) == [1, 2, 2]
