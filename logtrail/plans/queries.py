@@ -470,3 +470,8 @@ def audit_job_launcher(spark: SparkSession, base: str) -> DataFrame:
     out = scratch_path(spark, "launched-sessions")
     run_job(spark, "hdfs", ALL_AUDIT_GLOB, out, table=table_path(base, AUDIT_LINES), on_error="skip")
     return read_key_value(spark, out, "session_id", "events")
+
+
+def failed_then_success(spark: SparkSession, base: str) -> DataFrame:
+    """Successful logins that follow a burst of failures for the same user and address."""
+    return LR.failed_then_success(loadable_logins(spark, base), _failed_attempts(spark, base))

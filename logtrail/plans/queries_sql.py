@@ -607,3 +607,13 @@ STRUCTURED_SYSLOG_TABLE_SQL = _syslog(r"""
 SELECT received_at, message, ciid, item, hostname, delivery, vdc, event_time,
        TRY_CAST(nullif(regexp_extract(message, '^<(\d+)>', 1), '') AS INTEGER) AS pri
 FROM (SELECT DISTINCT ON (received_at, value) * FROM env_dated)""")
+
+FAILED_THEN_SUCCESS_SQL = _audit(f"""
+, s AS (SELECT DISTINCT value, node, username, ip, epoch_sec, epoch_ms FROM loadable),
+f AS (SELECT DISTINCT value, node, epoch_sec, {_kv('tokens[13]')} AS ip, {_kv('tokens[16]')} AS user_name
+      FROM audit WHERE {_UPPER} = 'USER_LOGIN' AND contains(line, 'res=failed') AND epoch_sec IS NOT NULL)
+SELECT s.username, s.ip, s.node, {_ms('s.epoch_ms')} AS login_time, count(*) AS failures,
+       count(DISTINCT f.node) AS hosts_tried, {_sec('min(f.epoch_sec)')} AS first_failure
+FROM s JOIN f ON f.ip = s.ip AND f.user_name = s.username
+ AND f.epoch_sec >= s.epoch_sec - 600 AND f.epoch_sec < s.epoch_sec
+GROUP BY s.value, s.node, s.username, s.ip, s.epoch_ms HAVING count(*) >= 3""")

@@ -182,3 +182,21 @@ def test_sales(spark):
     assert docs[4]["transaction_date"] == "" and docs[4]["account_created"] == ""
     rejects = {r["line_id"]: r["fields"] for r in S.sales_rejects(lines).collect()}
     assert rejects == {2: 11, 3: 11, 5: 1}
+
+
+def test_failed_then_success(spark):
+    from logtrail.operators import login_reports as LR
+
+    def login(sec, serial, res, user="eve", ip="203.0.113.9"):
+        # A made-up sshd login record.
+        return (f"node=h1 type=USER_LOGIN msg=audit({sec}.000:{serial}): user pid=1 uid=0 auid=1 ses=3 "
+                f"msg='op=login id=1 exe=\"/usr/sbin/sshd\" hostname=x.example addr={ip} terminal=ssh "
+                f"res={res}' username={user}")
+
+    values = [login(1000, 1, "failed"), login(1100, 2, "failed"), login(1500, 3, "failed"),
+              login(1550, 4, "success"), login(1550, 5, "success", user="bob"), login(400, 6, "failed")]
+    events = A.parse_audit(lines_df(spark, values))
+    good = L.loadable(L.login_row_keys(L.login_attributes(L.successful_logins(events))))
+    attempts = LR.failed_login_attempts(L.failed_logins(events))
+    rows = LR.failed_then_success(good, attempts).collect()
+    assert [(r["username"], r["failures"], r["hosts_tried"]) for r in rows] == [("eve", 3, 1)]
