@@ -44,7 +44,7 @@ def audit_header_parts(fields: Column) -> dict[str, Column]:
 
 
 def audit_header_compat_key(tok0: Column, tok2: Column) -> Column:
-    """The row-key time as the original loader cut it, or null where it failed.
+    """The row-key time as the legacy loader cut it, or null where it failed.
 
     The loader dropped the first ten characters of the header token, cut at the
     first ``:`` and kept as many characters as token 0 is long minus four.  A
@@ -116,7 +116,7 @@ def syslog_epoch_seconds(message: Column, year: Column | int = 2026) -> Column:
     return F.when(valid, F.unix_seconds(F.try_make_timestamp(*parts, F.lit("UTC"))))
 
 
-# The original rewrite read characters 5-16 of the message with a lenient
+# The legacy rewrite read characters 5-16 of the message with a lenient
 # "MMM dd hh:mm" pattern.  This accepts what that pattern accepted on
 # syslog-shaped text: a month abbreviation, one or two spaces, a one- or
 # two-digit day, hours 0-23 in one or two digits and two-digit minutes.
@@ -124,7 +124,7 @@ SYSLOG_COMPAT_SLICE = r"^(" + MONTH_ALTERNATION + r") {1,2}(\d{1,2}) (\d{1,2}):(
 
 
 def syslog_timestamp_compat(message: Column) -> Column:
-    """The original lenient rewrite: year 1970, no seconds, hour 12 read as 0.
+    """The legacy lenient rewrite: year 1970, no seconds, hour 12 read as 0.
 
     The day rolls over into the next month (29 February becomes 1 March) as
     the lenient parser did.

@@ -47,7 +47,7 @@ def audit_event_time(records: DataFrame) -> DataFrame:
 
 
 def audit_event_time_compat(records: DataFrame) -> DataFrame:
-    """Add ``key_time_compat``: the original loader's length-dependent epoch cut."""
+    """Add ``key_time_compat``: the legacy loader's length-dependent epoch cut."""
     return records.withColumn(
         "key_time_compat", audit_header_compat_key(token("tokens", 0), token("tokens", 2)))
 

@@ -12,7 +12,7 @@ def login_documents(logins: DataFrame, compat: bool = False) -> DataFrame:
     """One document per successful login with host, time and all three cells.
 
     ``timestamp`` is the epoch seconds text of the audit header, or with
-    ``compat`` the original length-dependent cut (logins where the cut fails
+    ``compat`` the legacy length-dependent cut (logins where the cut fails
     are absent).  Re-shipped lines give one document each.
     """
     time_col = "key_time_compat" if compat else "key_time"

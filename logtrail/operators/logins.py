@@ -67,7 +67,7 @@ def login_row_keys(logins: DataFrame) -> DataFrame:
 
 
 def login_row_keys_compat(logins: DataFrame) -> DataFrame:
-    """Logins keyed with the original length-dependent epoch cut; failed cuts dropped."""
+    """Logins keyed with the legacy length-dependent epoch cut; failed cuts dropped."""
     keyed = logins.filter(F.col("node").isNotNull() & F.col("epoch_sec").isNotNull()
                           & F.col("key_time_compat").isNotNull())
     return keyed.withColumn("row_key", row_key("key_time_compat"))

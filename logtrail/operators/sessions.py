@@ -2,7 +2,7 @@
 
 A session is identified by the value of an audit ``ses=`` token.  Ids count
 per host, so the host-keyed reports group by (node, session id); the trace
-report keeps the original behaviour of grouping by the id alone.  The unset id
+report keeps the legacy behaviour of grouping by the id alone.  The unset id
 ``4294967295`` is used by services and failed logins and can be a very large
 group, which is why order-dependent work goes through ``operators.ordered``.
 """

@@ -54,7 +54,7 @@ def with_timestamp(envelopes: DataFrame, year: int = DEFAULT_YEAR, compat: bool
     """Add ``timestamp``: the message date as ISO text, ``''`` when there is none.
 
     The default reads ``<PRI>Mmm dd HH:mm:ss`` in the given year on a 24-hour
-    clock.  ``compat`` reproduces the original rewrite: a fixed slice read in
+    clock.  ``compat`` reproduces the legacy rewrite: a fixed slice read in
     1970 without seconds and with hour 12 read as 0.
     """
     ts = syslog_timestamp_compat(F.col("message")) if compat else syslog_timestamp(F.col("message"), year)

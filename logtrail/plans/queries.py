@@ -11,13 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtrail.operators import approx as AP
 from logtrail.operators import audit as A
 from logtrail.operators import documents as D
+from logtrail.operators import graph as G
 from logtrail.operators import login_reports as LR
 from logtrail.operators import logins as L
+from logtrail.operators import models as M
 from logtrail.operators import sales as S
 from logtrail.operators import sessions as SE
 from logtrail.operators import syslog as SY
+from logtrail.plans import jobs as J
+from logtrail.plans import tables as TB
+from logtrail.session import scratch_path
+from logtrail.sinks.documents import DocumentStore
+from logtrail.sinks.keyed_table import KeyedTable
+from logtrail.sinks.text import read_key_value, read_lines, shard_of, write_key_value_text
 from logtrail.sources.files import scan_log_lines as _scan
 from logtrail.sources.tables import AUDIT_LINES, LOGIN_STORE, SALES_LINES, SYSLOG_LINES, read_table
 
@@ -314,12 +323,6 @@ def audit_syslog_login_match(spark: SparkSession, base: str) -> DataFrame:
 # -- jobs and sinks: each writes into a new folder under the session's shared
 # -- checkpoint folder and returns what it reads back --------------------------
 
-from logtrail.plans import jobs as J  # noqa: E402
-from logtrail.plans import tables as TB  # noqa: E402
-from logtrail.session import scratch_path  # noqa: E402
-from logtrail.sinks.documents import DocumentStore  # noqa: E402
-from logtrail.sinks.keyed_table import KeyedTable  # noqa: E402
-from logtrail.sinks.text import read_key_value, read_lines, shard_of, write_key_value_text  # noqa: E402
 
 # Every landing file of the audit collection.
 ALL_AUDIT_GLOB = "/landing/audit/*/*.log"
@@ -404,9 +407,6 @@ def structured_syslog_table(spark: SparkSession, base: str) -> DataFrame:
 
 # -- graphs, estimates and samples --------------------------------------------
 
-from logtrail.operators import approx as AP  # noqa: E402
-from logtrail.operators import graph as G  # noqa: E402
-
 
 def host_login_components(spark: SparkSession, base: str) -> DataFrame:
     return G.host_login_components(loadable_logins(spark, base))
@@ -447,8 +447,6 @@ def sample_lines_per_host(spark: SparkSession, base: str) -> DataFrame:
 
 # -- behaviour models -----------------------------------------------------------
 
-from logtrail.operators import models as M  # noqa: E402
-
 
 def login_hour_anomaly(spark: SparkSession, base: str) -> DataFrame:
     return M.login_hour_anomaly(loadable_logins(spark, base))

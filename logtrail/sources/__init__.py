@@ -1,4 +1,6 @@
 """Readers for the raw line tables and text files the jobs consume."""
 
-from logtrail.sources.files import hadoop_glob_regex, read_text_lines, scan_log_lines  # noqa: F401
-from logtrail.sources.tables import read_table  # noqa: F401
+from logtrail.sources.files import hadoop_glob_regex, read_text_lines, scan_log_lines
+from logtrail.sources.tables import read_table
+
+__all__ = ["hadoop_glob_regex", "read_table", "read_text_lines", "scan_log_lines"]
