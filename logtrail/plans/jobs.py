@@ -7,6 +7,7 @@ output, sets bad lines aside, and writes through one of the sinks.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,11 +78,18 @@ def login_table_job(lines: DataFrame, table: KeyedTable, glob: str | None = None
     on the same input gives the same table.
     """
     logins = L.login_attributes(L.successful_logins(A.parse_audit(_select(lines, glob))))
-    if quarantine:
-        L.login_rejects(logins).drop("tokens").write.mode("overwrite").parquet(quarantine)
-    keyed = L.login_row_keys(logins)
-    rows = L.login_first(keyed) if reduce_side else L.login_latest(keyed)
-    return table.upsert(rows)
+    # Successful logins are a small share of all lines and feed both outputs:
+    # keep them (spilling to disk if needed) instead of parsing every line twice.
+    # Blocks lost with an executor are recomputed from the lineage.
+    logins = logins.drop("tokens", "line").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if quarantine:
+            L.login_rejects(logins).write.mode("overwrite").parquet(quarantine)
+        keyed = L.login_row_keys(logins)
+        rows = L.login_first(keyed) if reduce_side else L.login_latest(keyed)
+        return table.upsert(rows)
+    finally:
+        logins.unpersist()
 
 
 def syslog_document_job(lines: DataFrame, store: DocumentStore, quarantine: str | None = None,
