@@ -17,8 +17,6 @@ AUDIT_HEADER = r"^msg=audit\((\d+)\.(\d{3}):(\d+)\):$"
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 MONTH_ALTERNATION = "|".join(MONTHS)
 
-# Output layout of every rewritten date, e.g. 2026-03-05T09:31:44.000+0000.
-ISO_LAYOUT = "yyyy-MM-dd'T'HH:mm:ss.SSSZ"
 
 
 def month_number(abbrev: Column) -> Column:
@@ -74,11 +72,46 @@ def truncate_seconds(epoch_sec: Column, width: int) -> Column:
     return F.timestamp_seconds(epoch_sec - F.pmod(epoch_sec, F.lit(width)))
 
 
+def _first_of_month(year: Column, month: Column) -> Column:
+    return F.when((month >= 1) & (month <= 12) & (year >= 1) & (year <= 9999),
+                  F.make_date(year, month, F.lit(1)))
+
+
+def _real_date(year: Column, month: Column, day: Column) -> Column:
+    """True when year-month-day is a calendar date (29 February only in leap years)."""
+    last = F.dayofmonth(F.last_day(_first_of_month(year, month)))
+    return (day >= 1) & (day <= last)
+
+
+def _epoch_seconds(year: Column, month: Column, day: Column, hour: Column, minute: Column,
+                   second: Column) -> Column:
+    """Seconds since the epoch of a UTC wall-clock time (day may overflow the month)."""
+    days = F.unix_date(_first_of_month(year, month)) + day - 1
+    return days.cast("long") * 86400 + hour * 3600 + minute * 60 + second
+
+
+# Output layout of every rewritten date, e.g. 2026-03-05T09:31:44.000+0000.
+ISO_TEXT = "%04d-%02d-%02dT%02d:%02d:%02d.000+0000"
+
+
 def _iso_text(year: Column, month: Column, day: Column, hour: Column, minute: Column,
               second: Column) -> Column:
-    """ISO text of a wall-clock date in UTC, or null when it is not a real date."""
-    ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSS'+0000'")
+    """ISO text of a UTC wall-clock time, or null when it is not a real date.
+
+    Built from the integer parts, so no time zone (and no daylight-saving
+    gap) of the session can shift it.
+    """
+    valid = _real_date(year, month, day) & (hour <= 23) & (minute <= 59) & (second <= 59)
+    return F.when(valid, F.format_string(ISO_TEXT, year, month, day, hour, minute, second))
+
+
+def iso_text_of_seconds(epoch_sec: Column) -> Column:
+    """ISO text (UTC) of an epoch in seconds, without going through a time zone."""
+    date = F.date_from_unix_date(F.floor(epoch_sec / 86400).cast("int"))
+    secs = F.pmod(epoch_sec, F.lit(86400))
+    return F.format_string(ISO_TEXT, F.year(date), F.month(date), F.dayofmonth(date),
+                           (secs / 3600).cast("int"), (F.pmod(secs, F.lit(3600)) / 60).cast("int"),
+                           F.pmod(secs, F.lit(60)))
 
 
 # <PRI>Mmm dd HH:mm:ss ... with a 1-3 digit priority, one or two spaces before
@@ -113,7 +146,7 @@ def syslog_epoch_seconds(message: Column, year: Column | int = 2026) -> Column:
     """Epoch seconds (UTC) of the syslog date, null where ``syslog_timestamp`` is ``''``."""
     year = F.lit(year) if isinstance(year, int) else year
     valid, parts = _syslog_parts(message, year)
-    return F.when(valid, F.unix_seconds(F.try_make_timestamp(*parts, F.lit("UTC"))))
+    return F.when(valid & _real_date(*parts[:3]), _epoch_seconds(*parts))
 
 
 # The legacy rewrite read characters 5-16 of the message with a lenient
@@ -141,12 +174,9 @@ def syslog_timestamp_compat(message: Column) -> Column:
     minute = part(4).cast("int")
     valid = ok & (hour <= 23)
     hour12 = F.when(hour == 12, F.lit(0)).otherwise(hour)
-    # Month start in 1970, plus whole days, hours and minutes as seconds.
-    month_start = F.unix_seconds(F.make_timestamp(F.lit(1970), month, F.lit(1), F.lit(0), F.lit(0),
-                                                  F.lit(0), F.lit("UTC")))
-    seconds = month_start + (day - 1) * 86400 + hour12 * 3600 + minute * 60
-    text = F.date_format(F.timestamp_seconds(seconds).cast("timestamp_ntz"),
-                         "yyyy-MM-dd'T'HH:mm:ss.SSS'+0000'")
+    # Month start in 1970, plus whole days, hours and minutes; days roll over months.
+    seconds = _epoch_seconds(F.lit(1970), month, day, hour12, minute, F.lit(0))
+    text = iso_text_of_seconds(seconds)
     return F.coalesce(F.when(valid, text), F.lit(""))
 
 

@@ -200,3 +200,16 @@ def test_failed_then_success(spark):
     attempts = LR.failed_login_attempts(L.failed_logins(events))
     rows = LR.failed_then_success(good, attempts).collect()
     assert [(r["username"], r["failures"], r["hosts_tried"]) for r in rows] == [("eve", 3, 1)]
+
+
+def test_dates_do_not_depend_on_session_time_zone(spark):
+    df = spark.createDataFrame([("<86>Feb 29 09:14:15 x",), ("<86>Oct 11 22:14:15 x",)], "message string")
+    before = sorted(tuple(r) for r in SY.with_timestamp(df, compat=True).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = sorted(tuple(r) for r in SY.with_timestamp(df, compat=True).collect())
+        default = sorted(r[1] for r in SY.with_timestamp(df, year=2024).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
+    assert default == ["2024-02-29T09:14:15.000+0000", "2024-10-11T22:14:15.000+0000"]
