@@ -41,7 +41,9 @@ def write_structured_audit(events: DataFrame, path: str, quarantine: str | None
     if quarantine:
         (events.filter(F.col("type").isNull()).select("line_id", "file", "received_at", "value")
          .write.mode("append").parquet(quarantine))
-    (structured_audit_rows(events).write.mode("overwrite")
+    # Rebalance by the partition column so each day is written by a few
+    # right-sized tasks (hot days are split), not by every input task.
+    (structured_audit_rows(events).hint("rebalance", "event_day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("event_day").parquet(path))
 
 
@@ -68,5 +70,5 @@ def write_structured_syslog(lines: DataFrame, path: str, quarantine: str | None
     """
     if quarantine:
         SY.syslog_rejects(lines).write.mode("append").parquet(quarantine)
-    (structured_syslog_rows(lines, year).write.mode("overwrite")
+    (structured_syslog_rows(lines, year).hint("rebalance", "target", "received_day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("target", "received_day").parquet(path))
