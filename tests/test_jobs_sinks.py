@@ -132,3 +132,22 @@ def test_audit_table_reload_replaces_one_day(spark, tmp_dir):
     assert (row["ses"], row["auid"], row["res"]) == ("1", "5", "success")
     TB.write_structured_audit(A.parse_audit(lines([day2, day2])), out)
     assert sorted(r["serial"] for r in spark.read.parquet(out).collect()) == [1, 2, 2]
+
+
+def test_text_output_is_replaced(spark, tmp_dir):
+    from logtrail.sinks.text import read_lines, write_key_value_text
+    out = os.path.join(tmp_dir, "text")
+    first = spark.createDataFrame([("1", " A"), ("2", " B")], "session_id string, events string")
+    write_key_value_text(first, "session_id", "events", out)
+    second = spark.createDataFrame([("3", " C")], "session_id string, events string")
+    write_key_value_text(second, "session_id", "events", out)
+    assert [r["line"] for r in read_lines(spark, out).collect()] == ["3\t C"]
+
+
+def test_good_plus_rejected_is_input(spark):
+    from logtrail.operators import syslog as SY
+    from tests.compare import data_dir
+    for scale in ("sf0.01", "odd"):
+        lines = spark.read.parquet(os.path.join(data_dir(scale), "syslog_lines.parquet"))
+        total = lines.count()
+        assert SY.syslog_envelopes(lines).count() + SY.syslog_rejects(lines).count() == total
