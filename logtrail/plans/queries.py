@@ -133,10 +133,9 @@ def session_traces_by_host(spark: SparkSession, base: str) -> DataFrame:
 
 def bad_line_share_per_file(spark: SparkSession, base: str) -> DataFrame:
     records = A.audit_records(audit_lines(spark, base))
-    bad = SE.session_job_rejects(records).select("line_id", F.lit(1).alias("_bad"))
-    flagged = records.select("line_id", "file").join(bad, "line_id", "left")
+    flagged = records.select("file", SE.reject_reason().alias("reason"))
     return (flagged.groupBy("file")
-            .agg(F.count(F.lit(1)).alias("lines"), F.count("_bad").alias("bad_lines"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.count("reason").alias("bad_lines"))
             .withColumn("bad_share", F.col("bad_lines") / F.col("lines")))
 
 
