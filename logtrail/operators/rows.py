@@ -30,3 +30,30 @@ def as_generated(df: DataFrame, derived: list[str]) -> DataFrame:
     """
     passthrough = [c for c in df.columns if c not in derived]
     return df.select(*passthrough, F.inline(F.array(F.struct(*[F.col(c) for c in derived]))))
+
+
+class MalformedInputError(ValueError):
+    """Raised by :func:`reject_malformed` when errors are fatal and a row fails a check."""
+
+
+def reject_malformed(df: DataFrame, checks: list[tuple[str, Column]], on_error: str = "skip"
+                     ) -> tuple[DataFrame, DataFrame]:
+    """Split rows into good ones and rejects carrying the first failed check's name.
+
+    ``checks`` is an ordered list of (reason, condition that marks a bad row).
+    With ``on_error='fail'`` the first bad row raises
+    :class:`MalformedInputError` (one pass that stops at the first hit);
+    with ``'skip'`` both parts are returned for the caller to write.
+    """
+    if on_error not in ("fail", "skip"):
+        raise ValueError("on_error must be 'fail' or 'skip'")
+    reason = None
+    for name, bad in checks:
+        reason = F.when(bad, F.lit(name)) if reason is None else reason.when(bad, F.lit(name))
+    flagged = df.withColumn("reason", reason)
+    rejects = flagged.filter(F.col("reason").isNotNull())
+    if on_error == "fail":
+        first = rejects.select("reason").first()
+        if first is not None:
+            raise MalformedInputError(f"bad input row ({first['reason']})")
+    return flagged.filter(F.col("reason").isNull()).drop("reason"), rejects

@@ -42,16 +42,23 @@ def session_events(events: DataFrame) -> DataFrame:
             .drop("_hit"))
 
 
-def reject_reason():
-    """Why the session job cannot process a record, or null for a good one.
+def reject_checks() -> list:
+    """The session job's checks, in order: (reason, condition of a bad record).
 
     ``no_type``: the type token is missing or has no value (an empty line,
     one token, ``type=``).  ``empty_session``: a token contains ``ses=`` but
     has no value.
     """
     empty_session = F.exists("tokens", lambda t: t.contains("ses=") & kv(t).isNull())
-    return (F.when(F.col("type").isNull(), F.lit("no_type"))
-            .when(empty_session, F.lit("empty_session")))
+    return [("no_type", F.col("type").isNull()), ("empty_session", empty_session)]
+
+
+def reject_reason():
+    """Why the session job cannot process a record, or null for a good one."""
+    reason = None
+    for name, bad in reject_checks():
+        reason = F.when(bad, F.lit(name)) if reason is None else reason.when(bad, F.lit(name))
+    return reason
 
 
 def session_job_rejects(records: DataFrame) -> DataFrame:

@@ -17,9 +17,9 @@ from logtrail.operators import logins as L
 from logtrail.operators import sales as S
 from logtrail.operators import sessions as SE
 from logtrail.operators import syslog as SY
-from logtrail.operators.rows import keep_where
-from logtrail.sinks.documents import DocumentStore
-from logtrail.sinks.keyed_table import KeyedTable
+from logtrail.operators.rows import MalformedInputError, keep_where, reject_malformed
+from logtrail.sinks.documents import DocumentStore, write_routed_documents
+from logtrail.sinks.keyed_table import KeyedTable, upsert_keyed_table
 from logtrail.sinks.text import shard_sorted, write_key_value_text
 from logtrail.sources.files import scan_log_lines
 
@@ -30,7 +30,7 @@ SALES_DOCUMENT_FIELDS = ["line_id", *S.SALES_FIELDS]
 AUDIT_DOCUMENT_FIELDS = D.LOGIN_DOCUMENT_FIELDS
 
 
-class BadInputError(ValueError):
+class BadInputError(MalformedInputError):
     """Raised by the session job when a line cannot be processed and errors are fatal."""
 
 
@@ -52,16 +52,12 @@ def session_trace_job(lines: DataFrame, output: str, glob: str | None = None, on
     if on_error not in ("fail", "skip"):
         raise ValueError("on_error must be 'fail' or 'skip'")
     records = A.audit_event_time(A.audit_records(_select(lines, glob)))
-    flagged = records.withColumn("reason", SE.reject_reason())
-    bad = flagged.filter(F.col("reason").isNotNull())
-    if on_error == "fail":
-        first = bad.select("value", "reason").first()
-        if first is not None:
-            raise BadInputError(f"session job stopped: bad audit line ({first['reason']}): "
-                                f"{first['value'][:200]!r}")
-    elif quarantine:
+    try:
+        good, bad = reject_malformed(records, SE.reject_checks(), on_error)
+    except MalformedInputError as exc:
+        raise BadInputError(f"session job stopped: {exc}") from exc
+    if quarantine:
         bad.drop("tokens").write.mode("overwrite").parquet(quarantine)
-    good = flagged.filter(F.col("reason").isNull())
     traces = SE.session_traces(good, partitions=shards)
     write_key_value_text(shard_sorted(traces, "session_id", shards), "session_id", "events", output)
     return traces
@@ -87,7 +83,7 @@ def login_table_job(lines: DataFrame, table: KeyedTable, glob: str | None = None
             L.login_rejects(logins).write.mode("overwrite").parquet(quarantine)
         keyed = L.login_row_keys(logins)
         rows = L.login_first(keyed) if reduce_side else L.login_latest(keyed)
-        return table.upsert(rows)
+        return upsert_keyed_table(table, rows)
     finally:
         logins.unpersist()
 
@@ -104,7 +100,7 @@ def syslog_document_job(lines: DataFrame, store: DocumentStore, quarantine: str
         SY.syslog_rejects(lines).write.mode("append").parquet(quarantine)
     good = keep_where(classified, F.col("reason").isNull())
     docs = SY.with_timestamp(good, year).select(*SYSLOG_DOCUMENT_FIELDS)
-    return store.append(docs, F.col("delivery"))
+    return write_routed_documents(docs, store, "delivery")
 
 
 def sales_document_job(lines: DataFrame, store: DocumentStore, quarantine: str | None = None,

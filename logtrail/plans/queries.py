@@ -25,6 +25,7 @@ from logtrail.plans import jobs as J
 from logtrail.plans import tables as TB
 from logtrail.session import scratch_path
 from logtrail.sinks.documents import DocumentStore
+from logtrail.sinks.documents import write_routed_documents as route_documents
 from logtrail.sinks.keyed_table import KeyedTable
 from logtrail.sinks.text import read_key_value, read_lines, shard_of, write_key_value_text
 from logtrail.sources.files import scan_log_lines as _scan
@@ -374,7 +375,7 @@ def syslog_document_job(spark: SparkSession, base: str) -> DataFrame:
 
 def write_routed_documents(spark: SparkSession, base: str) -> DataFrame:
     store = DocumentStore(spark, scratch_path(spark, "documents"), J.SYSLOG_DOCUMENT_FIELDS)
-    store.append(SY.syslog_documents(envelopes(spark, base)), F.col("delivery"))
+    route_documents(SY.syslog_documents(envelopes(spark, base)), store, "delivery")
     return store.read()
 
 

@@ -55,3 +55,11 @@ class DocumentStore:
         docs = self.spark.read.schema(schema).format(self.fmt).options(**self.options).load(self.path)
         return docs.select(F.expr(f"substring(target, {len(_TARGET_PREFIX) + 1})").alias("route"),
                            *self.fields)
+
+
+def write_routed_documents(docs: DataFrame, store: DocumentStore, route: str = "delivery") -> str:
+    """Append documents to ``store``, one target per value of the ``route`` field.
+
+    The field stays inside each document; returns the run id.
+    """
+    return store.append(docs, F.col(route))

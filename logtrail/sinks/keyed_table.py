@@ -65,3 +65,8 @@ class KeyedTable:
             merged = rows.unionByName(kept.select(*self.columns))
         self.write_version(merged)
         return self.current()
+
+
+def upsert_keyed_table(table: KeyedTable, rows: DataFrame) -> DataFrame:
+    """Replace whole rows of ``table`` by key with ``rows``; returns the new version."""
+    return table.upsert(rows)
