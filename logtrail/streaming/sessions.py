@@ -13,17 +13,24 @@ from logtrail.sinks.keyed_table import KeyedTable
 from logtrail.streaming.common import write_batch
 
 
-def start_session_trace_stream(lines: DataFrame, table: KeyedTable, quarantine: str, checkpoint: str,
-                               name: str = "session-traces", available_now: bool = True
+def piece_table(spark, path: str) -> KeyedTable:
+    """Per-(session id, minute) pieces of the traces, kept between batches."""
+    return KeyedTable(spark, path, key="piece", columns=["session_id", "n", "text"])
+
+
+def start_session_trace_stream(lines: DataFrame, table: KeyedTable, pieces: KeyedTable, quarantine: str,
+                               checkpoint: str, name: str = "session-traces", available_now: bool = True
                                ) -> list[StreamingQuery]:
     """Keep ``table`` (session_id -> events) equal to the traces of every good line so far.
 
     Two queries share the source.  One quarantines bad lines per batch.  The
-    other is a streaming aggregation whose state store holds each session's
-    events; in update mode every batch hands over the sessions it changed,
-    their events are put in event order, and those rows replace the
-    session's row in a new table version.  Replaying a batch gives the same
-    rows, and the checkpointed state survives stop and restart.
+    other is a streaming aggregation keyed by (session id, minute of event
+    time), so no state row grows with a whole session; in update mode each
+    batch hands over the minutes it changed.  Their ordered pieces replace
+    the old ones in ``pieces``, and the traces of the touched sessions are
+    rebuilt from their pieces in minute order and replace their rows in
+    ``table``.  Replaying a batch gives the same rows, and the checkpointed
+    state survives stop and restart.
     """
     flagged = A.audit_event_time(A.audit_records(lines)).withColumn("reason", SE.reject_reason())
 
@@ -33,13 +40,23 @@ def start_session_trace_stream(lines: DataFrame, table: KeyedTable, quarantine:
 
     events = SE.session_events(keep_where(flagged, F.col("reason").isNull()).drop("reason"))
     state = (events.filter(F.col("session_id").isNotNull())
-             .groupBy("session_id")
+             .groupBy("session_id", SE.time_bucket().alias("minute"))
              .agg(F.collect_list(F.struct(*[F.col(c) for c in SE.EVENT_ORDER])).alias("_events")))
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        ordered = F.array_join(F.transform(F.sort_array("_events"), lambda e: e["type"]), " ")
-        changed = batch.select("session_id", F.concat(F.lit(" "), ordered).alias("events"))
-        table.upsert(changed)
+        changed = batch.select(
+            F.struct("session_id", "minute").alias("piece"), "session_id",
+            F.size("_events").cast("long").alias("n"),
+            F.array_join(F.transform(F.sort_array("_events"), lambda e: e["type"]), " ").alias("text"))
+        current = pieces.upsert(changed)
+        touched = changed.select("session_id").distinct()
+        rebuilt = (current.join(touched, "session_id", "left_semi")
+                   .groupBy("session_id")
+                   .agg(F.sort_array(F.collect_list(F.struct(F.col("piece.minute").alias("m"), "text")))
+                        .alias("_p"))
+                   .select("session_id", F.concat(F.lit(" "), F.array_join(
+                       F.transform("_p", lambda p: p["text"]), " ")).alias("events")))
+        table.upsert(rebuilt)
 
     def start(df: DataFrame, fn, suffix: str, mode: str) -> StreamingQuery:
         writer = (df.writeStream.foreachBatch(fn).outputMode(mode)

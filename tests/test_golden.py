@@ -213,3 +213,16 @@ def test_dates_do_not_depend_on_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
     assert default == ["2024-02-29T09:14:15.000+0000", "2024-10-11T22:14:15.000+0000"]
+
+
+def test_reject_malformed(spark):
+    import pytest
+
+    from logtrail.operators.rows import MalformedInputError, reject_malformed
+    df = spark.createDataFrame([(1, "a"), (2, ""), (3, None)], "id int, s string")
+    checks = [("missing", F.col("s").isNull()), ("empty", F.col("s") == "")]
+    good, bad = reject_malformed(df, checks)
+    assert [r["id"] for r in good.collect()] == [1]
+    assert sorted((r["id"], r["reason"]) for r in bad.collect()) == [(2, "empty"), (3, "missing")]
+    with pytest.raises(MalformedInputError):
+        reject_malformed(df, checks, on_error="fail")

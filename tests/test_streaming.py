@@ -54,7 +54,9 @@ def test_session_and_login_streams_restart(spark, tmp_dir):
 
     def run():
         src = line_stream(spark, landing + "/*", AUDIT_LINE_SCHEMA)
-        for q in SS.start_session_trace_stream(src, traces, os.path.join(tmp_dir, "q"), os.path.join(tmp_dir, "c1")):
+        pieces = SS.piece_table(spark, os.path.join(tmp_dir, "pieces"))
+        for q in SS.start_session_trace_stream(src, traces, pieces, os.path.join(tmp_dir, "q"),
+                                               os.path.join(tmp_dir, "c1")):
             q.awaitTermination()
         SL.start_login_table_stream(line_stream(spark, landing + "/*", AUDIT_LINE_SCHEMA), logins,
                                     os.path.join(tmp_dir, "c2")).awaitTermination()
