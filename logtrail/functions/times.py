@@ -90,8 +90,14 @@ def _epoch_seconds(year: Column, month: Column, day: Column, hour: Column, minut
     return days.cast("long") * 86400 + hour * 3600 + minute * 60 + second
 
 
-# Output layout of every rewritten date, e.g. 2026-03-05T09:31:44.000+0000.
-ISO_TEXT = "%04d-%02d-%02dT%02d:%02d:%02d.000+0000"
+def _iso_parts(year: Column, month: Column, day: Column, hour: Column, minute: Column,
+               second: Column) -> Column:
+    """Text of every rewritten date, e.g. 2026-03-05T09:31:44.000+0000."""
+    def pad(c: Column, n: int) -> Column:
+        return F.lpad(c.cast("string"), n, "0")
+
+    return F.concat(pad(year, 4), F.lit("-"), pad(month, 2), F.lit("-"), pad(day, 2), F.lit("T"),
+                    pad(hour, 2), F.lit(":"), pad(minute, 2), F.lit(":"), pad(second, 2), F.lit(".000+0000"))
 
 
 def _iso_text(year: Column, month: Column, day: Column, hour: Column, minute: Column,
@@ -102,16 +108,15 @@ def _iso_text(year: Column, month: Column, day: Column, hour: Column, minute: Co
     gap) of the session can shift it.
     """
     valid = _real_date(year, month, day) & (hour <= 23) & (minute <= 59) & (second <= 59)
-    return F.when(valid, F.format_string(ISO_TEXT, year, month, day, hour, minute, second))
+    return F.when(valid, _iso_parts(year, month, day, hour, minute, second))
 
 
 def iso_text_of_seconds(epoch_sec: Column) -> Column:
     """ISO text (UTC) of an epoch in seconds, without going through a time zone."""
     date = F.date_from_unix_date(F.floor(epoch_sec / 86400).cast("int"))
     secs = F.pmod(epoch_sec, F.lit(86400))
-    return F.format_string(ISO_TEXT, F.year(date), F.month(date), F.dayofmonth(date),
-                           (secs / 3600).cast("int"), (F.pmod(secs, F.lit(3600)) / 60).cast("int"),
-                           F.pmod(secs, F.lit(60)))
+    return _iso_parts(F.year(date), F.month(date), F.dayofmonth(date), (secs / 3600).cast("int"),
+                      (F.pmod(secs, F.lit(3600)) / 60).cast("int"), F.pmod(secs, F.lit(60)))
 
 
 # <PRI>Mmm dd HH:mm:ss ... with a 1-3 digit priority, one or two spaces before
@@ -119,16 +124,27 @@ def iso_text_of_seconds(epoch_sec: Column) -> Column:
 SYSLOG_DATE = r"^<\d{1,3}>(" + MONTH_ALTERNATION + r") {1,2}(\d{1,2}) (\d{2}):(\d{2}):(\d{2})"
 
 
+# The date header fits in the first 24 characters: "<123>Mmm dd HH:mm:ss".
+SYSLOG_PREFIX_CHARS = 24
+
+
 def _syslog_parts(message: Column, year: Column):
-    ok = message.rlike(SYSLOG_DATE)
+    """Whether the message starts with a syslog date, and its integer parts.
+
+    The pattern is anchored at the start and spans at most 24 characters, so
+    it is matched once on that prefix; long messages are never scanned.
+    """
+    prefix = F.substring(message, 1, SYSLOG_PREFIX_CHARS)
+    fields = F.when(prefix.rlike(SYSLOG_DATE),
+                    F.split(F.regexp_replace(prefix, SYSLOG_DATE + "(?s).*", "$1,$2,$3,$4,$5"), ","))
 
     def part(i: int) -> Column:
-        return F.regexp_extract(message, SYSLOG_DATE, i).try_cast("int")
+        return F.get(fields, i).try_cast("int")
 
-    hour, minute, second = part(3), part(4), part(5)
-    valid = ok & (hour <= 23) & (minute <= 59) & (second <= 59)
-    month = month_number(F.regexp_extract(message, SYSLOG_DATE, 1))
-    return valid, (year, month, part(2), hour, minute, second)
+    hour, minute, second = part(2), part(3), part(4)
+    valid = fields.isNotNull() & (hour <= 23) & (minute <= 59) & (second <= 59)
+    month = month_number(F.get(fields, 0))
+    return valid, (year, month, part(1), hour, minute, second)
 
 
 def syslog_timestamp(message: Column, year: Column | int = 2026) -> Column:
