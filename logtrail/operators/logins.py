@@ -136,12 +136,6 @@ def login_store_current(store: DataFrame) -> DataFrame:
     return log.groupBy("row_key").agg(*[newest(q) for q in CELLS])
 
 
-def upsert_rows(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Rows of ``incoming`` replace whole rows of ``existing`` with the same key."""
-    kept = existing.join(incoming.select("row_key"), "row_key", "left_anti")
-    return incoming.select("row_key", *CELLS).unionByName(kept.select("row_key", *CELLS))
-
-
 def user_store_drift(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Cells where the stored table and this run's latest login disagree."""
     both = stored.alias("s").join(incoming.alias("i"), "row_key")

@@ -23,13 +23,14 @@ from logtrail.operators import sessions as SE
 from logtrail.operators import syslog as SY
 from logtrail.plans import jobs as J
 from logtrail.plans import tables as TB
+from logtrail.plans.launcher import run_job
 from logtrail.session import scratch_path
 from logtrail.sinks.documents import DocumentStore
 from logtrail.sinks.documents import write_routed_documents as route_documents
 from logtrail.sinks.keyed_table import KeyedTable
 from logtrail.sinks.text import read_key_value, read_lines, shard_of, write_key_value_text
 from logtrail.sources.files import scan_log_lines as _scan
-from logtrail.sources.tables import AUDIT_LINES, LOGIN_STORE, SALES_LINES, SYSLOG_LINES, read_table
+from logtrail.sources.tables import AUDIT_LINES, LOGIN_STORE, SALES_LINES, SYSLOG_LINES, read_table, table_path
 
 # Glob of the landing files the scan report selects: the first week of March 2026.
 FIRST_WEEK_GLOB = "/landing/audit/dt=2026-03-0[2-8]/*.log"
@@ -462,9 +463,6 @@ def session_clusters(spark: SparkSession, base: str) -> DataFrame:
 
 def audit_job_launcher(spark: SparkSession, base: str) -> DataFrame:
     """The session job started by name through the launcher, read back as key and value."""
-    from logtrail.plans.launcher import run_job
-    from logtrail.sources.tables import table_path
-
     out = scratch_path(spark, "launched-sessions")
     run_job(spark, "hdfs", ALL_AUDIT_GLOB, out, table=table_path(base, AUDIT_LINES), on_error="skip")
     return read_key_value(spark, out, "session_id", "events")
