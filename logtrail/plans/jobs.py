@@ -57,7 +57,7 @@ def session_trace_job(lines: DataFrame, output: str, glob: str | None = None, on
     except MalformedInputError as exc:
         raise BadInputError(f"session job stopped: {exc}") from exc
     if quarantine:
-        bad.drop("tokens").write.mode("overwrite").parquet(quarantine)
+        bad.drop("tokens").write.mode("append").parquet(quarantine)
     traces = SE.session_traces(good, partitions=shards)
     write_key_value_text(shard_sorted(traces, "session_id", shards), "session_id", "events", output)
     return traces
@@ -80,7 +80,7 @@ def login_table_job(lines: DataFrame, table: KeyedTable, glob: str | None = None
     logins = logins.drop("tokens", "line").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if quarantine:
-            L.login_rejects(logins).write.mode("overwrite").parquet(quarantine)
+            L.login_rejects(logins).write.mode("append").parquet(quarantine)
         keyed = L.login_row_keys(logins)
         rows = L.login_first(keyed) if reduce_side else L.login_latest(keyed)
         return upsert_keyed_table(table, rows)
