@@ -31,8 +31,11 @@ def batch_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch={batch_id:012d}")
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(batch_path(root, batch_id))
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:

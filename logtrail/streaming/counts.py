@@ -67,7 +67,7 @@ def read_hourly_event_counts(spark: SparkSession, state: str) -> DataFrame:
 
 # -- failed-login alert windows --------------------------------------------------
 
-SEEN = T.StructType([T.StructField("value", T.StringType())])
+SEEN = T.StructType([T.StructField("value", T.StringType()), T.StructField("window_day", T.LongType())])
 COUNTED = T.StructType([T.StructField("ip", T.StringType()), T.StructField("window_start", T.LongType()),
                         T.StructField("value", T.StringType()), T.StructField("node", T.StringType())])
 PROGRESS = T.StructType([T.StructField("watermark", T.LongType())])
@@ -91,11 +91,17 @@ def start_failed_login_alert_stream(lines: DataFrame, state: str, checkpoint: st
                                     ) -> StreamingQuery:
     """Brute-force alerts: sources with ``min_failures`` failed logins in a fixed window.
 
-    Each distinct failed-login line counts once, judged by its first
+    Each distinct failed-line value counts once, judged by its first
     arrival; it counts only if it arrives at most ``allowed_lateness``
     seconds after its window ends, otherwise it goes to ``state/late``.  A
     window is final once the latest arrival seen is past its end plus the
     lateness; its alert is then appended to ``state/final`` exactly once.
+
+    Values already handled are remembered under ``state/seen``, partitioned
+    by the day of their window.  A copy arriving after its window is final
+    cannot count any more, so each batch reads only the days whose windows
+    can still be open: the remembered set that is joined stays bounded.
+    This relies on lines arriving in the order they were received.
     """
     spark = lines.sparkSession
 
@@ -107,7 +113,12 @@ def start_failed_login_alert_stream(lines: DataFrame, state: str, checkpoint: st
                        F.first("node").alias("node"), F.first("epoch_sec").alias("epoch_sec"))
                   .withColumn("window_start",
                               F.col("epoch_sec") - F.pmod(F.col("epoch_sec"), F.lit(window_seconds))))
+        progress = read_batches(spark, os.path.join(state, "progress"), PROGRESS, before=batch_id)
+        before = progress.agg(F.max("watermark")).first()[0]
         seen = read_batches(spark, os.path.join(state, "seen"), SEEN, before=batch_id)
+        if before is not None:
+            oldest_open = (before - window_seconds - allowed_lateness) // 86400
+            seen = seen.filter(F.col("window_day") >= oldest_open)
         fresh = firsts.join(seen.select("value"), "value", "left_anti")
         late = (F.unix_micros("first_at")
                 > (F.col("window_start") + window_seconds + allowed_lateness) * 1_000_000)
@@ -115,9 +126,8 @@ def start_failed_login_alert_stream(lines: DataFrame, state: str, checkpoint: st
                     os.path.join(state, "late"), batch_id)
         write_batch(fresh.filter(~late).select("ip", "window_start", "value", "node"),
                     os.path.join(state, "counted"), batch_id)
-        write_batch(fresh.select("value"), os.path.join(state, "seen"), batch_id)
-        progress = read_batches(spark, os.path.join(state, "progress"), PROGRESS, before=batch_id)
-        before = progress.agg(F.max("watermark")).first()[0]
+        write_batch(fresh.select("value", F.floor(F.col("window_start") / 86400).alias("window_day")),
+                    os.path.join(state, "seen"), batch_id, partition_by=["window_day"])
         now = batch.agg(F.max(F.unix_seconds("received_at"))).first()[0]
         now = max(v for v in (before, now) if v is not None) if (before or now) else None
         write_batch(spark.createDataFrame([(now,)], PROGRESS), os.path.join(state, "progress"), batch_id)
