@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for all date arithmetic and formatting,
 # adaptive execution for partition coalescing and skewed joins.
@@ -36,14 +37,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     It is the session's checkpoint folder, which a cluster names with
-    ``spark.checkpoint.dir``.  Only when the session has none (a local run or
-    a test) is a private folder created and registered.
+    ``spark.checkpoint.dir``.  A session on one machine that has none gets a
+    private folder.  On a cluster that would put each executor's files on its
+    own disk, so there a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="logtrail-ckpt-"))
     return sc.getCheckpointDir()
 
@@ -52,3 +56,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the shared folder for one run's output."""
     base = shared_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write the rows to a new table in the shared folder and read them from there.
+
+    This cuts the lineage: a lost executor costs at most the work since the
+    last such table, and several readers share one computation.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
