@@ -2,12 +2,12 @@
 
 The n-grams are ordered by their hash and this order is cut into fragments, so
 each text falls apart into one short segment per fragment.  A fragment's task
-sees every text's segment and marks the n-grams that no other text has.  The
-fragments' counts are summed per text: where too large a share is its own, a
-text can have no partner, which settles most texts.  The others are indexed
-by their rarest n-grams to find candidate pairs.  A pair's overlap is counted
-in each fragment separately and summed, and pairs that reach the threshold
-are links.
+sees every text's segment and keeps the n-grams that several texts have.  Back
+with their texts, these show how large a share a text has in common with any
+other at all; most texts have too little to have a partner and are settled.
+The others are indexed by their rarest n-grams to find candidate pairs.  A
+pair's overlap is counted in each fragment separately and summed, and pairs
+that reach the threshold are links.
 
 Groups of copies need no list of all pairs: equal sets count as one, a text
 is first compared with the most typical text of each index entry, and later
@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +30,14 @@ from logtrail.session import materialize
 
 # Text per fragment of the n-gram order; a fragment's segments are held by one task.
 FRAGMENT_CHARS = 20_000_000
-# N-grams that a task gathers before it hands their segments on.
-_FLUSH_GRAMS = 2_000_000
+# Fragments in which the overlap of a pair is counted.
+PAIR_FRAGMENTS = 8
+# N-grams and texts that a task gathers into one block before it hands their segments on.
+_BLOCK_GRAMS, _BLOCK_TEXTS = 2_000_000, 1 << 16
+_NO_ID = -(2**63)
 
-_SEGMENTS = "fragment int, docs binary, sizes binary, grams binary"
-_SHARED = "doc_id bigint, fragment int, n int, grams array<bigint>"
+_SEGMENTS = "fragment int, block bigint, texts binary, grams binary"
+_PROFILES = "node bigint, doc_id bigint, total int, shared int, fragment int, grams array<bigint>"
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -46,162 +50,189 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     empty or blank text has none and is linked with nothing.  Case matters for
     letters other than A-Z.
 
-    Returns one row per id (a ``bigint``): ``doc_id``, ``n_shingles`` and
-    ``component_id``, the smallest id reachable by links, itself included.
-    Rows that repeat an id count as one document with the union of their
-    shingles.  A null id gives one row without shingles and component.  N-grams
-    are told apart by 32 bits of their hash within a fragment of some four
-    million, which misjudges one n-gram in several hundred thousand pairs.
+    Returns one row per input row: ``doc_id`` (a ``bigint``), ``n_shingles`` and
+    ``component_id``, the smallest id reachable by links, itself included.  Rows
+    with a repeated or null id take part like any other.  ``docs`` should come
+    from files, which a task that is run again reads in the same order.
+    N-grams are told apart by 32 bits of their hash within a fragment of some
+    four million, which miscounts one n-gram in several hundred thousand pairs.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    segments = materialize(_shared_segments(texts.filter("doc_id IS NOT NULL"), words), "segments")
-    totals = segments.groupBy("doc_id").agg(F.sum("n").alias("n"), F.sum(F.size("grams")).alias("shared"))
-    open_docs = totals.filter(F.col("shared") * 100 >= F.col("n") * percent)
-    members = _equal_sets(open_docs, segments)
-    links = _links(members, segments, percent)
-    labels = connected_components(
-        links.unionByName(members.select(F.col("doc_id").alias("a"), F.col("set_id").alias("b"))))
-    return (texts.select("doc_id").distinct()
-            .join(totals.select("doc_id", "n"), "doc_id", "left")
-            .join(labels.withColumnRenamed("v", "doc_id"), "doc_id", "left")
-            .select("doc_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_shingles"),
-                    F.coalesce("label", "doc_id").alias("component_id")))
+    profiles = materialize(_profiles(texts, words, percent), "profiles")
+    nodes = profiles.filter("fragment = 0").select("node", "doc_id", "total", "shared")
+    open_sets = profiles.filter((F.col("total") > 0) & (F.col("shared") * 100 >= F.col("total") * percent))
+    members = _equal_sets(open_sets)
+    links = _links(members, open_sets, percent)
+    labels = connected_components(links.unionByName(members.select(F.col("node").alias("a"), F.col("set_id").alias("b"))))
+    named = nodes.join(labels.withColumnRenamed("v", "node"), "node", "left").withColumn("label", F.coalesce("label", "node"))
+    smallest = named.groupBy("label").agg(F.min("doc_id").alias("component_id"))
+    return (named.join(smallest, "label")
+            .select("doc_id", F.col("total").cast("bigint").alias("n_shingles"), "component_id"))
 
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        words: int = 5, percent: int = 80) -> DataFrame:
     """The documents without those similar to one with a smaller id, columns unchanged.
 
-    Documents without words or without an id all stay.
+    Documents without words or without an id all stay, and so do all rows with
+    a group's smallest id.
     """
     groups = similar_groups(docs, id_col, text_col, words, percent)
-    dropped = groups.filter("component_id < doc_id").select(F.col("doc_id").alias("__similar_id"))
+    dropped = groups.filter("component_id < doc_id").select(F.col("doc_id").alias("__similar_id")).distinct()
     return docs.join(dropped, F.col(id_col).cast("bigint") == F.col("__similar_id"), "left_anti")
 
 
-def _shared_segments(texts: DataFrame, words: int) -> DataFrame:
-    """Per text and fragment: the segment's size, and its n-grams that other texts have too.
+def _profiles(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Each text's number of n-grams, and those that other texts have too, if they are enough for a partner.
 
     An n-gram is a number that sorts rare ones first: how many texts have it
-    (on a logarithmic scale), then its place in the hash order.
+    (on a logarithmic scale), then its place in the hash order.  Texts that can
+    have partners come in ``PAIR_FRAGMENTS`` rows, others in one without n-grams.
     """
     chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     fragments = min(60_000, 1 + chars // FRAGMENT_CHARS)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, sets, held = [], [], 0
+        block, ids, sets, held = TaskContext.get().partitionId() << 20, [], [], 0
         for batch in batches:
-            names, values = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_pylist()
+            names, values = batch.column(0).fill_null(_NO_ID).to_numpy(), batch.column(1).to_pylist()
             for begin, end in in_slices(values):
                 for doc, found in zip(names[begin:end], shingle_sets(values[begin:end], words)):
-                    if len(found):
-                        ids.append(doc)
-                        sets.append(found)
-                        held += len(found)
-                if held >= _FLUSH_GRAMS:
-                    yield _segment_rows(ids, sets, fragments)
-                    ids, sets, held = [], [], 0
-        if held:
-            yield _segment_rows(ids, sets, fragments)
-
-    return (texts.mapInArrow(cut, _SEGMENTS).repartition(fragments, "fragment")
-            .groupBy("fragment").applyInArrow(_mark_shared, _SHARED))
-
-
-def _segment_rows(ids: list, sets: list[np.ndarray], fragments: int) -> pa.RecordBatch:
-    """One row per fragment with the segments of these texts, one after the other."""
+                    ids.append(doc)
+                    sets.append(found)
+                    held += len(found)
+                    if held >= _BLOCK_GRAMS or len(ids) == _BLOCK_TEXTS:
+                        yield _segment_rows(block, ids, sets, fragments)
+                        block, ids, sets, held = block + 1, [], [], 0
+        if ids:
+            yield _segment_rows(block, ids, sets, fragments)
+
+    shared = (texts.mapInArrow(cut, _SEGMENTS).repartition(fragments, "fragment")
+              .groupBy("fragment").applyInArrow(_shared_grams, _SEGMENTS))
+    return shared.groupBy("block").applyInArrow(lambda rows: _block_profiles(rows, percent), _PROFILES)
+
+
+def _segment_rows(block: int, ids: list, sets: list[np.ndarray], fragments: int) -> pa.RecordBatch:
+    """One row per fragment with the segments of a block's texts, and one with the texts' ids and sizes.
+
+    The latter has a negative fragment, spread over as many groups.
+    """
+    sizes = np.array([len(s) for s in sets], dtype=np.int64)
     grams = np.concatenate(sets)
-    owner = np.repeat(np.arange(len(sets), dtype=np.int64), [len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets), dtype=np.uint16), sizes)
     place = (((grams >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)).astype(np.uint16)
     order = np.argsort(place, kind="stable")
     place, owner, low = place[order], owner[order], grams[order].astype(np.uint32)
-    names = np.array(ids, dtype=np.int64)
-    rows = {"fragment": [], "docs": [], "sizes": [], "grams": []}
-    bounds = np.flatnonzero(np.diff(place)) + 1
-    for begin, end in zip([0, *bounds], [*bounds, len(place)]):
-        first = np.flatnonzero(np.diff(owner[begin:end], prepend=-1))
-        rows["fragment"].append(int(place[begin]))
-        rows["docs"].append(names[owner[begin:end][first]].tobytes())
-        rows["sizes"].append(np.diff(first, append=end - begin).astype(np.uint32).tobytes())
-        rows["grams"].append(low[begin:end].tobytes())
-    return pa.RecordBatch.from_arrays(
-        [pa.array(rows["fragment"], pa.int32()), *(pa.array(rows[k], pa.binary()) for k in ("docs", "sizes", "grams"))],
-        names=list(rows))
-
-
-def _mark_shared(rows: pa.Table) -> pa.Table:
-    """Count how many texts have each n-gram of one fragment, and return it text by text."""
-    docs, sizes, grams = (np.concatenate([np.frombuffer(x, kind) for x in rows[name].to_pylist()])
-                          for name, kind in (("docs", np.int64), ("sizes", np.uint32), ("grams", np.uint32)))
-    names, index = np.unique(docs, return_inverse=True)
-    postings = (grams.astype(np.uint64) << np.uint64(32)) | np.repeat(index.astype(np.uint64), sizes)
-    postings.sort()
-    postings = postings[np.diff(postings, prepend=~postings[:1]) != 0]  # rows that repeat an id
-    gram, owner = postings >> np.uint64(32), (postings & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    first = np.flatnonzero(np.diff(gram, prepend=~gram[:1]))
-    texts_with = np.diff(first, append=len(gram))
-    common = np.repeat(texts_with > 1, texts_with)
-    rarity = np.repeat((8 * np.log2(texts_with)).astype(np.uint64), texts_with)
+    bounds = [0, *(np.flatnonzero(np.diff(place)) + 1), len(place)] if len(place) else [0]
+    rows = [(int(place[b]), owner[b:e].tobytes(), low[b:e].tobytes()) for b, e in zip(bounds, bounds[1:])]
+    rows.append((-1 - block % fragments, np.array(ids, dtype=np.int64).tobytes(), sizes.tobytes()))
+    return _segment_batch([(fragment, block, texts, grams) for fragment, texts, grams in rows])
+
+
+def _segment_batch(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = (pa.int32(), pa.int64(), pa.binary(), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 4, kinds)],
+                                      names=["fragment", "block", "texts", "grams"])
+
+
+def _joined(values: list[bytes], kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(values), kind)
+
+
+def _shared_grams(rows: pa.Table) -> pa.Table:
+    """The n-grams of one fragment that more than one text has, as ranked numbers, block by block."""
     fragment = rows["fragment"][0].as_py()
-    ranked = (rarity << np.uint64(48)) | np.uint64(fragment << 32) | gram
-    size = np.bincount(owner, minlength=len(names))
-    owner, ranked = owner[common], ranked[common].astype(np.int64)
-    order = np.argsort(owner, kind="stable")
-    begin = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(names)))])
+    if fragment < 0:
+        return rows
+    texts, grams = rows["texts"].to_pylist(), _joined(rows["grams"].to_pylist(), np.uint32)
+    order = np.argsort(grams, kind="stable")
+    sorted_grams = grams[order]
+    first = np.flatnonzero(np.diff(sorted_grams, prepend=~sorted_grams[:1]))
+    texts_with = np.diff(first, append=len(grams))
+    rarity = np.zeros(len(grams), dtype=np.int64)
+    rarity[order] = np.repeat((8 * np.log2(texts_with)).astype(np.int64), texts_with)
+    ranked = (rarity << 48) | (fragment << 32) | grams.astype(np.int64)
+    out, at = [], 0
+    for block, own in zip(rows["block"].to_pylist(), texts):
+        owner = np.frombuffer(own, np.uint16)
+        common = rarity[at:at + len(owner)] > 0
+        if common.any():
+            out.append((fragment, block, owner[common].tobytes(), ranked[at:at + len(owner)][common].tobytes()))
+        at += len(owner)
+    return pa.Table.from_batches([_segment_batch(out)])
+
+
+def _block_profiles(rows: pa.Table, percent: int) -> pa.Table:
+    """Bring a block's shared n-grams back to their texts."""
+    fragments = np.array(rows["fragment"].to_pylist())
+    texts, grams = rows["texts"].to_pylist(), rows["grams"].to_pylist()
+    head = int(np.flatnonzero(fragments < 0)[0])
+    ids, total = np.frombuffer(texts.pop(head), np.int64), np.frombuffer(grams.pop(head), np.int64)
+    owner, grams = _joined(texts, np.uint16), _joined(grams, np.int64)
+    shared = np.bincount(owner, minlength=len(ids))
+    open_texts = (total > 0) & (shared * 100 >= total * percent)
+    wanted = open_texts[owner]
+    owner, grams = owner[wanted], grams[wanted]
+    # One row per text, or one per text and fragment; their n-grams follow each other in that order.
+    times = np.where(open_texts, PAIR_FRAGMENTS, 1)
+    row_text = np.repeat(np.arange(len(ids)), times)
+    first_row = np.cumsum(times) - times
+    row = first_row[owner] + grams % PAIR_FRAGMENTS
+    order = np.lexsort((grams, row))
+    ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(row_text)))]).astype(np.int32)
+    nodes = (rows["block"][0].as_py() << 16) + row_text
     return pa.Table.from_arrays(
-        [pa.array(names), pa.array(np.full(len(names), fragment, np.int32)), pa.array(size.astype(np.int32)),
-         pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(ranked[order]))],
-        names=["doc_id", "fragment", "n", "grams"])
-
-
-def _equal_sets(open_docs: DataFrame, segments: DataFrame) -> DataFrame:
-    """The documents that can have partners, each with the smallest id of an equal set."""
-    digest = F.xxhash64("fragment", F.array_sort("grams"))
-    sets = (segments.join(open_docs.select("doc_id", F.col("n").alias("total"), "shared"), "doc_id")
-            .groupBy("doc_id", "total", "shared")
-            .agg(F.bit_xor(digest).alias("x"), F.sum(F.shiftrightunsigned(digest, 24)).alias("y")))
-    sets = materialize(sets, "sets")
+        [pa.array(nodes), pa.array(ids[row_text], mask=ids[row_text] == _NO_ID), pa.array(total[row_text].astype(np.int32)),
+         pa.array(shared[row_text].astype(np.int32)), pa.array((np.arange(len(row_text)) - first_row[row_text]).astype(np.int32)),
+         pa.ListArray.from_arrays(pa.array(ends), pa.array(grams[order]))],
+        names=["node", "doc_id", "total", "shared", "fragment", "grams"])
+
+
+def _equal_sets(open_sets: DataFrame) -> DataFrame:
+    """The texts that can have partners, each with the smallest node of an equal set."""
+    digest = F.xxhash64("fragment", "grams")
+    sets = materialize(open_sets.groupBy("node", "total", "shared")
+                       .agg(F.bit_xor(digest).alias("x"), F.sum(F.shiftrightunsigned(digest, 24)).alias("y")), "sets")
     whole = sets.filter("shared = total")
-    smallest = whole.groupBy("total", "x", "y").agg(F.min("doc_id").alias("set_id"))
+    smallest = whole.groupBy("total", "x", "y").agg(F.min("node").alias("set_id"))
     return materialize(
-        whole.join(smallest, ["total", "x", "y"]).select("doc_id", "total", "shared", "set_id")
-        .unionByName(sets.filter("shared < total")
-                     .select("doc_id", "total", "shared", F.col("doc_id").alias("set_id"))), "members")
+        whole.join(smallest, ["total", "x", "y"]).select("node", "total", "shared", "set_id")
+        .unionByName(sets.filter("shared < total").select("node", "total", "shared", F.col("node").alias("set_id"))), "members")
 
 
-def _links(members: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
+def _links(members: DataFrame, open_sets: DataFrame, percent: int) -> DataFrame:
     """Links ``(a, b)`` that connect all distinct sets which any chain of links connects."""
-    sets = members.filter("doc_id = set_id").select("doc_id", "total", "shared")
-    parts = materialize(segments.join(sets, "doc_id").select("doc_id", "total", "shared", "fragment", "grams"), "parts")
+    sets = members.filter("node = set_id").select("node")
+    parts = materialize(open_sets.drop("doc_id").join(sets, "node"), "parts")
     # A partner shares one of the rarest n-grams, so many of them as may be missing, plus one.
     own = F.col("total") - F.col("shared")
     spare = F.floor(F.col("total") * (100 - percent) / 100 + F.lit(1e-9)) + 1 - own
     entries = materialize(
-        parts.groupBy("doc_id", "total", "shared")
+        parts.groupBy("node", "total", "shared")
         .agg(F.array_sort(F.flatten(F.collect_list("grams"))).alias("grams"))
-        .select("doc_id", "total", own.alias("own"), F.posexplode(F.slice("grams", 1, spare.cast("int"))).alias("i", "gram"))
-        .select("gram", "doc_id", "total", (F.col("own") + F.col("i")).alias("place")), "entries")
+        .select("node", "total", own.alias("own"), F.posexplode(F.slice("grams", 1, spare.cast("int"))).alias("i", "gram"))
+        .select("gram", "node", "total", (F.col("own") + F.col("i")).alias("place")), "entries")
 
-    typical = entries.groupBy("gram").agg(F.min(F.struct("place", "doc_id", "total")).alias("t"), F.count(F.lit(1)).alias("k"))
+    typical = entries.groupBy("gram").agg(F.min(F.struct("place", "node", "total")).alias("t"), F.count(F.lit(1)).alias("k"))
     near_size = lambda x, y: F.least(x, y) * 100 >= F.greatest(x, y) * percent
     first_pairs = (entries.join(typical.filter("k > 1"), "gram")
-                   .filter((F.col("doc_id") != F.col("t.doc_id")) & near_size(F.col("total"), F.col("t.total")))
-                   .select(F.least("doc_id", "t.doc_id").alias("a"), F.greatest("doc_id", "t.doc_id").alias("b")).distinct())
+                   .filter((F.col("node") != F.col("t.node")) & near_size(F.col("total"), F.col("t.total")))
+                   .select(F.least("node", "t.node").alias("a"), F.greatest("node", "t.node").alias("b")).distinct())
     checked = materialize(_overlaps(first_pairs, parts, percent), "pairs")
     links = checked.filter("linked").select("a", "b")
 
     # Texts that share an entry but are not connected yet.
-    labels = connected_components(links).withColumnRenamed("v", "doc_id")
-    named = entries.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+    labels = connected_components(links).withColumnRenamed("v", "node")
+    named = entries.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     mixed = named.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
     left = named.join(mixed.select("gram"), "gram")
-    right = left.select("gram", *(F.col(c).alias(f"{c}_2") for c in ("doc_id", "total", "place", "label")))
+    right = left.select("gram", *(F.col(c).alias(f"{c}_2") for c in ("node", "total", "place", "label")))
     # At their first common entry, no more can be common than what follows it in either.
     most = F.least(F.col("total") - F.col("place"), F.col("total_2") - F.col("place_2"))
-    rest = (left.join(right, (left["gram"] == right["gram"]) & (F.col("doc_id") < F.col("doc_id_2"))
+    rest = (left.join(right, (left["gram"] == right["gram"]) & (F.col("node") < F.col("node_2"))
                       & (F.col("label") != F.col("label_2"))
                       & (most * 100 >= (F.col("total") + F.col("total_2") - most) * percent))
-            .select(F.col("doc_id").alias("a"), F.col("doc_id_2").alias("b")).distinct()
+            .select(F.col("node").alias("a"), F.col("node_2").alias("b")).distinct()
             .join(checked.select("a", "b"), ["a", "b"], "left_anti"))
     more = materialize(_overlaps(rest, parts, percent), "pairs")
     return links.unionByName(more.filter("linked").select("a", "b"))
@@ -209,8 +240,8 @@ def _links(members: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
 
 def _overlaps(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     """Whether each pair reaches the threshold: overlaps counted by fragment, summed by pair."""
-    one = parts.select(F.col("doc_id").alias("a"), F.col("total").alias("total_a"), "fragment", F.col("grams").alias("grams_a"))
-    two = parts.select(F.col("doc_id").alias("b"), F.col("total").alias("total_b"), "fragment", F.col("grams").alias("grams_b"))
+    one = parts.select(F.col("node").alias("a"), F.col("total").alias("total_a"), "fragment", F.col("grams").alias("grams_a"))
+    two = parts.select(F.col("node").alias("b"), F.col("total").alias("total_b"), "fragment", F.col("grams").alias("grams_b"))
     common = F.size(F.array_intersect("grams_a", "grams_b"))
     return (pairs.join(one, "a").join(two, ["b", "fragment"])
             .groupBy("a", "b").agg(F.sum(common).alias("common"), F.first("total_a").alias("n_a"), F.first("total_b").alias("n_b"))

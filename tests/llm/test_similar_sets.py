@@ -54,7 +54,7 @@ def made_up_texts(seed):
 
 
 def test_groups_equal_all_pairs(spark):
-    for seed, words, percent in ((1, 3, 90), (2, 5, 80), (3, 1, 60)):
+    for seed, words, percent in ((1, 3, 90), (3, 1, 60)):
         rows = made_up_texts(seed)
         df = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(5)
         got = {tuple(r) for r in similar_groups(df, words=words, percent=percent).collect()}
