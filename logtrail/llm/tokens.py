@@ -13,7 +13,7 @@ from array import array
 from functools import lru_cache
 
 # Words held at once, in two generations: when the younger is full, the older is forgotten.
-_CACHED_WORDS = 800_000
+_CACHED_WORDS = 2_000_000
 # Longer ones are encoded each time.
 _CACHED_CHARS = 40
 # Unicode's white space, as the tokenizer's own word pattern reads it.
@@ -37,38 +37,50 @@ class _Letters(dict):
 
 
 class _Words(dict):
-    """Ids by word, as little-endian 32-bit integers; a missing word is encoded when asked for."""
+    """Ids by word, as little-endian 32-bit integers; a missing word is encoded when asked for.
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
+    ``before`` is what stands in front of each word and belongs to it.
+    """
 
-        tokenizer = Tokenizer.from_file(path)
+    def __init__(self, tokenizer, before: str):
         self.split, self.model = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model
         self.letters = _Letters(self.split)
+        self.before = before
         self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
         found = self.older.get(word)
         if found is None:
-            plain = _PLAIN.fullmatch(word)
-            if plain and plain[2]:
-                found = self[plain[1]] + self[plain[2]]
-            else:
-                parts = [word.translate(self.letters)] if plain else [part for part, _ in self.split(word)]
-                found = array("I", [token.id for part in parts for token in self.model.tokenize(part)]).tobytes()
+            found = self._encode(self.before + word)
         if len(word) <= _CACHED_CHARS:
             self[word] = found
         return found
 
+    def _encode(self, word: str) -> bytes:
+        plain = _PLAIN.fullmatch(word)
+        if plain and plain[2]:
+            marks = array("I", [token.id for token in self.model.tokenize(plain[2])]).tobytes()
+            return self[plain[1][len(self.before):]] + marks
+        if plain:
+            parts = [word.replace(" ", self.letters[32]) if word.isascii() else word.translate(self.letters)]
+        else:
+            parts = [part for part, _ in self.split(word)]
+        return array("I", [token.id for part in parts for token in self.model.tokenize(part)]).tobytes()
+
     def age(self) -> None:
-        """Start a new generation."""
-        self.older = dict(self)
-        self.clear()
+        """Start a new generation when this one is full."""
+        if len(self) > _CACHED_WORDS // 4:
+            self.older = dict(self)
+            self.clear()
 
 
 @lru_cache(maxsize=2)
-def _words(path: str) -> _Words:
-    return _Words(path)
+def _words(path: str) -> tuple[_Words, _Words]:
+    """Words as they stand, and words after a space."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    return _Words(tokenizer, ""), _Words(tokenizer, " ")
 
 
 def token_ids(text: str | None, tokenizer_file: str, end_id: int | None = None) -> bytes:
@@ -77,8 +89,15 @@ def token_ids(text: str | None, tokenizer_file: str, end_id: int | None = None)
     ``tokenizer_file`` is a byte-level BPE for the tokenizers library.  Names of
     special tokens in a text are ordinary text.  A null text is empty.
     """
-    words = _words(tokenizer_file)
-    if len(words) > _CACHED_WORDS // 2:
-        words.age()
-    found = b"".join(map(words.__getitem__, _PIECES.findall(text or "")))
+    plain, spaced = _words(tokenizer_file)
+    plain.age()
+    spaced.age()
+    text = text or ""
+    words = text.split()
+    if len(words) == text.count(" ") + text.count("\n") + 1 and len(" ".join(words)) == len(text):
+        # Single spaces and line breaks only: no need to search for the words.
+        lines = (line.split(" ") for line in text.split("\n"))
+        found = plain["\n"].join([b"".join([plain[first], *map(spaced.__getitem__, rest)]) for first, *rest in lines])
+    else:
+        found = b"".join(map(plain.__getitem__, _PIECES.findall(text)))
     return found if end_id is None else found + end_id.to_bytes(4, "little")
