@@ -33,18 +33,15 @@ _WS = "[ \\t\\r\\n]*"
 def parsed_json(value: Column) -> Column:
     """The parsed document, or null unless ``value`` is exactly one JSON value.
 
-    Surrounding JSON white space is allowed.  The parser stops after the first
-    value, so text after it is caught by requiring that the last non-blank
-    character closes what the first one opened.
+    The parser stops after the first value and would ignore text after it.  So
+    the text is parsed as the first element of an array whose second and last
+    element is a hash of the text: more values, or anything else that follows
+    the first, break the array or move the hash.
     """
-    doc = F.try_parse_json(value)
-    first = F.regexp_extract(value, "^" + _WS + "(.)", 1)
-    last = F.regexp_extract(value, "(.)" + _WS + "$", 1)
-    closes = (F.when(first == "{", last == "}")
-              .when(first == "[", last == "]")
-              .when(first == '"', last == '"')
-              .otherwise(last.rlike("[0-9a-z]")))
-    return F.when(closes, doc)
+    mark = F.xxhash64(value)
+    pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), mark.cast("string"), F.lit("]")))
+    alone = (F.try_variant_get(pair, "$[1]", "bigint") == mark) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def classify(df: DataFrame, value: str = "value") -> DataFrame:

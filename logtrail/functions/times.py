@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Audit header token: msg=audit(<seconds>.<three-digit millis>:<serial>):
-AUDIT_HEADER = r"^msg=audit\((\d+)\.(\d{3}):(\d+)\):$"
+AUDIT_HEADER = r"^msg=audit\((\d+)\.(\d{3}):(\d+)\):\z"
 
 # English month abbreviations, in calendar order, as syslog writes them.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
@@ -169,7 +169,7 @@ def syslog_epoch_seconds(message: Column, year: Column | int = 2026) -> Column:
 # "MMM dd hh:mm" pattern.  This accepts what that pattern accepted on
 # syslog-shaped text: a month abbreviation, one or two spaces, a one- or
 # two-digit day, hours 0-23 in one or two digits and two-digit minutes.
-SYSLOG_COMPAT_SLICE = r"^(" + MONTH_ALTERNATION + r") {1,2}(\d{1,2}) (\d{1,2}):(\d{2})$"
+SYSLOG_COMPAT_SLICE = r"^(" + MONTH_ALTERNATION + r") {1,2}(\d{1,2}) (\d{1,2}):(\d{2})\z"
 
 
 def syslog_timestamp_compat(message: Column) -> Column:
@@ -197,7 +197,7 @@ def syslog_timestamp_compat(message: Column) -> Column:
 
 
 # d/M/yy H:mm with day first, a two-digit year meaning 20yy and a 24-hour clock.
-SALES_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{2}) (\d{1,2}):(\d{2})$"
+SALES_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{2}) (\d{1,2}):(\d{2})\z"
 
 
 def sales_timestamp(text: Column) -> Column:

@@ -50,21 +50,16 @@ def session_duration_quantiles(spans: DataFrame) -> DataFrame:
                                           for i, n in enumerate(["p50", "p90", "p99"])]))
 
 
-def sample_lines_per_host(records: DataFrame, fraction: float = 0.01, per_host: int = 100,
-                          seed: int = 17) -> DataFrame:
+def sample_lines_per_host(records: DataFrame, per_host: int = 100, seed: int = 17) -> DataFrame:
     """A reproducible uniform sample of each host's lines for manual review.
 
-    Every line gets a pseudo-random number from a hash of its id, its text
-    and ``seed``; lines below ``fraction`` are kept, at most ``per_host`` of
-    them per host (the smallest numbers).  The same seed gives the same
-    sample on any cluster and partitioning.  The per-host limit is applied
-    after map-side top-k, so a busy host ships only ``per_host`` rows per task.
+    Every line gets a pseudo-random number from a hash of its id, its text and
+    ``seed``, and each host's ``per_host`` smallest are kept: all lines of a quiet
+    host.  The same seed gives the same sample on any cluster.  A task ships at
+    most ``per_host`` rows per host.
     """
-    u = (F.pmod(F.xxhash64(F.col("line_id"), F.col("value"), F.lit(seed)), F.lit(1 << 30))
-         / float(1 << 30))
-    picked = records.filter(F.col("node").isNotNull()).withColumn("sample_key", u) \
-        .filter(F.col("sample_key") < fraction)
-    ranked = picked.withColumn("_r", F.row_number().over(
-        Window.partitionBy("node").orderBy("sample_key", "line_id")))
+    u = F.pmod(F.xxhash64(F.col("line_id"), F.col("value"), F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
+    ranked = (records.filter(F.col("node").isNotNull()).withColumn("sample_key", u)
+              .withColumn("_r", F.row_number().over(Window.partitionBy("node").orderBy("sample_key", "line_id"))))
     return (ranked.filter(F.col("_r") <= per_host)
             .select("node", "line_id", "file", "received_at", "value", "sample_key"))

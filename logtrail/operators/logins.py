@@ -29,6 +29,11 @@ def ascii_lower(col):
     return F.translate(col, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def login_lines(lines: DataFrame, result: str = "success") -> DataFrame:
+    """Raw lines that can be logins with this result, found before anything is parsed."""
+    return lines.filter(F.col("value").contains(f"res={result}") & F.col("value").rlike("(?i)user_login"))
+
+
 def successful_logins(records: DataFrame) -> DataFrame:
     """Records of successful user logins; the cheap substring test runs first."""
     return records.filter(F.col("line").contains("res=success")

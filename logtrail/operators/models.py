@@ -2,27 +2,17 @@
 
 Each model is built from grouped counts (partial aggregations) and applied
 with joins, or fitted with Spark MLlib, so training and scoring stay
-distributed.  A model table is broadcast only after its row count has been
-checked.
+distributed.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtrail.operators.ordered import with_previous
 from logtrail.operators.sessions import EVENT_ORDER, time_bucket
 
-# Largest model table that is broadcast to every task instead of shuffled.
-BROADCAST_ROWS = 1_000_000
-
-
-def _maybe_broadcast(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
 
 def login_hour_anomaly(loadable_logins: DataFrame, threshold_bits: float = 10.0) -> DataFrame:
     """Score each login by how unusual its hour of day and its host are for the user.
@@ -51,14 +41,13 @@ def login_hour_anomaly(loadable_logins: DataFrame, threshold_bits: float = 10.0)
 
 
 def transition_model(transitions: DataFrame, smoothing: float = 1.0) -> DataFrame:
-    """Smoothed log-probabilities ``ln P(to | from)`` of a first-order chain of event types."""
+    """Smoothed log-probabilities ``ln P(to | from)`` of the transitions that occur."""
     counts = transitions.groupBy("from_type", "to_type").agg(F.count(F.lit(1)).alias("n"))
     totals = counts.groupBy("from_type").agg(F.sum("n").alias("total"))
     states = counts.select(F.col("to_type").alias("t")).distinct().count() + 1
     return counts.join(totals, "from_type").select(
         "from_type", "to_type",
-        F.log((F.col("n") + smoothing) / (F.col("total") + smoothing * states)).alias("logp"),
-        (F.log(F.lit(smoothing)) - F.log(F.col("total") + smoothing * states)).alias("unseen_logp"))
+        F.log((F.col("n") + smoothing) / (F.col("total") + smoothing * states)).alias("logp"))
 
 
 def rare_trace_scoring(span_events: DataFrame, rare_share: float = 0.01) -> DataFrame:
@@ -73,11 +62,8 @@ def rare_trace_scoring(span_events: DataFrame, rare_share: float = 0.01) -> Data
                            F.coalesce(F.col("prev.type"), F.lit("START")).alias("from_type"),
                            F.coalesce(F.col("type"), F.lit("")).alias("to_type"))
     model = transition_model(steps)
-    unseen = model.select("from_type", "unseen_logp").distinct()
-    scored = (steps.join(_maybe_broadcast(model.select("from_type", "to_type", "logp")),
-                         ["from_type", "to_type"], "left")
-              .join(_maybe_broadcast(unseen), "from_type", "left")
-              .withColumn("logp", F.coalesce("logp", "unseen_logp", F.lit(math.log(1e-9)))))
+    scored = (steps.join(model.select("from_type", "to_type", "logp"),
+                         ["from_type", "to_type"]))
     sessions = (scored.groupBy("node", "session_id")
                 .agg(F.count(F.lit(1)).alias("transitions"), F.sum("logp").alias("log_likelihood"))
                 .withColumn("mean_log_likelihood", F.col("log_likelihood") / F.col("transitions")))
@@ -109,13 +95,19 @@ def session_clusters(span_events: DataFrame, k: int = 8, seed: int = 7, outlier_
                      ) -> DataFrame:
     """Cluster sessions by event-type mix, size and length with k-means (Spark MLlib).
 
+    Every feature is scaled to the same spread first, so the mix counts as much
+    as size and length.
+
     Each session gets its cluster, its distance to the cluster centre, and
     ``odd`` when that distance is in the top ``outlier_share`` of its cluster.
     """
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.feature import StandardScaler
+    from pyspark.ml.functions import array_to_vector, vector_to_array
 
-    feats = session_features(span_events).withColumn("v", array_to_vector("features"))
+    raw = session_features(span_events).withColumn("raw", array_to_vector("features"))
+    scaler = StandardScaler(inputCol="raw", outputCol="v").fit(raw)
+    feats = scaler.transform(raw).withColumn("features", vector_to_array("v"))
     model = KMeans(k=k, seed=seed, featuresCol="v", predictionCol="cluster", maxIter=30).fit(feats)
     centres = [[float(x) for x in c] for c in model.clusterCenters()]
     assigned = model.transform(feats)

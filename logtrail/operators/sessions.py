@@ -160,7 +160,7 @@ def concurrent_sessions_peak(events: DataFrame) -> DataFrame:
     running = running_sum(marks, ["node"], "t", "d", F.floor(F.col("t") / (3600 * 1000)), name="open")
     peaks = running.groupBy("node").agg(F.max(F.struct(F.col("open").alias("open"), (-F.col("t")).alias("neg_t"))).alias("best"))
     counts = spans.groupBy("node").agg(F.count(F.lit(1)).alias("sessions"))
-    return (peaks.join(counts, "node")
+    return (peaks.join(counts, peaks["node"].eqNullSafe(counts["node"])).drop(counts["node"])
             .select("node", F.col("best.open").cast("long").alias("peak"),
                     F.timestamp_millis(-F.col("best.neg_t")).alias("peak_at"), "sessions"))
 

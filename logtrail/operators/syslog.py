@@ -88,8 +88,7 @@ def syslog_priority_counts(envelopes: DataFrame) -> DataFrame:
 def syslog_ingest_lag(envelopes: DataFrame, year: int = DEFAULT_YEAR,
                       late_seconds: int = 3600) -> DataFrame:
     """How late messages reach the forwarder, per delivery and receive day."""
-    dated = (envelopes.dropDuplicates()
-             .withColumn("_event", syslog_epoch_seconds(F.col("message"), year))
+    dated = (envelopes.withColumn("_event", syslog_epoch_seconds(F.col("message"), year))
              .filter(F.col("_event").isNotNull())
              .withColumn("_lag", F.unix_seconds("received_at") - F.col("_event")))
     return (dated.groupBy("delivery", utc_day_of_timestamp(F.col("received_at")).alias("day"))
@@ -131,8 +130,7 @@ def sudo_commands_per_user(envelopes: DataFrame) -> DataFrame:
     """Privileged commands per user and target user, with hosts and first receipt."""
     has_prefix = F.col("message").contains("]: ")
     body = F.when(has_prefix, F.expr("substring(message, instr(message, ']: ') + 3)"))
-    sudo = (envelopes.dropDuplicates()
-            .filter(F.col("item") == "sudo")
+    sudo = (envelopes.filter(F.col("item") == "sudo")
             .withColumn("_body", body)
             .filter(F.col("_body").rlike(SUDO_COMMAND)))
     return (sudo.select(F.regexp_extract("_body", SUDO_COMMAND, 1).alias("user"),

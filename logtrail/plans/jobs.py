@@ -73,7 +73,7 @@ def login_table_job(lines: DataFrame, table: KeyedTable, glob: str | None = None
     version is written and the one being read is left untouched, so a re-run
     on the same input gives the same table.
     """
-    logins = L.login_attributes(L.successful_logins(A.parse_audit(_select(lines, glob))))
+    logins = L.login_attributes(L.successful_logins(A.parse_audit(L.login_lines(_select(lines, glob)))))
     # Successful logins are a small share of all lines and feed both outputs:
     # keep them (spilling to disk if needed) instead of parsing every line twice.
     # Blocks lost with an executor are recomputed from the lineage.

@@ -23,18 +23,21 @@ JOB_NAMES = {"sessions": "sessions", "hdfs": "sessions", "logins": "logins", "hb
              "documents": "documents", "es": "documents"}
 
 
-def _lines(spark: SparkSession, glob: str, table: str | None) -> DataFrame:
+def _lines(spark: SparkSession, glob: str | None, table: str | None) -> DataFrame:
     if table:
-        return scan_log_lines(spark.read.parquet(table), glob)
+        lines = spark.read.parquet(table)
+        return scan_log_lines(lines, glob) if glob and "file" in lines.columns else lines
     text = read_text_lines(spark, glob)
     return text.select(F.monotonically_increasing_id().alias("line_id"), "file",
                        F.lit(None).cast("timestamp").alias("received_at"), "value")
 
 
-def run_job(spark: SparkSession, job: str, input_glob: str, output: str, table: str | None = None,
+def run_job(spark: SparkSession, job: str, input_glob: str | None, output: str, table: str | None = None,
             on_error: str = "fail") -> str:
     """Run ``job`` on the lines matching ``input_glob``; returns the canonical job name.
 
+    With ``table`` and no glob, all of the table's lines are taken.
+
     The input is resolved before any output is touched; an unknown job name
     is an error rather than a silent no-op.
     """
@@ -60,7 +63,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(JOB_NAMES))
     parser.add_argument("input", help="path glob of the input lines")
     parser.add_argument("output", help="output folder, keyed table or document store")
-    parser.add_argument("--table", help="read lines from this Parquet table, selecting by its file column")
+    parser.add_argument("--table", help="read lines from this Parquet table, selecting by its file column if it has one")
     parser.add_argument("--on-error", choices=["fail", "skip"], default="fail",
                         help="session job: stop on a bad line, or quarantine it and go on")
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")

@@ -49,7 +49,7 @@ def audit_events(spark: SparkSession, base: str) -> DataFrame:
 
 def login_records(spark: SparkSession, base: str) -> DataFrame:
     """Successful logins with their cells."""
-    return L.login_attributes(L.successful_logins(audit_events(spark, base)))
+    return L.login_attributes(L.successful_logins(A.parse_audit(L.login_lines(audit_lines(spark, base)))))
 
 
 def keyed_logins(spark: SparkSession, base: str) -> DataFrame:
@@ -69,6 +69,11 @@ def envelopes(spark: SparkSession, base: str) -> DataFrame:
     return SY.syslog_envelopes(read_table(spark, base, SYSLOG_LINES))
 
 
+def distinct_envelopes(spark: SparkSession, base: str) -> DataFrame:
+    """Envelopes without the lines that were delivered twice."""
+    return SY.syslog_envelopes(read_table(spark, base, SYSLOG_LINES).select("received_at", "value").distinct())
+
+
 # -- audit lines -------------------------------------------------------------
 
 def scan_log_lines(spark: SparkSession, base: str, glob: str = FIRST_WEEK_GLOB) -> DataFrame:
@@ -166,7 +171,7 @@ def login_session_activity(spark: SparkSession, base: str) -> DataFrame:
 # -- logins ------------------------------------------------------------------
 
 def successful_logins(spark: SparkSession, base: str) -> DataFrame:
-    logins = L.successful_logins(A.audit_records(audit_lines(spark, base)))
+    logins = L.successful_logins(A.audit_records(L.login_lines(audit_lines(spark, base))))
     return logins.select("line_id", "node", "type", "value")
 
 
@@ -215,7 +220,7 @@ def logins_per_user_day(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _failed_attempts(spark: SparkSession, base: str) -> DataFrame:
-    return LR.failed_login_attempts(L.failed_logins(audit_events(spark, base)))
+    return LR.failed_login_attempts(L.failed_logins(A.parse_audit(L.login_lines(audit_lines(spark, base), "failed"))))
 
 
 def failed_logins_by_source_hour(spark: SparkSession, base: str) -> DataFrame:
@@ -288,7 +293,7 @@ def syslog_priority_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def syslog_ingest_lag(spark: SparkSession, base: str) -> DataFrame:
-    return SY.syslog_ingest_lag(envelopes(spark, base))
+    return SY.syslog_ingest_lag(distinct_envelopes(spark, base))
 
 
 def syslog_host_mismatch(spark: SparkSession, base: str) -> DataFrame:
@@ -300,7 +305,7 @@ def delivery_volume_daily(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sudo_commands_per_user(spark: SparkSession, base: str) -> DataFrame:
-    return SY.sudo_commands_per_user(envelopes(spark, base))
+    return SY.sudo_commands_per_user(distinct_envelopes(spark, base))
 
 
 # -- sales ---------------------------------------------------------------------
@@ -325,13 +330,11 @@ def audit_syslog_login_match(spark: SparkSession, base: str) -> DataFrame:
 # -- checkpoint folder and returns what it reads back --------------------------
 
 
-# Every landing file of the audit collection.
-ALL_AUDIT_GLOB = "/landing/audit/*/*.log"
 
 
 def session_trace_job(spark: SparkSession, base: str) -> DataFrame:
     out = scratch_path(spark, "session-traces")
-    J.session_trace_job(audit_lines(spark, base), out, glob=ALL_AUDIT_GLOB, on_error="skip",
+    J.session_trace_job(audit_lines(spark, base), out, on_error="skip",
                         quarantine=scratch_path(spark, "session-rejects"))
     return read_key_value(spark, out, "session_id", "events")
 
@@ -358,13 +361,13 @@ def _seeded_table(spark: SparkSession, base: str) -> KeyedTable:
 
 def login_table_job(spark: SparkSession, base: str) -> DataFrame:
     table = _seeded_table(spark, base)
-    return J.login_table_job(audit_lines(spark, base), table, glob=ALL_AUDIT_GLOB,
+    return J.login_table_job(audit_lines(spark, base), table,
                              quarantine=scratch_path(spark, "login-rejects"))
 
 
 def login_table_reduce_job(spark: SparkSession, base: str) -> DataFrame:
     table = _seeded_table(spark, base)
-    return J.login_table_job(audit_lines(spark, base), table, glob=ALL_AUDIT_GLOB, reduce_side=True)
+    return J.login_table_job(audit_lines(spark, base), table, reduce_side=True)
 
 
 def syslog_document_job(spark: SparkSession, base: str) -> DataFrame:
@@ -464,7 +467,7 @@ def session_clusters(spark: SparkSession, base: str) -> DataFrame:
 def audit_job_launcher(spark: SparkSession, base: str) -> DataFrame:
     """The session job started by name through the launcher, read back as key and value."""
     out = scratch_path(spark, "launched-sessions")
-    run_job(spark, "hdfs", ALL_AUDIT_GLOB, out, table=table_path(base, AUDIT_LINES), on_error="skip")
+    run_job(spark, "hdfs", None, out, table=table_path(base, AUDIT_LINES), on_error="skip")
     return read_key_value(spark, out, "session_id", "events")
 
 

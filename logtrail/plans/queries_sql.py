@@ -487,7 +487,7 @@ WHERE pri <= 191 GROUP BY ALL""")
 SYSLOG_INGEST_LAG_SQL = _syslog("""
 SELECT delivery, CAST(received_at AS DATE) AS day, count(*) AS docs, max(lag) AS max_lag_seconds,
        count(*) FILTER (WHERE lag > 3600) AS late_docs
-FROM (SELECT DISTINCT received_at, message, ciid, item, hostname, delivery, vdc,
+FROM (SELECT DISTINCT received_at, value, delivery,
              CAST(epoch(date_trunc('second', received_at)) AS BIGINT)
                - CAST(epoch(event_time) AS BIGINT) AS lag
       FROM env_dated WHERE event_time IS NOT NULL)
@@ -515,8 +515,8 @@ SUDO_COMMANDS_PER_USER_SQL = _syslog(f"""
 SELECT regexp_extract(body, '{_SUDO}', 1) AS user, regexp_extract(body, '{_SUDO}', 2) AS target,
        regexp_extract(body, '{_SUDO}', 3) AS command, count(*) AS runs,
        count(DISTINCT {_LOWER.format(c='hostname')}) AS hosts, min(received_at) AS first_received
-FROM (SELECT DISTINCT received_at, message, ciid, item, hostname, delivery, vdc,
-             substr(message, strpos(message, ']: ') + 3) AS body
+FROM (SELECT DISTINCT received_at, value, message,
+             hostname, substr(message, strpos(message, ']: ') + 3) AS body
       FROM env WHERE item = 'sudo' AND strpos(message, ']: ') > 0)
 WHERE regexp_matches(body, '{_SUDO}') GROUP BY ALL""")
 
@@ -524,7 +524,7 @@ _SSHD_ACCEPT = r"^[^\[]*\[\d+\]: Accepted [^ ]+ for ([^ ]+) from ([^ ]+) port "
 
 AUDIT_SYSLOG_LOGIN_MATCH_SQL = _audit(f"""
 , sshd AS (
-  SELECT DISTINCT received_at, message, ciid, item, hostname, delivery, vdc, event_time,
+  SELECT DISTINCT received_at, value, message, event_time,
          regexp_extract(message, '{_SSHD_ACCEPT}', 1) AS user_name,
          regexp_extract(message, '{_SSHD_ACCEPT}', 2) AS src
   FROM env_dated WHERE item = 'sshd' AND event_time IS NOT NULL
@@ -610,10 +610,10 @@ FROM (SELECT DISTINCT ON (received_at, value) * FROM env_dated)""")
 
 FAILED_THEN_SUCCESS_SQL = _audit(f"""
 , s AS (SELECT DISTINCT value, node, username, ip, epoch_sec, epoch_ms FROM loadable),
-f AS (SELECT DISTINCT value, node, epoch_sec, {_kv('tokens[13]')} AS ip, {_kv('tokens[16]')} AS user_name
+f AS (SELECT DISTINCT value, node, epoch_sec, epoch_ms, {_kv('tokens[13]')} AS ip, {_kv('tokens[16]')} AS user_name
       FROM audit WHERE {_UPPER} = 'USER_LOGIN' AND contains(line, 'res=failed') AND epoch_sec IS NOT NULL)
 SELECT s.username, s.ip, s.node, {_ms('s.epoch_ms')} AS login_time, count(*) AS failures,
        count(DISTINCT f.node) AS hosts_tried, {_sec('min(f.epoch_sec)')} AS first_failure
 FROM s JOIN f ON f.ip = s.ip AND f.user_name = s.username
- AND f.epoch_sec >= s.epoch_sec - 600 AND f.epoch_sec < s.epoch_sec
+ AND f.epoch_ms >= s.epoch_ms - 600000 AND f.epoch_ms < s.epoch_ms
 GROUP BY s.value, s.node, s.username, s.ip, s.epoch_ms HAVING count(*) >= 3""")

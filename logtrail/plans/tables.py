@@ -21,7 +21,7 @@ SYSLOG_TABLE_COLUMNS = ["received_at", "message", "ciid", "item", "hostname", "d
 
 
 def structured_audit_rows(events: DataFrame) -> DataFrame:
-    """Typed audit rows plus ``event_day``; lines without a type are not included."""
+    """Typed audit rows plus ``received_day`` and ``event_day``; lines without a type are not included."""
     typed = events.filter(F.col("type").isNotNull())
     return typed.select(
         "line_id", "received_at", "node", "type",
@@ -29,22 +29,24 @@ def structured_audit_rows(events: DataFrame) -> DataFrame:
         first_token_value("tokens", "auid=").alias("auid"),
         first_token_value("tokens", "ses=").alias("ses"),
         F.regexp_replace(first_token_value("tokens", "res="), "'\\z", "").alias("res"),
+        utc_day_of_timestamp(F.col("received_at")).alias("received_day"),
         utc_day_of_seconds(F.floor(F.col("epoch_ms") / 1000)).alias("event_day"))
 
 
 def write_structured_audit(events: DataFrame, path: str, quarantine: str | None = None) -> None:
-    """Write the typed audit table partitioned by UTC event day.
+    """Write the typed audit table partitioned by UTC receive day and event day.
 
-    Partitions are overwritten dynamically: re-loading a day replaces that
-    day only.  Lines without a type go to ``quarantine``.
+    Partitions are overwritten dynamically: loading what was received on a day
+    replaces that day's receipts only.  Lines that arrive late keep their event
+    day beside what earlier loads brought for it.  Lines without a type go to ``quarantine``.
     """
     if quarantine:
         (events.filter(F.col("type").isNull()).select("line_id", "file", "received_at", "value")
          .write.mode("append").parquet(quarantine))
     # Rebalance by the partition column so each day is written by a few
     # right-sized tasks (hot days are split), not by every input task.
-    (structured_audit_rows(events).hint("rebalance", "event_day").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("event_day").parquet(path))
+    (structured_audit_rows(events).hint("rebalance", "received_day", "event_day").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("received_day", "event_day").parquet(path))
 
 
 def structured_syslog_rows(lines: DataFrame, year: int = SY.DEFAULT_YEAR) -> DataFrame:

@@ -28,13 +28,14 @@ class KeyedTable:
         self.key = key
         self.columns = [key, *(columns or CELLS)]
 
+    def _started(self) -> list[int]:
+        """Numbers of all version folders, those of failed loads too."""
+        names = fs.list_dirs(self.spark, self.path)
+        return sorted(int(n[len(_PREFIX):]) for n in names if n.startswith(_PREFIX) and n[len(_PREFIX):].isdigit())
+
     def versions(self) -> list[int]:
-        done = []
-        for name in fs.list_dirs(self.spark, self.path):
-            if name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
-                if fs.exists(self.spark, os.path.join(self.path, name, "_SUCCESS")):
-                    done.append(int(name[len(_PREFIX):]))
-        return sorted(done)
+        """Numbers of the finished versions."""
+        return [n for n in self._started() if fs.exists(self.spark, os.path.join(self._version_path(n), "_SUCCESS"))]
 
     def _version_path(self, number: int) -> str:
         return os.path.join(self.path, f"{_PREFIX}{number:06d}")
@@ -45,9 +46,11 @@ class KeyedTable:
         return self.spark.read.parquet(self._version_path(done[-1])) if done else None
 
     def write_version(self, rows: DataFrame) -> int:
-        """Write ``rows`` as the next version; returns its number."""
-        done = self.versions()
-        number = (done[-1] if done else 0) + 1
+        """Write ``rows`` as the next version; returns its number.
+
+        What a failed load left behind keeps its number and is never read.
+        """
+        number = max(self._started(), default=0) + 1
         rows.select(*self.columns).write.mode("errorifexists").parquet(self._version_path(number))
         return number
 

@@ -18,7 +18,7 @@ class NoInputError(FileNotFoundError):
     """Raised when an input glob matches nothing."""
 
     def __init__(self, glob: str):
-        super().__init__(f"Input source {glob} does not exist: the glob matches no file")
+        super().__init__(f"no input file matches {glob}")
         self.glob = glob
 
 

@@ -19,14 +19,8 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str, min_partitions: int | None = None) -> DataFrame:
     """Read one table of the folder; columns are pruned later by the optimizer.
 
-    Parsing raw lines is CPU-bound, so a table with fewer input splits than
-    the cluster has cores (one small file) is spread over
-    ``min_partitions`` (default: the default parallelism) by a round-robin
-    repartition.  A large table already has many more splits and is read as
-    it is, without a shuffle.
+    Parsing raw lines is CPU-bound.  ``min_partitions`` deals the rows of a table
+    in few files to so many tasks, at the cost of a shuffle.
     """
     df = spark.read.parquet(table_path(base_dir, name))
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        df = df.repartition(target)
-    return df
+    return df.repartition(min_partitions) if min_partitions else df
