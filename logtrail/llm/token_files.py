@@ -53,7 +53,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, id_col: s
         store.create_dir(folder, recursive=True)
         name = f"{folder}/{uuid.uuid4().hex}.tokens.zst"
         found, tokens = [], 0
-        packer = zstandard.ZstdCompressor(level=3, write_checksum=True)
+        packer = zstandard.ZstdCompressor(level=1, write_checksum=True)
         entries = []
         with store.open_output_stream(name, compression=None) as out:
             for doc, text in _chain(first, rows):
