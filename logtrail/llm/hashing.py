@@ -113,7 +113,7 @@ def _sequence_hashes(hashes: np.ndarray, words: int) -> np.ndarray:
     return out
 
 
-def in_slices(texts: Sequence[str | None], most_chars: int = 4_000_000) -> Iterator[tuple[int, int]]:
+def in_slices(texts: Sequence[str | None], most_chars: int = 1_000_000) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive texts with about so many characters each (one text at least)."""
     begin, chars = 0, 0
     for i, text in enumerate(texts):

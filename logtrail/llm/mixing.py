@@ -41,7 +41,7 @@ def source_targets(sizes: dict, weights: Iterable[float] = WEIGHTS, most: float
     order = sorted(names, key=lambda s: limit[s] / weight[s])
     share = float(sum(weight.values()))
     for s in order:  # those that reach their limit come first
-        targets[s] = min(limit[s], left * weight[s] / share) if share > 0 else 0.0
+        targets[s] = float(min(limit[s], left * weight[s] / share)) if share > 0 else 0.0
         left, share = left - targets[s], share - weight[s]
     return targets
 

@@ -29,11 +29,11 @@ from logtrail.operators.components import connected_components
 from logtrail.session import materialize
 
 # Text per fragment of the n-gram order; a fragment's segments are held by one task.
-FRAGMENT_CHARS = 20_000_000
+FRAGMENT_CHARS = 8_000_000
 # Fragments in which the overlap of a pair is counted.
 PAIR_FRAGMENTS = 8
 # N-grams and texts that a task gathers into one block before it hands their segments on.
-_BLOCK_GRAMS, _BLOCK_TEXTS = 2_000_000, 1 << 16
+_BLOCK_GRAMS, _BLOCK_TEXTS = 1_000_000, 1 << 16
 _NO_ID = -(2**63)
 
 _SEGMENTS = "fragment int, block bigint, texts binary, grams binary"
@@ -55,7 +55,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     with a repeated or null id take part like any other.  ``docs`` should come
     from files, which a task that is run again reads in the same order.
     N-grams are told apart by 32 bits of their hash within a fragment of some
-    four million, which miscounts one n-gram in several hundred thousand pairs.
+    two million, which miscounts one n-gram in several hundred thousand pairs.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     profiles = materialize(_profiles(texts, words, percent), "profiles")
