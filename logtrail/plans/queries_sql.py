@@ -524,7 +524,7 @@ _SSHD_ACCEPT = r"^[^\[]*\[\d+\]: Accepted [^ ]+ for ([^ ]+) from ([^ ]+) port "
 
 AUDIT_SYSLOG_LOGIN_MATCH_SQL = _audit(f"""
 , sshd AS (
-  SELECT DISTINCT received_at, value, message, event_time,
+  SELECT DISTINCT received_at, value, message, hostname, event_time,
          regexp_extract(message, '{_SSHD_ACCEPT}', 1) AS user_name,
          regexp_extract(message, '{_SSHD_ACCEPT}', 2) AS src
   FROM env_dated WHERE item = 'sshd' AND event_time IS NOT NULL

@@ -153,10 +153,11 @@ def test_good_plus_rejected_is_input(spark):
         assert SY.syslog_envelopes(lines).count() + SY.syslog_rejects(lines).count() == total
 
 
-def test_small_tables_are_spread_large_ones_are_not(spark, tmp_dir):
+def test_tables_are_spread_only_on_request(spark, tmp_dir):
     from logtrail.sources.tables import read_table
     spark.createDataFrame([(i, "v") for i in range(100)], "line_id long, value string") \
         .coalesce(1).write.parquet(os.path.join(tmp_dir, "small.parquet"))
-    assert read_table(spark, tmp_dir, "small").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert read_table(spark, tmp_dir, "small", min_partitions=1).rdd.getNumPartitions() == 1
-    assert read_table(spark, tmp_dir, "small").count() == 100
+    assert read_table(spark, tmp_dir, "small").rdd.getNumPartitions() == 1
+    spread = read_table(spark, tmp_dir, "small", min_partitions=3)
+    assert spread.rdd.getNumPartitions() == 3
+    assert spread.count() == 100
