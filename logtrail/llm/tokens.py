@@ -75,29 +75,36 @@ class _Words(dict):
 
 
 @lru_cache(maxsize=2)
-def _words(path: str) -> tuple[_Words, _Words]:
-    """Words as they stand, and words after a space."""
+def _words(path: str) -> tuple[_Words, _Words, dict[str, bytes], re.Pattern]:
+    """Words as they stand, words after a space, ids of special tokens by name, and a pattern of these names."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    return _Words(tokenizer, ""), _Words(tokenizer, " ")
+    special = {token.content: number.to_bytes(4, "little") for number, token in tokenizer.get_added_tokens_decoder().items()}
+    names = "|".join(re.escape(name) for name in sorted(special, key=len, reverse=True))
+    return _Words(tokenizer, ""), _Words(tokenizer, " "), special, re.compile(f"({names or '(?!)'})")
 
 
 def token_ids(text: str | None, tokenizer_file: str, end_id: int | None = None) -> bytes:
     """The text's ids, and then ``end_id`` if given, as little-endian unsigned 32-bit integers.
 
-    ``tokenizer_file`` is a byte-level BPE for the tokenizers library.  Names of
-    special tokens in a text are ordinary text.  A null text is empty.
+    ``tokenizer_file`` is a byte-level BPE for the tokenizers library.  As there,
+    a special token's name in a text stands for that token; none are added
+    otherwise.  A null text is empty.
     """
-    plain, spaced = _words(tokenizer_file)
+    plain, spaced, special, names = _words(tokenizer_file)
     plain.age()
     spaced.age()
-    text = text or ""
+    parts = names.split(text or "")
+    found = b"".join([special[part] if i % 2 else _ordinary_ids(part, plain, spaced) for i, part in enumerate(parts)])
+    return found if end_id is None else found + end_id.to_bytes(4, "little")
+
+
+def _ordinary_ids(text: str, plain: _Words, spaced: _Words) -> bytes:
+    """Ids of a text without special tokens."""
     words = text.split()
     if len(words) == text.count(" ") + text.count("\n") + 1 and len(" ".join(words)) == len(text):
         # Single spaces and line breaks only: no need to search for the words.
         lines = (line.split(" ") for line in text.split("\n"))
-        found = plain["\n"].join([b"".join([plain[first], *map(spaced.__getitem__, rest)]) for first, *rest in lines])
-    else:
-        found = b"".join(map(plain.__getitem__, _PIECES.findall(text)))
-    return found if end_id is None else found + end_id.to_bytes(4, "little")
+        return plain["\n"].join([b"".join([plain[first], *map(spaced.__getitem__, rest)]) for first, *rest in lines])
+    return b"".join(map(plain.__getitem__, _PIECES.findall(text)))
