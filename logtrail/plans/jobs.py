@@ -18,6 +18,7 @@ from logtrail.operators import sales as S
 from logtrail.operators import sessions as SE
 from logtrail.operators import syslog as SY
 from logtrail.operators.rows import MalformedInputError, keep_where, reject_malformed
+from logtrail.session import materialize
 from logtrail.sinks.documents import DocumentStore, write_routed_documents
 from logtrail.sinks.keyed_table import KeyedTable, upsert_keyed_table
 from logtrail.sinks.text import shard_sorted, write_key_value_text
@@ -65,13 +66,13 @@ def session_trace_job(lines: DataFrame, output: str, glob: str | None = None, on
 
 def login_table_job(lines: DataFrame, table: KeyedTable, glob: str | None = None,
                     quarantine: str | None = None, reduce_side: bool = False) -> DataFrame:
-    """Upsert this run's successful logins into the keyed table; returns the new version.
+    """Upsert this run's successful logins into the keyed table; returns the table after it.
 
     Logins that cannot be loaded go to ``quarantine``.  The run's row for a
     key is the latest login by event time (``reduce_side`` keeps the
-    earliest instead); it replaces the stored row as a whole.  A new table
-    version is written and the one being read is left untouched, so a re-run
-    on the same input gives the same table.
+    earliest instead); it replaces the stored row as a whole.  The load adds a
+    version with its own rows and leaves older ones untouched, so a re-run on
+    the same input gives the same table.
     """
     logins = L.login_attributes(L.successful_logins(A.parse_audit(L.login_lines(_select(lines, glob)))))
     # Successful logins are a small share of all lines and feed both outputs:
@@ -89,15 +90,19 @@ def login_table_job(lines: DataFrame, table: KeyedTable, glob: str | None = None
 
 
 def syslog_document_job(lines: DataFrame, store: DocumentStore, quarantine: str | None = None,
-                        year: int = SY.DEFAULT_YEAR) -> str:
+                        year: int = SY.DEFAULT_YEAR, glob: str | None = None) -> str:
     """JSON syslog lines to flat dated documents, one target per ``delivery``.
 
+    A ``glob`` selects lines by their ``file`` column and must match some.
     Malformed lines go to ``quarantine`` with their reason; sink errors fail
     the job.  Returns the id of the run that was appended.
     """
-    classified = SY.classify_envelopes(lines)
+    classified = SY.classify_envelopes(_select(lines, glob))
     if quarantine:
-        SY.syslog_rejects(lines).write.mode("append").parquet(quarantine)
+        # Both outputs read the parsed lines; only rejects still need their text.
+        rejected = F.col("reason").isNotNull()
+        classified = materialize(classified.withColumn("value", F.when(rejected, F.col("value"))), "envelopes")
+        classified.filter(rejected).select("received_at", "value", "reason").write.mode("append").parquet(quarantine)
     good = keep_where(classified, F.col("reason").isNull())
     docs = SY.with_timestamp(good, year).select(*SYSLOG_DOCUMENT_FIELDS)
     return write_routed_documents(docs, store, "delivery")

@@ -23,8 +23,7 @@ class DocumentStore:
     def __init__(self, spark: SparkSession, path: str, fields: list[str],
                  types: dict[str, T.DataType] | None = None, fmt: str = "json",
                  options: dict[str, str] | None = None):
-        """``fmt`` and ``options`` go to the writer unchanged, so another file format
-        or a document-store connector available on the cluster can be used."""
+        """``fmt`` and ``options`` go to the writer unchanged, so another file format can be used."""
         self.spark = spark
         self.path = path
         self.fields = fields

@@ -1,9 +1,10 @@
 """A keyed table kept as immutable Parquet versions.
 
-Each load writes a complete new version next to the old ones and never
-rewrites the version it reads, so a failed load leaves the table as it was
-and readers always see a finished version.  A version is finished when its
-``_SUCCESS`` marker exists.
+Each load writes only its own rows, as a new numbered version next to the old
+ones; a key's row is the one in its newest version.  Nothing that was written
+is changed, so a failed load leaves the table as it was and readers always see
+finished versions.  A version is finished when its ``_SUCCESS`` marker exists.
+Compacting writes the whole table once more, and readers start from there.
 """
 
 from __future__ import annotations
@@ -11,15 +12,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logtrail.operators.logins import CELLS
 from logtrail.sinks import fs
 
-_PREFIX = "version="
+# Folders of one load's rows and of whole tables; both share one numbering.
+_LOAD, _WHOLE = "version", "whole"
 
 
 class KeyedTable:
-    """Versions ``version=000001``, ``version=000002``, ... under one folder."""
+    """Versions ``version=000001``, ``version=000002``, ... under one folder, ``whole=...`` for compacted ones."""
 
     def __init__(self, spark: SparkSession, path: str, key: str = "row_key",
                  columns: list[str] | None = None):
@@ -28,48 +31,62 @@ class KeyedTable:
         self.key = key
         self.columns = [key, *(columns or CELLS)]
 
-    def _started(self) -> list[int]:
-        """Numbers of all version folders, those of failed loads too."""
-        names = fs.list_dirs(self.spark, self.path)
-        return sorted(int(n[len(_PREFIX):]) for n in names if n.startswith(_PREFIX) and n[len(_PREFIX):].isdigit())
+    def _started(self) -> dict[int, str]:
+        """Folders of all versions by number, those of failed loads too."""
+        parts = (name.partition("=") for name in fs.list_dirs(self.spark, self.path))
+        return {int(number): os.path.join(self.path, f"{kind}={number}")
+                for kind, _, number in sorted(parts, key=lambda p: p[2]) if kind in (_LOAD, _WHOLE) and number.isdigit()}
+
+    def _finished(self) -> dict[int, str]:
+        return {n: path for n, path in self._started().items() if fs.exists(self.spark, os.path.join(path, "_SUCCESS"))}
 
     def versions(self) -> list[int]:
         """Numbers of the finished versions."""
-        return [n for n in self._started() if fs.exists(self.spark, os.path.join(self._version_path(n), "_SUCCESS"))]
-
-    def _version_path(self, number: int) -> str:
-        return os.path.join(self.path, f"{_PREFIX}{number:06d}")
+        return list(self._finished())
 
     def current(self) -> DataFrame | None:
-        """The newest finished version, or None for an empty table."""
-        done = self.versions()
-        return self.spark.read.parquet(self._version_path(done[-1])) if done else None
-
-    def write_version(self, rows: DataFrame) -> int:
-        """Write ``rows`` as the next version; returns its number.
-
-        What a failed load left behind keeps its number and is never read.
-        """
+        """The newest row of every key, or None for an empty table."""
+        done = self._finished()
+        whole = max((n for n, path in done.items() if os.path.basename(path).startswith(_WHOLE)), default=0)
+        paths = [path for n, path in done.items() if n >= whole]
+        if not paths:
+            return None
+        rows = self.spark.read.parquet(*paths)
+        if len(paths) == 1:
+            return rows
+        number = F.regexp_extract("_metadata.file_path", rf"/(?:{_LOAD}|{_WHOLE})=(\d+)/[^/]*$", 1).cast("int")
+        newest = F.max_by(F.struct(*self.columns[1:]), number)
+        return rows.groupBy(self.key).agg(newest.alias("_row")).select(self.key, "_row.*")
+
+    def _write(self, rows: DataFrame, kind: str) -> int:
+        """What a failed load left behind keeps its number and is never read."""
         number = max(self._started(), default=0) + 1
-        rows.select(*self.columns).write.mode("errorifexists").parquet(self._version_path(number))
+        path = os.path.join(self.path, f"{kind}={number:06d}")
+        rows.select(*self.columns).write.mode("errorifexists").parquet(path)
         return number
 
+    def write_version(self, rows: DataFrame) -> int:
+        """Write ``rows``, one per key, as the next version; returns its number."""
+        return self._write(rows, _LOAD)
+
     def upsert(self, incoming: DataFrame) -> DataFrame:
         """Replace whole rows by key with ``incoming``; other keys are kept.
 
         Loading the same rows again gives the same table.
         """
-        existing = self.current()
-        rows = incoming.select(*self.columns)
-        if existing is None:
-            merged = rows
-        else:
-            kept = existing.join(rows.select(self.key), self.key, "left_anti")
-            merged = rows.unionByName(kept.select(*self.columns))
-        self.write_version(merged)
+        self.write_version(incoming)
         return self.current()
 
+    def compact(self) -> None:
+        """Write the current rows as one version, so that reading no longer merges the loads before it.
+
+        No load may run at the same time.
+        """
+        rows = self.current()
+        if rows is not None:
+            self._write(rows, _WHOLE)
+
 
 def upsert_keyed_table(table: KeyedTable, rows: DataFrame) -> DataFrame:
-    """Replace whole rows of ``table`` by key with ``rows``; returns the new version."""
+    """Replace whole rows of ``table`` by key with ``rows``; returns the table as it is then."""
     return table.upsert(rows)

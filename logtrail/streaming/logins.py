@@ -49,7 +49,8 @@ def start_login_table_stream(lines: DataFrame, table: KeyedTable, checkpoint: st
         latest = (keyed.groupBy("row_key").agg(F.max(order).alias("_w"))
                   .select("row_key", *[F.col(f"_w.{c}").alias(c) for c in ["epoch_ms", "serial", *L.CELLS]])
                   .withColumn("loaded", F.lit(True)))
-        table.write_version(merge_latest(table.current(), latest))
+        stored = table.current().join(latest.select("row_key"), "row_key", "left_semi")
+        table.write_version(merge_latest(stored, latest))
 
     writer = lines.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint).queryName(name)
     return (writer.trigger(availableNow=True) if available_now else writer).start()

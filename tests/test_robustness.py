@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from logtrail.functions.json import parsed_json
 from logtrail.operators import approx, audit, graph, login_reports, sessions
+from logtrail.plans import jobs as J
 from logtrail.plans import tables
 from logtrail.plans.launcher import run_job
+from logtrail.sinks.documents import DocumentStore
 from logtrail.sinks.keyed_table import KeyedTable
 from logtrail.sinks.text import read_key_value, write_key_value_text
+from logtrail.sources.files import NoInputError
 
 
 def day(d, hour=0):
@@ -95,3 +98,32 @@ def test_launcher_reads_a_table_without_files(spark, tmp_dir):
     body = '{"message": "<38>Mar 12 10:00:00 h p[1]: text", "extraData": {"ciid": "1", "item": "p", "hostname": "h", "delivery": "d", "vdc": "v"}}'
     spark.createDataFrame([(day(2), body)], "received_at timestamp, value string").write.parquet(table)
     assert run_job(spark, "documents", "*", os.path.join(tmp_dir, "out"), table=table) == "documents"
+
+
+def test_a_load_writes_its_own_rows_and_compacting_keeps_the_table(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "t")
+    table = KeyedTable(spark, path, columns=["ip", "port"])
+    rows = lambda *values: spark.createDataFrame(list(values), "row_key string, ip string, port string")
+    found = lambda: sorted(tuple(r) for r in table.current().collect())
+    table.upsert(rows(("a", "1", "x"), ("b", "2", "x")))
+    table.upsert(rows(("b", None, None)))
+    assert spark.read.parquet(os.path.join(path, "version=000002")).count() == 1
+    assert found() == [("a", "1", "x"), ("b", None, None)]
+    table.compact()
+    assert found() == [("a", "1", "x"), ("b", None, None)]
+    table.upsert(rows(("a", "3", "y")))
+    assert found() == [("a", "3", "y"), ("b", None, None)]
+
+
+def test_document_job_takes_a_glob_and_sets_bad_lines_aside(spark, tmp_dir):
+    extra = '"extraData": {"ciid": "1", "item": "sshd", "hostname": "h", "delivery": "d", "vdc": "v"}'
+    # Made up: one good envelope and one broken line.
+    lines = spark.createDataFrame([("/in/a.log", '{"message": "<13>Jan  2 03:04:05 h x", %s}' % extra), ("/in/a.log", "{broken")],
+                                  "file string, value string").withColumn("received_at", F.current_timestamp())
+    store = DocumentStore(spark, os.path.join(tmp_dir, "docs"), J.SYSLOG_DOCUMENT_FIELDS)
+    rejects = os.path.join(tmp_dir, "rejects")
+    with pytest.raises(NoInputError):
+        J.syslog_document_job(lines, store, rejects, glob="/in/*.txt")
+    J.syslog_document_job(lines, store, rejects, glob="/in/*.log")
+    assert [r["route"] for r in store.read().collect()] == ["d"]
+    assert [(r["value"], r["reason"]) for r in spark.read.parquet(rejects).collect()] == [("{broken", "not_json")]
