@@ -66,7 +66,8 @@ def session_job_rejects(records: DataFrame) -> DataFrame:
     return records.withColumn("reason", reject_reason()).filter(F.col("reason").isNotNull())
 
 
-def _trace_events(events: DataFrame) -> DataFrame:
+def trace_events(events: DataFrame) -> DataFrame:
+    """The session events that traces are made of: those with a type and a session id."""
     typed = events.filter(F.col("type").isNotNull())
     return session_events(typed).filter(F.col("session_id").isNotNull())
 
@@ -78,14 +79,18 @@ def session_traces(events: DataFrame, partitions: int | None = None) -> DataFram
     hosts sharing an id are merged.  With ``partitions`` the result comes out
     hash-partitioned by session id into that many partitions.
     """
-    traced = ordered_concat(_trace_events(events), ["session_id"], EVENT_ORDER, "type",
-                            time_bucket(), sep=" ", partitions=partitions)
+    return join_traces(trace_events(events), partitions)
+
+
+def join_traces(events: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The traces made of what ``trace_events`` returned."""
+    traced = ordered_concat(events, ["session_id"], EVENT_ORDER, "type", time_bucket(), sep=" ", partitions=partitions)
     return traced.select("session_id", F.concat(F.lit(" "), "text").alias("events"))
 
 
 def session_traces_by_host(events: DataFrame) -> DataFrame:
     """Traces per (node, session id), unset id excluded, with ``event_count``."""
-    base = _trace_events(events).filter(F.col("session_id") != UNSET_ID)
+    base = trace_events(events).filter(F.col("session_id") != UNSET_ID)
     traced = ordered_concat(base, ["node", "session_id"], EVENT_ORDER, "type", time_bucket())
     return traced.select("node", "session_id", F.concat(F.lit(" "), "text").alias("events"),
                          F.col("items").alias("event_count"))

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,10 +23,28 @@ SYSLOG_LINE_SCHEMA = T.StructType([
 ])
 
 
-def line_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files landing in ``folder`` as a stream, oldest file first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", "false").parquet(folder))
+def line_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = 1) -> DataFrame:
+    """Parquet files landing in ``folder`` as a stream, oldest file first.
+
+    Without ``files_per_batch`` a batch has all files that have landed since the last one.
+    """
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
+@contextmanager
+def kept(parsed: DataFrame) -> Iterator[DataFrame]:
+    """Hold a parsed batch while several outputs are written from it.
+
+    Blocks lost with an executor are parsed again.
+    """
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield parsed
+    finally:
+        parsed.unpersist()
 
 
 def batch_path(root: str, batch_id: int) -> str:

@@ -19,7 +19,7 @@ from logtrail.functions.times import truncate_seconds
 from logtrail.operators import audit as A
 from logtrail.operators import logins as L
 from logtrail.functions.tokens import kv, token
-from logtrail.streaming.common import read_batches, write_batch
+from logtrail.streaming.common import kept, read_batches, write_batch
 
 HOUR = 3600
 
@@ -48,14 +48,16 @@ def start_hourly_event_counts_stream(lines: DataFrame, state: str, checkpoint: s
         events = A.parse_audit(batch).filter(F.col("type").isNotNull() & F.col("epoch_sec").isNotNull())
         hour_start = F.col("epoch_sec") - F.pmod(F.col("epoch_sec"), F.lit(HOUR))
         closes = (hour_start + HOUR + allowed_lateness) * 1_000_000
-        flagged = events.withColumn("_late", F.unix_micros("received_at") > closes) \
-            .withColumn("hour", truncate_seconds(F.col("epoch_sec"), HOUR))
-        write_batch(flagged.filter("_late").select("line_id", "received_at", "node", "hour", "value"),
-                    os.path.join(state, "late"), batch_id)
-        delta = flagged.groupBy("node", "hour").agg(
-            F.count(F.when(~F.col("_late"), F.lit(1))).alias("records"),
-            F.count(F.when(F.col("_late"), F.lit(1))).alias("late"))
-        write_batch(delta, os.path.join(state, "deltas"), batch_id)
+        late = F.unix_micros("received_at") > closes
+        # Only late lines still need their text.
+        flagged = events.select("line_id", "received_at", "node", truncate_seconds(F.col("epoch_sec"), HOUR).alias("hour"),
+                                F.when(late, F.col("value")).alias("value"), late.alias("_late"))
+        with kept(flagged) as lines_of_batch:
+            write_batch(lines_of_batch.filter("_late").drop("_late"), os.path.join(state, "late"), batch_id)
+            delta = lines_of_batch.groupBy("node", "hour").agg(
+                F.count(F.when(~F.col("_late"), F.lit(1))).alias("records"),
+                F.count(F.when(F.col("_late"), F.lit(1))).alias("late"))
+            write_batch(delta, os.path.join(state, "deltas"), batch_id)
 
     return _start(lines, load, checkpoint, name, available_now)
 
@@ -69,7 +71,8 @@ def read_hourly_event_counts(spark: SparkSession, state: str) -> DataFrame:
 
 SEEN = T.StructType([T.StructField("value", T.StringType()), T.StructField("window_day", T.LongType())])
 COUNTED = T.StructType([T.StructField("ip", T.StringType()), T.StructField("window_start", T.LongType()),
-                        T.StructField("value", T.StringType()), T.StructField("node", T.StringType())])
+                        T.StructField("value", T.StringType()), T.StructField("node", T.StringType()),
+                        T.StructField("window_day", T.LongType())])
 PROGRESS = T.StructType([T.StructField("watermark", T.LongType())])
 ALERT = T.StructType([T.StructField("ip", T.StringType()), T.StructField("window_start", T.TimestampType()),
                       T.StructField("window_end", T.TimestampType()), T.StructField("failures", T.LongType()),
@@ -97,10 +100,11 @@ def start_failed_login_alert_stream(lines: DataFrame, state: str, checkpoint: st
     window is final once the latest arrival seen is past its end plus the
     lateness; its alert is then appended to ``state/final`` exactly once.
 
-    Values already handled are remembered under ``state/seen``, partitioned
-    by the day of their window.  A copy arriving after its window is final
-    cannot count any more, so each batch reads only the days whose windows
-    can still be open: the remembered set that is joined stays bounded.
+    Values already handled are remembered under ``state/seen``, and those that
+    count under ``state/counted``, both partitioned by the day of their window.
+    A copy arriving after its window is final cannot count any more, so each
+    batch reads only the days whose windows can still be open or have just
+    closed: what a batch reads does not grow with the history.
     This relies on lines arriving in the order they were received.
     """
     spark = lines.sparkSession
@@ -119,15 +123,16 @@ def start_failed_login_alert_stream(lines: DataFrame, state: str, checkpoint: st
         if before is not None:
             oldest_open = (before - window_seconds - allowed_lateness) // 86400
             seen = seen.filter(F.col("window_day") >= oldest_open)
-        fresh = firsts.join(seen.select("value"), "value", "left_anti")
         late = (F.unix_micros("first_at")
                 > (F.col("window_start") + window_seconds + allowed_lateness) * 1_000_000)
-        write_batch(fresh.filter(late).select("value", "ip", "node", "window_start", "first_at"),
-                    os.path.join(state, "late"), batch_id)
-        write_batch(fresh.filter(~late).select("ip", "window_start", "value", "node"),
-                    os.path.join(state, "counted"), batch_id)
-        write_batch(fresh.select("value", F.floor(F.col("window_start") / 86400).alias("window_day")),
-                    os.path.join(state, "seen"), batch_id, partition_by=["window_day"])
+        unseen = (firsts.join(seen.select("value"), "value", "left_anti")
+                  .withColumn("window_day", F.floor(F.col("window_start") / 86400)))
+        with kept(unseen) as fresh:
+            write_batch(fresh.filter(late).select("value", "ip", "node", "window_start", "first_at"),
+                        os.path.join(state, "late"), batch_id)
+            write_batch(fresh.filter(~late).select("ip", "window_start", "value", "node", "window_day"),
+                        os.path.join(state, "counted"), batch_id, partition_by=["window_day"])
+            write_batch(fresh.select("value", "window_day"), os.path.join(state, "seen"), batch_id, partition_by=["window_day"])
         now = batch.agg(F.max(F.unix_seconds("received_at"))).first()[0]
         now = max(v for v in (before, now) if v is not None) if (before or now) else None
         write_batch(spark.createDataFrame([(now,)], PROGRESS), os.path.join(state, "progress"), batch_id)
@@ -135,7 +140,9 @@ def start_failed_login_alert_stream(lines: DataFrame, state: str, checkpoint: st
             return
         closes = F.col("window_start") + window_seconds + allowed_lateness
         counted = read_batches(spark, os.path.join(state, "counted"), COUNTED, before=batch_id + 1)
-        finished = counted.filter((closes < now) & ((closes >= before) if before is not None else F.lit(True)))
+        finished = counted.filter((closes < now) & (F.col("window_day") <= (now - window_seconds - allowed_lateness) // 86400))
+        if before is not None:
+            finished = finished.filter((closes >= before) & (F.col("window_day") >= oldest_open))
         write_batch(_alerts(finished, window_seconds, min_failures), os.path.join(state, "final"), batch_id)
 
     return _start(lines, load, checkpoint, name, available_now)

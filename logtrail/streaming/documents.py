@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logtrail.operators import syslog as SY
-from logtrail.operators.rows import keep_where
 from logtrail.sinks.documents import DocumentStore
-from logtrail.streaming.common import write_batch
+from logtrail.streaming.common import kept, write_batch
 
 
 def start_syslog_document_stream(lines: DataFrame, store: DocumentStore, quarantine: str, checkpoint: str,
@@ -23,11 +22,10 @@ def start_syslog_document_stream(lines: DataFrame, store: DocumentStore, quarant
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        classified = SY.classify_envelopes(batch)
-        write_batch(keep_where(classified, F.col("reason").isNotNull())
-                    .select("received_at", "value", "reason"), quarantine, batch_id)
-        docs = SY.with_timestamp(keep_where(classified, F.col("reason").isNull()), year)
-        store.write_run(docs.select(*SY.DOCUMENT_FIELDS), F.col("delivery"), f"{name}-{batch_id:012d}")
+        with kept(SY.classify_envelopes(batch)) as classified:
+            write_batch(classified.filter("reason IS NOT NULL").select("received_at", "value", "reason"), quarantine, batch_id)
+            docs = SY.with_timestamp(classified.filter("reason IS NULL"), year)
+            store.write_run(docs.select(*SY.DOCUMENT_FIELDS), F.col("delivery"), f"{name}-{batch_id:012d}")
 
     writer = lines.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint).queryName(name)
     return (writer.trigger(availableNow=True) if available_now else writer).start()

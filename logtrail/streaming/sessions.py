@@ -2,66 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from logtrail.operators import audit as A
 from logtrail.operators import sessions as SE
-from logtrail.operators.rows import keep_where
-from logtrail.sinks.keyed_table import KeyedTable
-from logtrail.streaming.common import write_batch
+from logtrail.streaming.common import kept, read_batches, write_batch
 
+EVENT = T.StructType([T.StructField("session_id", T.StringType()), T.StructField("epoch_ms", T.LongType()),
+                      T.StructField("serial", T.LongType()), T.StructField("type", T.StringType())])
 
-def piece_table(spark, path: str) -> KeyedTable:
-    """Per-(session id, minute) pieces of the traces, kept between batches."""
-    return KeyedTable(spark, path, key="piece", columns=["session_id", "n", "text"])
 
+def start_session_trace_stream(lines: DataFrame, state: str, quarantine: str, checkpoint: str,
+                               name: str = "session-traces", available_now: bool = True) -> StreamingQuery:
+    """Collect the session events of every good line under ``state``, bad lines under ``quarantine``.
 
-def start_session_trace_stream(lines: DataFrame, table: KeyedTable, pieces: KeyedTable, quarantine: str,
-                               checkpoint: str, name: str = "session-traces", available_now: bool = True
-                               ) -> list[StreamingQuery]:
-    """Keep ``table`` (session_id -> events) equal to the traces of every good line so far.
-
-    Two queries share the source.  One quarantines bad lines per batch.  The
-    other is a streaming aggregation keyed by (session id, minute of event
-    time), so no state row grows with a whole session; in update mode each
-    batch hands over the minutes it changed.  Their ordered pieces replace
-    the old ones in ``pieces``, and the traces of the touched sessions are
-    rebuilt from their pieces in minute order and replace their rows in
-    ``table``.  Replaying a batch gives the same rows, and the checkpointed
-    state survives stop and restart.
+    A micro-batch writes its own events and nothing else, so its cost does not
+    depend on how long the sessions already are.  ``read_session_traces``
+    joins the events into traces.  A replayed batch overwrites its folders,
+    so stops and restarts neither lose nor repeat a line.
     """
-    flagged = A.audit_event_time(A.audit_records(lines)).withColumn("reason", SE.reject_reason())
-
-    def quarantine_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(keep_where(batch, F.col("reason").isNotNull()).select("line_id", "value", "reason"),
-                    quarantine, batch_id)
-
-    events = SE.session_events(keep_where(flagged, F.col("reason").isNull()).drop("reason"))
-    state = (events.filter(F.col("session_id").isNotNull())
-             .groupBy("session_id", SE.time_bucket().alias("minute"))
-             .agg(F.collect_list(F.struct(*[F.col(c) for c in SE.EVENT_ORDER])).alias("_events")))
+    def load(batch: DataFrame, batch_id: int) -> None:
+        records = A.audit_event_time(A.audit_records(batch)).withColumn("reason", SE.reject_reason())
+        with kept(records) as flagged:
+            write_batch(flagged.filter("reason IS NOT NULL").select("line_id", "value", "reason"), quarantine, batch_id)
+            events = SE.trace_events(flagged.filter("reason IS NULL"))
+            write_batch(events.select(*EVENT.names), state, batch_id)
 
-    def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(
-            F.struct("session_id", "minute").alias("piece"), "session_id",
-            F.size("_events").cast("long").alias("n"),
-            F.array_join(F.transform(F.sort_array("_events"), lambda e: e["type"]), " ").alias("text"))
-        current = pieces.upsert(changed)
-        touched = changed.select("session_id").distinct()
-        rebuilt = (current.join(touched, "session_id", "left_semi")
-                   .groupBy("session_id")
-                   .agg(F.sort_array(F.collect_list(F.struct(F.col("piece.minute").alias("m"), "text")))
-                        .alias("_p"))
-                   .select("session_id", F.concat(F.lit(" "), F.array_join(
-                       F.transform("_p", lambda p: p["text"]), " ")).alias("events")))
-        table.upsert(rebuilt)
+    writer = lines.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint).queryName(name)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
-    def start(df: DataFrame, fn, suffix: str, mode: str) -> StreamingQuery:
-        writer = (df.writeStream.foreachBatch(fn).outputMode(mode)
-                  .option("checkpointLocation", f"{checkpoint}/{suffix}").queryName(f"{name}-{suffix}"))
-        return (writer.trigger(availableNow=True) if available_now else writer).start()
 
-    return [start(flagged, quarantine_batch, "rejects", "append"),
-            start(state, upsert_batch, "traces", "update")]
+def read_session_traces(spark: SparkSession, state: str) -> DataFrame:
+    """``session_id`` and ``events`` of all lines so far, as the batch report has them."""
+    return SE.join_traces(read_batches(spark, state, EVENT))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from logtrail.plans.jobs import SYSLOG_DOCUMENT_FIELDS
 from logtrail.sinks.documents import DocumentStore
-from logtrail.sinks.keyed_table import KeyedTable
 from logtrail.streaming import documents as SD
 from logtrail.streaming import logins as SL
 from logtrail.streaming import sessions as SS
@@ -46,7 +45,7 @@ def _audit_rows(values, start):
 
 def test_session_and_login_streams_restart(spark, tmp_dir):
     landing = os.path.join(tmp_dir, "in")
-    traces = KeyedTable(spark, os.path.join(tmp_dir, "traces"), key="session_id", columns=["events"])
+    traces = os.path.join(tmp_dir, "traces")
     logins = SL.stream_table(spark, os.path.join(tmp_dir, "logins"))
     SL.seed_stream_table(logins, spark.createDataFrame(
         [("web01.lab|USER_LOGIN|1704067200", "old", "old", "old", "old")],
@@ -54,10 +53,7 @@ def test_session_and_login_streams_restart(spark, tmp_dir):
 
     def run():
         src = line_stream(spark, landing + "/*", AUDIT_LINE_SCHEMA)
-        pieces = SS.piece_table(spark, os.path.join(tmp_dir, "pieces"))
-        for q in SS.start_session_trace_stream(src, traces, pieces, os.path.join(tmp_dir, "q"),
-                                               os.path.join(tmp_dir, "c1")):
-            q.awaitTermination()
+        SS.start_session_trace_stream(src, traces, os.path.join(tmp_dir, "q"), os.path.join(tmp_dir, "c1")).awaitTermination()
         SL.start_login_table_stream(line_stream(spark, landing + "/*", AUDIT_LINE_SCHEMA), logins,
                                     os.path.join(tmp_dir, "c2")).awaitTermination()
 
@@ -66,7 +62,8 @@ def test_session_and_login_streams_restart(spark, tmp_dir):
     run()
     _land(spark, _audit_rows(AUDIT[:3] + ["node=a type=X ses="], 0), AUDIT_LINE_SCHEMA, landing, "b")
     run()
-    got = {r["session_id"]: r["events"] for r in traces.current().collect()}
+    got = {r["session_id"]: r["events"] for r in SS.read_session_traces(spark, traces).collect()}
+    assert [r["reason"] for r in spark.read.parquet(os.path.join(tmp_dir, "q")).collect()] == ["empty_session"]
     assert got["7"] == " LOGIN USER_LOGIN USER_LOGIN USER_END"
     assert got["4294967295"] == " USER_AUTH LOGIN USER_LOGIN"
     table = {r["row_key"]: r["username"] for r in SL.read_login_table(logins).collect()}
