@@ -8,7 +8,7 @@ a ``node=`` token has its type value in the host position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtrail.functions.times import (
@@ -36,6 +36,11 @@ def audit_records(lines: DataFrame) -> DataFrame:
                         .withColumn("type", kv(token("tokens", 1))), ["line", "tokens", "node", "type"])
 
 
+def may_lack_type(value: str = "value") -> Column:
+    """A cheap test on the raw line that every line without a type meets, and few others do."""
+    return ~F.coalesce(F.col(value).rlike(r"\A[^ ]* [^ =]*=[^ =\r]"), F.lit(False))
+
+
 def audit_event_time(records: DataFrame) -> DataFrame:
     """Add ``key_time``, ``epoch_sec``, ``epoch_ms`` and ``serial`` from token 2.
 

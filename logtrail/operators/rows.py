@@ -36,14 +36,16 @@ class MalformedInputError(ValueError):
     """Raised by :func:`reject_malformed` when errors are fatal and a row fails a check."""
 
 
-def reject_malformed(df: DataFrame, checks: list[tuple[str, Column]], on_error: str = "skip"
-                     ) -> tuple[DataFrame, DataFrame]:
+def reject_malformed(df: DataFrame, checks: list[tuple[str, Column]], on_error: str = "skip",
+                     suspects: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Split rows into good ones and rejects carrying the first failed check's name.
 
     ``checks`` is an ordered list of (reason, condition that marks a bad row).
     With ``on_error='fail'`` the first bad row raises
     :class:`MalformedInputError` (one pass that stops at the first hit);
     with ``'skip'`` both parts are returned for the caller to write.
+    ``suspects`` is a cheap condition on unparsed columns that every bad row
+    meets; only rows that meet it are then parsed to find the rejects.
     """
     if on_error not in ("fail", "skip"):
         raise ValueError("on_error must be 'fail' or 'skip'")
@@ -51,7 +53,7 @@ def reject_malformed(df: DataFrame, checks: list[tuple[str, Column]], on_error:
     for name, bad in checks:
         reason = F.when(bad, F.lit(name)) if reason is None else reason.when(bad, F.lit(name))
     flagged = df.withColumn("reason", reason)
-    rejects = flagged.filter(F.col("reason").isNotNull())
+    rejects = (flagged if suspects is None else flagged.filter(suspects)).filter(F.col("reason").isNotNull())
     if on_error == "fail":
         first = rejects.select("reason").first()
         if first is not None:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtrail.functions.tokens import first_token_value, kv
-from logtrail.operators.audit import UNSET_ID
+from logtrail.operators.audit import UNSET_ID, may_lack_type
 from logtrail.operators.ordered import ordered_concat, running_sum, with_previous
 
 # Width of the time buckets that split large sessions for ordered work.
@@ -53,6 +53,11 @@ def reject_checks() -> list:
     return [("no_type", F.col("type").isNull()), ("empty_session", empty_session)]
 
 
+def possible_reject(value: str = "value"):
+    """A cheap test on the raw line that every line failing one of ``reject_checks`` meets."""
+    return may_lack_type(value) | F.col(value).rlike(r"ses=([ =\r]|\z)")
+
+
 def reject_reason():
     """Why the session job cannot process a record, or null for a good one."""
     reason = None

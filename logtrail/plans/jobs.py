@@ -54,7 +54,7 @@ def session_trace_job(lines: DataFrame, output: str, glob: str | None = None, on
         raise ValueError("on_error must be 'fail' or 'skip'")
     records = A.audit_event_time(A.audit_records(_select(lines, glob)))
     try:
-        good, bad = reject_malformed(records, SE.reject_checks(), on_error)
+        good, bad = reject_malformed(records, SE.reject_checks(), on_error, SE.possible_reject())
     except MalformedInputError as exc:
         raise BadInputError(f"session job stopped: {exc}") from exc
     if quarantine:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from logtrail.functions.times import syslog_epoch_seconds, utc_day_of_seconds, utc_day_of_timestamp
 from logtrail.functions.tokens import first_token_value
 from logtrail.operators import syslog as SY
+from logtrail.operators.audit import may_lack_type
 from logtrail.operators.rows import keep_where
 
 AUDIT_TABLE_COLUMNS = ["line_id", "received_at", "node", "type", "event_time", "serial", "auid", "ses", "res"]
@@ -41,7 +42,7 @@ def write_structured_audit(events: DataFrame, path: str, quarantine: str | None
     day beside what earlier loads brought for it.  Lines without a type go to ``quarantine``.
     """
     if quarantine:
-        (events.filter(F.col("type").isNull()).select("line_id", "file", "received_at", "value")
+        (events.filter(may_lack_type()).filter(F.col("type").isNull()).select("line_id", "file", "received_at", "value")
          .write.mode("append").parquet(quarantine))
     # Rebalance by the partition column so each day is written by a few
     # right-sized tasks (hot days are split), not by every input task.

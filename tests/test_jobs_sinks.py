@@ -10,6 +10,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from logtrail.operators import audit as A
+from logtrail.operators import sessions as SE
+from logtrail.operators.rows import reject_malformed
 from logtrail.plans import jobs as J
 from logtrail.sinks.documents import DocumentStore
 from logtrail.sinks.keyed_table import KeyedTable
@@ -104,7 +107,6 @@ def test_document_store_routes_and_appends(spark, tmp_dir):
 
 
 def test_no_python_udfs_in_plans(spark):
-    from logtrail.operators import audit as A
     from logtrail.operators import sessions as SE
     plan = SE.session_traces(A.parse_audit(lines_df(spark, AUDIT)))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
@@ -118,7 +120,6 @@ def test_document_pipeline_has_no_shuffle(spark):
 
 
 def test_audit_table_reload_replaces_one_day(spark, tmp_dir):
-    from logtrail.operators import audit as A
     from logtrail.plans import tables as TB
     out = os.path.join(tmp_dir, "audit")
     day1 = "node=a type=T msg=audit(1704067200.000:1): ses=1 auid=5 res=success'"
@@ -161,3 +162,15 @@ def test_tables_are_spread_only_on_request(spark, tmp_dir):
     spread = read_table(spark, tmp_dir, "small", min_partitions=3)
     assert spread.rdd.getNumPartitions() == 3
     assert spread.count() == 100
+
+
+def test_rejects_are_found_before_parsing(spark):
+    values = [*AUDIT, None, "", " ", "a", "a type=", "a type=\r", "a type==X", "a ==", "a type=X\r", " type=X", "a  type=X", "a type", "a\n type=X",
+              "a type=X ses=", "a type=X ses= b", "a type=X ses=\r", "a type=X ses==", "a type=X ses==1", "a type=X old-ses=", "a type=X ses=1", "a type=X ses=\n"]
+    records = A.parse_audit(lines_df(spark, values))
+    _, every = reject_malformed(records, SE.reject_checks())
+    _, found = reject_malformed(records, SE.reject_checks(), suspects=SE.possible_reject())
+    key = lambda df: sorted((r["line_id"], r["reason"]) for r in df.collect())
+    assert key(found) == key(every) and len(key(found)) >= 12
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("ses=([ =") > plan.rindex("Generate")
