@@ -1,10 +1,11 @@
 """The main text of web pages, as the best-scoring stretch of each page.
 
-A page is read as a sequence of tags and words.  Words typical of articles
-score positive, tags and words typical of menus and the like negative; the
-stretch with the highest sum is the main text, found in one linear scan.  The
-scores are learnt from pages that mark their article themselves, with an
-``article`` or ``main`` element.
+A page is read as a sequence of tags and words.  Words score positive, those
+typical of articles most, and tags negative; the stretch with the highest sum is
+the main text, found in one linear scan.  The scores are learnt from pages that
+mark their article themselves, with an ``article`` or ``main`` element.  Tags
+that articles use between their words, such as those of lists, links and tables,
+cost next to nothing, and tags inside a marked article nothing at all.
 """
 
 from __future__ import annotations
@@ -32,11 +33,16 @@ LEFT_OUT_NAMES = re.compile(
 BLOCKS = {"address", "article", "blockquote", "body", "dd", "div", "dl", "dt", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5",
           "h6", "hr", "html", "li", "main", "ol", "p", "pre", "section", "table", "tbody", "td", "th", "thead", "tr", "ul",
           "nav", "header", "footer", "aside", "form"}
+# Elements of running text: a single word outweighs the tags around it.
+PROSE = {"a", "abbr", "b", "blockquote", "br", "caption", "cite", "code", "col", "colgroup", "dd", "dl", "dt", "em", "figcaption", "figure",
+         "h1", "h2", "h3", "h4", "h5", "h6", "i", "li", "mark", "ol", "p", "pre", "q", "s", "small", "strong", "sub", "sup", "table", "tbody",
+         "td", "tfoot", "th", "thead", "time", "tr", "u", "ul"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _RAW = {"script", "style", "textarea", "title", "noscript", "iframe"}
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^'\">]|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|[^<]+|<", re.S)
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _UNKNOWN = {"word": 0.5, "tag": -1.0}
+_LEAST_WORD, _PROSE_TAG, _LEFT_OUT_PART = 0.3, -0.02, -1.0
 
 
 def _tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
@@ -70,15 +76,15 @@ def _tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
 
 
 def count_features(page: str | None) -> Counter:
-    """How many tags and words of each kind a page has inside and outside its marked article."""
+    """How many tags and words of each kind a page has inside and outside its marked article, without left-out elements."""
     found, last = Counter(), ""
     tokens = list(_tokens(page or ""))
     if any(marked for *_, marked in tokens):
-        for tag, text, _, marked in tokens:
+        for tag, text, left_out, marked in tokens:
             if tag:
                 last = tag
-                found[tag, marked] += 1
-            elif words := len(text.split()):
+                found[tag, marked] += not left_out
+            elif not left_out and (words := len(text.split())):
                 found["words " + last, marked] += words
     return found
 
@@ -86,7 +92,8 @@ def count_features(page: str | None) -> Counter:
 def learn_scores(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", most: int = LABELLED_PAGES) -> dict[str, float]:
     """Scores of tags, and of words by the tag before them, from up to ``most`` pages that mark their article.
 
-    A score is the log-ratio of how common something is inside and outside.
+    A score is the log-ratio of how common something is inside and outside, but
+    always above 0 for words and below 0 for tags.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = Counter()
@@ -109,18 +116,24 @@ def learn_scores(pages: DataFrame, id_col: str = "page_id", html_col: str = "htm
     for kind, n in counts.items():
         group = kind.startswith("words")
         ratio = math.log((n[True] + 0.5) / (sums[group, True] + 1)) - math.log((n[False] + 0.5) / (sums[group, False] + 1))
-        scores[kind] = max(-3.0, min(3.0, ratio)) if group else max(-3.0, min(-0.05, ratio - 1))
+        scores[kind] = max(_LEAST_WORD, min(3.0, ratio)) if group else max(-3.0, min(-0.05, ratio - 1))
     return scores
 
 
 def main_text(page: str | None, scores: dict[str, float]) -> str:
     """The page's main text; blocks are separated by an empty line.  Empty if nothing scores above 0."""
-    parts, value, last = [], [], ""
-    for tag, text, left_out, _ in _tokens(page or ""):
+    parts, value, last, was_out = [], [], "", False
+    for tag, text, left_out, marked in _tokens(page or ""):
         if tag:
             last = tag
             parts.append((tag, ""))
-            value.append(scores.get(tag, _UNKNOWN["tag"]) if not left_out else -0.5)
+            if marked or left_out and was_out:
+                value.append(0.0)
+            elif left_out:
+                value.append(_LEFT_OUT_PART)
+            else:
+                value.append(_PROSE_TAG if tag.lstrip("</") in PROSE else scores.get(tag, _UNKNOWN["tag"]))
+            was_out = left_out
         elif not left_out:
             parts.append(("", text))
             value.append(len(text.split()) * scores.get("words " + last, _UNKNOWN["word"]))
