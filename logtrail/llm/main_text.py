@@ -13,7 +13,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -38,6 +38,19 @@ PROSE = {"a", "abbr", "b", "blockquote", "br", "caption", "cite", "code", "col",
          "h1", "h2", "h3", "h4", "h5", "h6", "i", "li", "mark", "ol", "p", "pre", "q", "s", "small", "strong", "sub", "sup", "table", "tbody",
          "td", "tfoot", "th", "thead", "time", "tr", "u", "ul"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+_TABLE_PARTS = {"table", "caption", "colgroup", "tbody", "thead", "tfoot", "tr", "td", "th"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
+_ENDS_P = BLOCKS - _TABLE_PARTS - {"body", "html"} | {"center", "details", "dialog", "fieldset", "hgroup", "menu", "search", "summary", "table"}
+_ENDS_SVG = (BLOCKS | PROSE | {"body", "img", "span"}) - {"a"}
+# Start tags that end other elements: which, and the innermost element of what group they stay within.
+_ENDS = {"li": (("li",), "list"), "dd": (("dd", "dt"), "list"), "dt": (("dd", "dt"), "list"), "body": (("head",), ""), "a": (("a",), "block"),
+         "button": (("button",), "cell"), "td": (("td", "th"), "table"), "th": (("td", "th"), "table"),
+         "tr": (("caption", "colgroup", "tr", "td", "th"), "table"),
+         **dict.fromkeys(("tbody", "thead", "tfoot"), (("caption", "colgroup", "tbody", "thead", "tfoot", "tr", "td", "th"), "table"))}
+_GROUPS = {name: ("h1" if name in _HEADINGS else name, *(["block"] if name in BLOCKS else []),
+                  *(["cell"] if name in ("table", "caption", "td", "th") else []),
+                  *(["list"] if name in BLOCKS - {"address", "div", "p", "li", "dd", "dt"} else [])) for name in BLOCKS | {"caption"}}
 _RAW = {"script", "style", "textarea", "title", "noscript", "iframe"}
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^'\">]|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|[^<]+|<", re.S)
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -45,41 +58,95 @@ _UNKNOWN = {"word": 0.5, "tag": -1.0}
 _LEAST_WORD, _PROSE_TAG, _LEFT_OUT_PART = 0.3, -0.02, -1.0
 
 
-def _tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
+class _OpenElements:
+    """The elements open at some place of a page, with HTML's rules for end tags that authors omit."""
+
+    def __init__(self):
+        self.stack: list[tuple[str, int]] = [("", 0)]
+        self.places: defaultdict[str, list[int]] = defaultdict(lambda: [-1])
+
+    def add(self, name: str, number: int) -> None:
+        for group in _groups(name):
+            self.places[group].append(len(self.stack))
+        self.stack.append((name, number))
+
+    def cut(self, place: int) -> None:
+        """End the element at a place and all in it."""
+        while len(self.stack) > place:
+            for group in _groups(self.stack.pop()[0]):
+                self.places[group].pop()
+
+    def end_before(self, name: str) -> None:
+        """End what the start tag ``name`` ends."""
+        if self.places["svg"][-1] > self.places["foreignobject"][-1] and name in _ENDS_SVG:
+            self.cut(self.places["svg"][-1])
+        if self.stack[-1][0] == "head" and name not in _IN_HEAD:
+            self.cut(len(self.stack) - 1)
+        ended, within = _ENDS.get(name, ((), ""))
+        places = [p for n in ended if (p := self.places[n][-1]) > max(0, self.places[within][-1])]
+        if places:
+            self.cut(min(places))
+        if name in _ENDS_P and self.places["p"][-1] > max(self.places["cell"][-1], self.places["button"][-1]):
+            self.cut(self.places["p"][-1])
+
+
+def _groups(name: str) -> tuple[str, ...]:
+    """The names under which an element is looked up; all headings share one, as any heading's end tag ends them."""
+    return _GROUPS.get(name) or (name,)
+
+
+def _tokens(page: str) -> list[tuple[str, str, bool, bool]]:
     """Tags as ``("<name" or "</name", "", left out, marked)``, text as ``("", text, left out, marked)``."""
-    out: tuple[str, int] | None = None
-    marked, at, size = 0, 0, len(page)
+    found, at, size = [], 0, len(page)
+    # By element, the first being the page itself.
+    parents, left_out, marked = [0], [False], [False]
+    opened = _OpenElements()
     while at < size:
-        found = _TOKEN.match(page, at)
-        at = found.end()
-        name = found[2]
+        match = _TOKEN.match(page, at)
+        at = match.end()
+        name = match[2]
         if name is None:
-            if found[0][0] != "<" or found[0] == "<":
-                yield "", found[0], out is not None, marked > 0
+            if match[0][0] != "<" or match[0] == "<":
+                if opened.stack[-1][0] == "head" and not match[0].isspace():
+                    opened.cut(len(opened.stack) - 1)
+                found.append(("", match[0], opened.stack[-1][1]))
+            continue
+        name, attributes = name.lower(), match[3]
+        if match[1]:
+            group = _groups(name)[0]
+            place = opened.places[group][-1]
+            number = opened.stack[max(place, 0)][1]
+            # An end tag does not reach out of a table cell, nor that of an inline element out of a block.
+            wall = "table" if name in _TABLE_PARTS else "cell" if name in BLOCKS else "block"
+            if place > 0 and (place >= opened.places[wall][-1] or left_out[number]):
+                opened.cut(place)
+            else:
+                number = opened.stack[-1][1]
+            found.append(("</" + name, "", number))
             continue
-        name, closing, attributes = name.lower(), bool(found[1]), found[3]
-        if out:
-            if name == out[0]:
-                out = (name, out[1] + (-1 if closing else 1))
-                if not out[1]:
-                    out = None
-        elif not closing and name not in _VOID and (
-                name in LEFT_OUT or attributes and name not in ("html", "body")
-                and any(LEFT_OUT_NAMES.search(a or b or c) for a, b, c in _NAMES.findall(attributes))):
-            out = (name, 1)
-        if name in MARKED and not out:
-            marked = max(0, marked + (-1 if closing else 1))
-        yield ("</" if closing else "<") + name, "", out is not None, marked > 0
-        if name in _RAW and not closing:
+        opened.end_before(name)
+        empty = name in _VOID or attributes.endswith("/") and (name == "svg" or opened.places["svg"][-1] > 0)
+        if not empty:
+            parents.append(opened.stack[-1][1])
+            left_out.append(name in LEFT_OUT or bool(attributes) and name not in ("html", "body")
+                            and any(LEFT_OUT_NAMES.search(a or b or c) for a, b, c in _NAMES.findall(attributes)))
+            marked.append(name in MARKED)
+            opened.add(name, len(parents) - 1)
+        found.append(("<" + name, "", opened.stack[-1][1]))
+        if name in _RAW and not empty:
             end = re.compile(rf"</{re.escape(name)}\b", re.I).search(page, at)
             at = end.start() if end else size
+    for number, parent in enumerate(parents):
+        left_out[number] |= left_out[parent]
+        marked[number] |= marked[parent]
+    return [(tag, text, left_out[number], marked[number]) for tag, text, number in found]
 
 
 def count_features(page: str | None) -> Counter:
     """How many tags and words of each kind a page has inside and outside its marked article, without left-out elements."""
     found, last = Counter(), ""
-    tokens = list(_tokens(page or ""))
-    if any(marked for *_, marked in tokens):
+    tokens = _tokens(page or "")
+    if any(marked and not left_out for *_, left_out, marked in tokens):
         for tag, text, left_out, marked in tokens:
             if tag:
                 last = tag
