@@ -25,11 +25,14 @@ MARKED = {"article", "main"}
 # Elements whose content is never part of an article.
 LEFT_OUT = {"nav", "header", "footer", "aside", "form", "script", "style", "noscript", "template", "iframe", "svg", "button",
             "select", "textarea", "head", "title", "object", "dialog", "menu"}
-# The same, for what pages call their elements in class, id and role.
-LEFT_OUT_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disclaimer|footer|menu|"
-    r"nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|share|sharing|sidebar|social|sponsored|subscribe|widget)"
-    r"(?:$|[\s_-])", re.I)
+# The same, for what pages call their elements: whole names in class, id and role.
+LEFT_OUT_NAMES = frozenset("""
+    ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies disclaimer
+    footer menu nav navbar navigation newsletter notice popup promo related replies share sharing sidebar social sponsored subscribe widget
+    ad-banner ad-container ad-slot ad-unit comment-list comment-respond comments-area comments-section cookie-banner cookie-consent
+    cookie-notice footer-menu main-menu main-nav main-navigation nav-menu newsletter-signup page-footer post-navigation related-articles
+    related-posts share-buttons sidebar-left sidebar-right site-footer site-nav site-navigation social-links social-share widget-area
+    """.split())
 BLOCKS = {"address", "article", "blockquote", "body", "dd", "div", "dl", "dt", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5",
           "h6", "hr", "html", "li", "main", "ol", "p", "pre", "section", "table", "tbody", "td", "th", "thead", "tr", "ul",
           "nav", "header", "footer", "aside", "form"}
@@ -51,9 +54,11 @@ _ENDS = {"li": (("li",), "list"), "dd": (("dd", "dt"), "list"), "dt": (("dd", "d
 _GROUPS = {name: ("h1" if name in _HEADINGS else name, *(["block"] if name in BLOCKS else []),
                   *(["cell"] if name in ("table", "caption", "td", "th") else []),
                   *(["list"] if name in BLOCKS - {"address", "div", "p", "li", "dd", "dt"} else [])) for name in BLOCKS | {"caption"}}
+# Elements that may show other pages' articles in short.
+_POINTING = {"nav", "aside", "footer"}
 _RAW = {"script", "style", "textarea", "title", "noscript", "iframe"}
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^'\">]|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|[^<]+|<", re.S)
-_NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_ATTRIBUTES = re.compile(r"([^\s\"'=/>]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
 _UNKNOWN = {"word": 0.5, "tag": -1.0}
 _LEAST_WORD, _PROSE_TAG, _LEFT_OUT_PART = 0.3, -0.02, -1.0
 
@@ -90,16 +95,25 @@ class _OpenElements:
             self.cut(self.places["p"][-1])
 
 
+def _named_left_out(attributes: str) -> bool:
+    names = " ".join(a or b or c for name, a, b, c in _ATTRIBUTES.findall(attributes) if name.lower() in ("class", "id", "role"))
+    return not LEFT_OUT_NAMES.isdisjoint(names.lower().replace("_", "-").split())
+
+
 def _groups(name: str) -> tuple[str, ...]:
     """The names under which an element is looked up; all headings share one, as any heading's end tag ends them."""
     return _GROUPS.get(name) or (name,)
 
 
 def _tokens(page: str) -> list[tuple[str, str, bool, bool]]:
-    """Tags as ``("<name" or "</name", "", left out, marked)``, text as ``("", text, left out, marked)``."""
+    """Tags as ``("<name" or "</name", "", left out, marked)``, text as ``("", text, left out, marked)``.
+
+    An element that is or contains an ``article`` or ``main`` is not left out.  Only
+    a complete ``nav``, ``aside`` or ``footer`` is, with the articles it points to.
+    """
     found, at, size = [], 0, len(page)
     # By element, the first being the page itself.
-    parents, left_out, marked = [0], [False], [False]
+    parents, left_out, marked, mains, complete = [0], [False], [False], [], set()
     opened = _OpenElements()
     while at < size:
         match = _TOKEN.match(page, at)
@@ -120,6 +134,8 @@ def _tokens(page: str) -> list[tuple[str, str, bool, bool]]:
             wall = "table" if name in _TABLE_PARTS else "cell" if name in BLOCKS else "block"
             if place > 0 and (place >= opened.places[wall][-1] or left_out[number]):
                 opened.cut(place)
+                if name in _POINTING:
+                    complete.add(number)
             else:
                 number = opened.stack[-1][1]
             found.append(("</" + name, "", number))
@@ -128,16 +144,23 @@ def _tokens(page: str) -> list[tuple[str, str, bool, bool]]:
         empty = name in _VOID or attributes.endswith("/") and (name == "svg" or opened.places["svg"][-1] > 0)
         if not empty:
             parents.append(opened.stack[-1][1])
-            left_out.append(name in LEFT_OUT or bool(attributes) and name not in ("html", "body")
-                            and any(LEFT_OUT_NAMES.search(a or b or c) for a, b, c in _NAMES.findall(attributes)))
+            left_out.append(name in LEFT_OUT or bool(attributes) and name not in ("html", "body") and _named_left_out(attributes))
             marked.append(name in MARKED)
+            if name == "main":
+                mains.append(len(parents) - 1)
             opened.add(name, len(parents) - 1)
         found.append(("<" + name, "", opened.stack[-1][1]))
         if name in _RAW and not empty:
             end = re.compile(rf"</{re.escape(name)}\b", re.I).search(page, at)
             at = end.start() if end else size
+    holds_main, holds_article = set(mains), {number for number, own in enumerate(marked) if own}
+    for number in range(len(parents) - 1, 0, -1):
+        for holding in (holds_main, holds_article):
+            if number in holding:
+                holding.add(parents[number])
     for number, parent in enumerate(parents):
-        left_out[number] |= left_out[parent]
+        kept = number in holds_main or number in holds_article and number not in complete
+        left_out[number] = left_out[parent] or left_out[number] and not kept
         marked[number] |= marked[parent]
     return [(tag, text, left_out[number], marked[number]) for tag, text, number in found]
 
