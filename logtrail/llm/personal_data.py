@@ -64,12 +64,12 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def segment_features(text: str, start: int, end: int, before: str) -> list[str]:
-    """What a whole segment looks like; ``before`` is the last word in front of it, in lower case."""
+    """What a whole segment looks like; ``before`` is the last word in front of it, in lower case, if any."""
     part = text[start:end]
     digits = re.sub("[^0-9]", "", part)
     groups = re.findall("[0-9]+", part)
     letters = sum(c.isalpha() for c in part)
-    out = ["any", f"before {before}", f"ends {part[0].isalnum() or part[0] in '+('}{part[-1].isalnum()}"]
+    out = ["any", *([f"before {before}"] if before else []), f"ends {part[0].isalnum() or part[0] in '+('}{part[-1].isalnum()}"]
     out.append("digits " + ("none" if not digits else "few" if len(digits) < 7 else "phone" if len(digits) < 12 else "between" if len(digits) < 13 else
                             "card" if len(digits) < 20 else "many"))
     if start and text[start - 1].isalnum() or end < len(text) and text[end].isalnum():
@@ -86,6 +86,7 @@ def segment_features(text: str, start: int, end: int, before: str) -> list[str]:
         if len(groups) == 4 and max(map(len, groups)) <= 3:
             out.append("four short groups" if all(int(g) <= 255 for g in groups) else "four groups too large")
         out.append(f"groups {min(len(groups), 5)}")
+        out.append("lengths " + " ".join(str(len(g)) for g in groups[:6]))
     return out
 
 
@@ -101,10 +102,10 @@ class SpanModel:
     def __setstate__(self, weights):
         self.weights = defaultdict(float, weights)
 
-    def _lattice(self, text: str) -> tuple[list[int], dict]:
-        """Token borders, and for each segment its kinds with features and scores."""
+    def _lattice(self, text: str, before: str = "") -> tuple[list[int], dict]:
+        """Token borders, and for each segment its kinds with features and scores; ``before`` is the last word in front of the text."""
         borders = [0, *(m.end() for m in _TOKENS.finditer(text))]
-        segments, before = {}, ""
+        segments = {}
         for i, start in enumerate(borders[:-1]):
             segments[i, i + 1] = [("", [], 0.0)]
             if text[start].isalnum() or text[start] in "+(":
@@ -121,9 +122,9 @@ class SpanModel:
             before = word.lower() if word.isalpha() else before
         return borders, segments
 
-    def best(self, text: str) -> list[Span]:
+    def best(self, text: str, before: str = "") -> list[Span]:
         """The entities of the best segmentation."""
-        borders, segments = self._lattice(text)
+        borders, segments = self._lattice(text, before)
         ends = defaultdict(list)
         for (i, j), kinds in segments.items():
             kind, _, score = max(kinds, key=lambda k: k[2])
@@ -219,21 +220,24 @@ def personal_spans(text: str | None, model: SpanModel) -> tuple[list[Span], list
     """The patterns' spans, and those the model adds where no pattern matched."""
     text = text or ""
     base = pattern_spans(text)
-    regions: list[list[int]] = []
-    for match in _TRIGGER.finditer(text):
-        begin, end = max(0, match.start() - 40), min(len(text), match.end() + 40)
-        if any(s < match.end() and match.start() < e for _, s, e in base):
-            continue
-        if regions and begin <= regions[-1][1] and end - regions[-1][0] < 2000:
-            regions[-1][1] = end
-        else:
-            regions.append([begin, end])
-    taken, added = sorted((s, e) for _, s, e in base), []
-    for begin, end in regions:
-        for kind, s, e in model.best(text[begin:end]):
-            s, e = s + begin, e + begin
-            if not any(a < e and s < b for a, b in taken) and (not added or added[-1][2] <= s):
-                added.append((kind, s, e))
+    regions: list[list] = []
+    free, before = 0, ""
+    for start, stop in [*sorted((s, e) for _, s, e in base), (len(text), len(text))]:
+        # The model sees nothing of a pattern's span, so it reads a number next to one by itself.
+        for match in _TRIGGER.finditer(text, free, start) if free < start else ():
+            begin, end = max(free, match.start() - 40), min(start, match.end() + 40)
+            if regions and begin <= regions[-1][1] and end - regions[-1][0] < 2000:
+                regions[-1][1] = end
+            else:
+                regions.append([begin, end, before if begin == free else ""])
+        if words := re.findall("[A-Za-z]+", text[max(free, start - 40):start]):
+            before = words[-1].lower()
+        free = max(free, stop)
+    added = []
+    for begin, end, before in regions:
+        for kind, s, e in model.best(text[begin:end], before):
+            if not added or added[-1][2] <= s + begin:
+                added.append((kind, s + begin, e + begin))
     return base, added
 
 
