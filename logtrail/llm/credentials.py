@@ -25,7 +25,7 @@ STRONG = {
 WEAK = {
     "account": (r"(?i:access_?key_?id|client_?id|account|username|user|login)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9_.@-]{3,64}", 0, 1),
     "random": (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]{0,40}[0-9])(?=[0-9a-z+/_-]{0,40}[A-Z])(?=[0-9A-Z+/_-]{0,40}[a-z])"
-               r"[A-Za-z0-9+/_-]{20,128}={0,2}(?![A-Za-z0-9+/_=-])", 0, 1),
+               r"[A-Za-z0-9+/_-]{20,}+={0,2}(?![A-Za-z0-9+/_=-])", 0, 1),
     "endpoint": (r"(?i:https?|postgres(?:ql)?|mysql|mongodb|redis|amqps?|ldaps?|s?ftp)://[A-Za-z0-9.:@_-]+", 0, 1),
 }
 SCOPE_CHARS = 300
@@ -77,16 +77,19 @@ def _linked(spans: DataFrame, scope_chars: int) -> DataFrame:
     """Weak parts with a complementary part at most ``scope_chars`` characters away.
 
     A random-looking string needs an account, an access key id or an endpoint;
-    an account or endpoint needs such a string.  Positions are joined by
-    blocks of the scope's length, so a part meets only those near it.
+    an account or endpoint needs such a string.  The distance is that between
+    the end of one part and the start of the other.  These positions are joined
+    by blocks of the scope's length, so a part meets only those near it.
     """
-    block = F.floor(F.col("start") / scope_chars)
-    opens = spans.filter(F.col("kind") == "random").select("*", F.explode(F.array(block - 1, block, block + 1)).alias("block"))
-    names = spans.filter(F.col("kind").isin("account", "access", "endpoint")).withColumn("block", block)
-    other = names.select("row", "block", *(F.col(c).alias(f"{c}_2") for c in ("start", "rank", "kind", "end")))
-    near = (opens.join(other, ["row", "block"])
-            .filter((F.abs(F.col("start") - F.col("start_2")) <= scope_chars)
-                    & ((F.col("end") <= F.col("start_2")) | (F.col("end_2") <= F.col("start")))))
+    def blocks(follows: bool, position: str, *steps: int) -> list[F.Column]:
+        return [F.struct(F.lit(follows).alias("follows"), (F.floor(F.col(position) / scope_chars) + step).alias("block")) for step in steps]
+
+    opens = spans.filter(F.col("kind") == "random").select("*", F.inline(F.array(*blocks(True, "end", 0, 1), *blocks(False, "start", -1, 0))))
+    names = spans.filter(F.col("kind").isin("account", "access", "endpoint"))
+    other = names.select("row", *(F.col(c).alias(f"{c}_2") for c in ("start", "rank", "kind", "end")),
+                         F.inline(F.array(*blocks(True, "start", 0), *blocks(False, "end", 0))))
+    distance = F.when(F.col("follows"), F.col("start_2") - F.col("end")).otherwise(F.col("start") - F.col("end_2"))
+    near = opens.join(other, ["row", "follows", "block"]).filter(distance.between(0, scope_chars))
     columns = ["row", "start", "rank", "kind", "end"]
     return (near.select(*columns)
             .unionByName(near.filter("kind_2 != 'access'")
