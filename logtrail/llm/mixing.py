@@ -52,7 +52,9 @@ def balance(sizes: DataFrame, targets: dict[str, dict], size_col: str = "size",
 
     A row's rate is ``exp`` of the sum of its values' numbers, and at most
     ``most``.  With several columns their targets must agree on the total.
-    Values whose target or size is 0 get minus infinity (rate 0).
+    Values whose target or size is 0 get minus infinity (rate 0).  A step can
+    take all rates of a value past ``most``, where they no longer change; if that
+    is more than its target, the value goes back to the bound and on from there.
     """
     columns = list(targets)
     cells = materialize(sizes.groupBy(*columns).agg(F.sum(size_col).cast("double").alias("words")), "cells")
@@ -69,26 +71,30 @@ def balance(sizes: DataFrame, targets: dict[str, dict], size_col: str = "size",
             table = spark.createDataFrame([(v, float(numbers[index[c, v]])) for v in targets[c]], f"value {kind}, n_{c} double")
             taken = taken.join(table, taken[c].eqNullSafe(table["value"]), "left").drop("value")
         power = sum((F.coalesce(f"n_{c}", F.lit(0.0)) for c in columns), F.lit(0.0))
-        taken = taken.select(*columns, (F.col("words") * F.least(F.exp(power), F.lit(float(most)))).alias("taken"),
-                             (power < float(np.log(most)) + 1e-9).alias("free"))
-        gradient, curvature = -wanted, np.zeros(len(names))
+        bound = float(np.log(most))
+        taken = taken.select(*columns, (power - bound).alias("excess"), (F.col("words") * F.least(F.exp(power), F.lit(float(most)))).alias("taken"),
+                             (power < bound + 1e-9).alias("free"))
+        gradient, curvature, excess = -wanted, np.zeros(len(names)), np.zeros(len(names))
         cross = []
         for i, c in enumerate(columns):
-            for row in taken.groupBy(c).agg(F.sum("taken"), F.sum(F.when(F.col("free"), F.col("taken")))).collect():
+            for row in taken.groupBy(c).agg(F.sum("taken"), F.sum(F.when(F.col("free"), F.col("taken"))),
+                                                F.min(F.when(F.col("taken") > 0, F.col("excess")))).collect():
                 if (at := index.get((c, row[0]))) is not None:
                     gradient[at] += row[1]
                     curvature[at] = row[2] or 0.0
+                    excess[at] = row[3] or 0.0
             for d in columns[i + 1:]:
                 both = taken.filter("free").groupBy(F.col(c).alias("x"), F.col(d).alias("y")).agg(F.sum("taken")).collect()
                 cross += [(index[c, r[0]], index[d, r[1]], r[2]) for r in both if (c, r[0]) in index and (d, r[1]) in index]
         error = float(np.abs(gradient[wanted > 0]).sum()) / total
         if error <= tolerance or error >= last * 0.999 and error < 1e-3:
             break
-        last = error
         active = (wanted > 0) & (curvature > 0)
-        if not active.any():
+        past = (wanted > 0) & (curvature == 0) & (gradient > 0)
+        if not (active | past).any():
             break
-        if cross:
+        last = np.inf if past.any() else error
+        if cross and active.any():
             hessian = np.diag(curvature + 1e-9 * total)
             for x, y, words in cross:
                 hessian[x, y] = hessian[y, x] = words
@@ -96,7 +102,10 @@ def balance(sizes: DataFrame, targets: dict[str, dict], size_col: str = "size",
             step[active] = np.linalg.lstsq(hessian[np.ix_(active, active)], gradient[active], rcond=1e-10)[0]
         else:
             step = np.divide(gradient, curvature, out=np.zeros(len(names)), where=active)
-        numbers = np.where(active, numbers - np.clip(step, -1.0, 1.0), numbers)
+        moved = np.where(active, numbers - np.clip(step, -1.0, 1.0), np.where(past, numbers - excess, numbers))
+        if np.allclose(moved, numbers, rtol=0.0, atol=1e-12):
+            break
+        numbers = moved
     return {c: {v: float(numbers[index[c, v]]) for v in targets[c]} for c in columns}
 
 
