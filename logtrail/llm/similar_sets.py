@@ -75,11 +75,17 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """The documents without those similar to one with a smaller id, columns unchanged.
 
     Documents without words or without an id all stay, and so do all rows with
-    a group's smallest id.
+    a group's smallest id.  Rows that repeat an id with another text are judged
+    by their own text.
     """
-    groups = similar_groups(docs, id_col, text_col, words, percent)
-    dropped = groups.filter("component_id < doc_id").select(F.col("doc_id").alias("__similar_id")).distinct()
-    return docs.join(dropped, F.col(id_col).cast("bigint") == F.col("__similar_id"), "left_anti")
+    number, text = F.col(id_col).cast("bigint"), F.col(text_col).cast("string")
+    key = F.xxhash64(number, text)
+    groups = similar_groups(docs.select(key.alias("key"), text.alias("text")), "key", "text", words, percent)
+    numbers = docs.select(key.alias("key"), number.alias("number")).distinct()
+    members = materialize(groups.select(F.col("doc_id").alias("key"), "component_id").distinct().join(numbers, "key"), "similar")
+    first = members.groupBy("component_id").agg(F.min("number").alias("first"))
+    dropped = members.join(first, "component_id").filter("first < number").select(F.col("key").alias("__similar_key"))
+    return docs.join(dropped, key == F.col("__similar_key"), "left_anti")
 
 
 def _profiles(texts: DataFrame, words: int, percent: int) -> DataFrame:

@@ -69,6 +69,13 @@ def test_one_of_each_group_stays_with_its_columns(spark):
     assert {tuple(r) for r in kept.collect()} == {r for r in rows if r[0] != 2}
 
 
+def test_a_repeated_id_keeps_its_other_text(spark):
+    story, other = (" ".join(f"{w}{i}" for i in range(60)) for w in "ab")
+    df = spark.createDataFrame([(1, story), (2, story + " end"), (2, other), (3, None), (None, story)], "doc_id bigint, text string")
+    kept = {tuple(r) for r in keep_one_per_group(df).collect()}
+    assert kept == {(1, story), (2, other), (3, None), (None, story)}
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id bigint, text string")
     assert similar_groups(df).columns == ["doc_id", "n_shingles", "component_id"]
