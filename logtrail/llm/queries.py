@@ -10,7 +10,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtrail.llm import credentials, exact_copies, fingerprints, main_text, mixing, packing, personal_data, similar_sets, token_files, toxicity
+from logtrail.llm import (
+    centroids,
+    collocations,
+    credentials,
+    exact_copies,
+    fingerprints,
+    main_text,
+    mixing,
+    packing,
+    personal_data,
+    quality,
+    similar_sets,
+    token_files,
+    toxicity,
+)
 from logtrail.session import scratch_path
 from logtrail.sources.tables import table_path
 
@@ -88,3 +102,23 @@ def document_credentials(spark: SparkSession, base: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
     """Fingerprints of every document and of an edited version of it."""
     return fingerprints.compare_with_edited(_table(spark, base, "documents"))
+
+
+def document_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """The 2000 firmest phrases of two or three words of each language."""
+    return collocations.collocations(_table(spark, base, "documents"))
+
+
+def vector_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding's cluster after ten rounds with eight centroids."""
+    return centroids.cluster_vectors(_table(spark, base, "embeddings"))
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Quality scores by neighbours from three quarters of the labels, chosen by a checksum of the id."""
+    documents = _table(spark, base, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = quality.fit_quality(documents, _table(spark, base, "labels").filter(~held_out))
+    return (quality.score_quality(documents, model)
+            .select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                    (F.col("score") >= 0.7).cast("int").alias("predicted")))
