@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from math import gcd
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from logtrail.session import materialize
 SEQUENCE_TOKENS = 1024
 # Lengths are planned in steps of so many tokens.
 LENGTH_STEP = 8
+# Up to this length, as many equal pieces are planned as one as it takes to fill whole steps.
+SHORT_PIECE = 64
 # The plan may need this share more sequences than the linear program's lower bound.
 GAP = 0.005
 _RANKED_TOGETHER = 200_000
@@ -54,19 +57,24 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
                                              names=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
 
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    pieces = materialize(texts.mapInArrow(cut, _PIECE), "pieces").withColumn("steps", F.ceil(F.col("length") / LENGTH_STEP).cast("int"))
-    counts = {r["steps"]: r["count"] for r in pieces.groupBy("steps").count().collect()}
+    pieces = materialize(texts.mapInArrow(cut, _PIECE), "pieces")
+    lengths = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    blocks, counts = _blocks(lengths)
+    blocks = docs.sparkSession.createDataFrame(blocks, "size bigint, from bigint, to bigint, pieces bigint, steps int, block bigint")
     places = docs.sparkSession.createDataFrame(
         _places(plan_patterns(counts, size // LENGTH_STEP)),
         "steps int, first bigint, after bigint, copies bigint, sequence bigint, slot int")
 
-    ranked = _ranked(pieces, sum(counts.values()))
+    ranked = _ranked(pieces, sum(lengths.values()))
+    ranked = (ranked.join(F.broadcast(blocks), (ranked["length"] == blocks["size"]) & (F.col("rank") >= F.col("from")) & (F.col("rank") < F.col("to")))
+              .withColumn("within", (F.col("rank") - F.col("from")) % F.col("pieces"))
+              .withColumn("rank", F.col("block") + F.floor((F.col("rank") - F.col("from")) / F.col("pieces"))))
     placed = (ranked.join(F.broadcast(places), (ranked["steps"] == places["steps"]) & (F.col("rank") >= F.col("first"))
                           & (F.col("rank") < F.col("after")))
               .withColumn("nth", F.col("rank") - F.col("first"))
               .select("doc_id", "start", "length", "ids_crc32", "doc_tokens",
                       (F.col("sequence") + F.col("nth") % F.col("copies")).alias("sequence_id"),
-                      F.struct("slot", F.floor(F.col("nth") / F.col("copies"))).alias("order")))
+                      F.struct("slot", F.floor(F.col("nth") / F.col("copies")), "size", "block", "rank", "within").alias("order")))
     before = Window.partitionBy("sequence_id").orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
     return placed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0))).drop("order")
 
@@ -101,14 +109,32 @@ def _ranked(pieces: DataFrame, total: int) -> DataFrame:
     """Number the pieces of each length from 0; a frequent length is numbered in several parts."""
     part = F.pmod(F.xxhash64("doc_id", "start"), F.lit(1 + total // _RANKED_TOGETHER)).alias("part")
     pieces = pieces.select("*", part)
-    sizes = pieces.groupBy("steps", "part").agg(F.count(F.lit(1)).alias("n"))
-    earlier = Window.partitionBy("steps").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.select("steps", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    within = Window.partitionBy("steps", "part").orderBy("doc_id", "start", "ids_crc32")
-    return (pieces.withColumn("nth", F.row_number().over(within) - 1).join(sizes, ["steps", "part"])
+    sizes = pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select("length", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy("length", "part").orderBy("doc_id", "start", "ids_crc32")
+    return (pieces.withColumn("nth", F.row_number().over(within) - 1).join(sizes, ["length", "part"])
             .withColumn("rank", F.col("before") + F.col("nth")).drop("part", "nth", "before"))
 
 
+def _blocks(lengths: dict[int, int]) -> tuple[list[tuple], dict[int, int]]:
+    """Which numbers of each length are planned together, and how many blocks of how many steps that makes.
+
+    Equal short pieces form blocks of whole steps, so that rounding wastes
+    nothing; the few left over and longer pieces are blocks of their own.
+    """
+    rows, counts = [], {}
+    for length, n in sorted(lengths.items()):
+        together = LENGTH_STEP // gcd(LENGTH_STEP, length) if length <= SHORT_PIECE else 1
+        whole = n // together * together
+        for begin, end, pieces in ((0, whole, together), (whole, n, 1)):
+            if end > begin:
+                steps = -(-length * pieces // LENGTH_STEP)
+                rows.append((length, begin, end, pieces, steps, counts.get(steps, 0)))
+                counts[steps] = counts.get(steps, 0) + (end - begin) // pieces
+    return rows, counts
+
+
 def _places(patterns: list[tuple[dict[int, int], int]]) -> list[tuple]:
     """Which numbers of each length go to which pattern's sequences."""
     rows, taken, sequence = [], {}, 0

@@ -13,7 +13,7 @@ from array import array
 from functools import lru_cache
 
 # Words held at once, in two generations: when the younger is full, the older is forgotten.
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 200_000
 # Longer ones are encoded each time.
 _CACHED_CHARS = 40
 # Unicode's white space, as the tokenizer's own word pattern reads it.
