@@ -14,7 +14,8 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -135,21 +136,22 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     rated = rated.withColumn("part", F.pmod(F.xxhash64("doc_id", "text_hash"), F.col("parts"))).drop("parts")
     columns = ["doc_id", "source", "text_hash", "size", "source_size", "target"]
     kinds = ", ".join(f"{c} {rated.schema[c].dataType.simpleString()}" for c in columns)
-    return (rated.groupBy("source", "part").applyInPandas(lambda rows: _whole_copies(rows)[[*columns, "copies"]], f"{kinds}, copies bigint")
+    return (rated.groupBy("source", "part")
+            .applyInArrow(lambda rows: _whole_copies(rows).select([*columns, "copies"]), f"{kinds}, copies bigint")
             .withColumn("taken", F.col("size") * F.col("copies")))
 
 
-def _whole_copies(rows: pd.DataFrame) -> pd.DataFrame:
+def _whole_copies(rows: pa.Table) -> pa.Table:
     """Round each rate up or down so that the words taken keep up with the words due, long texts first."""
-    rows = rows.sort_values(["size", "text_hash", "doc_id"], ascending=[False, True, True], kind="stable")
+    rows = rows.take(pc.sort_indices(rows, [("size", "descending"), ("text_hash", "ascending"), ("doc_id", "ascending")]))
     due, copies = 0.0, []
-    for size, rate in zip(rows["size"].tolist(), rows["rate"].tolist()):
+    for size, rate in zip(rows["size"].to_pylist(), rows["rate"].to_pylist()):
         due += size * rate
         low = int(rate)
         take = min(MOST_COPIES, max(low, min(low + 1, int(due / size + 0.5)))) if size else 0
         due -= take * size
         copies.append(take)
-    return rows.assign(copies=copies)
+    return rows.append_column("copies", pa.array(copies, pa.int64()))
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
