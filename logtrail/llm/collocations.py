@@ -20,6 +20,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,12 +33,13 @@ SAMPLE_SHARE = 0.1
 # Bits of the proposals' bitmap, a multiple of the 32768 that one aggregated piece has: 16 MB.
 BITMAP_BITS = 1 << 27
 # Bytes of text whose phrases are counted together before they leave a task.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 NO_LANGUAGE = "und"
 
 _BREAK, _GAP = 10, 32
 _READING = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
-_COUNTS = "lang string, words int, phrase string, n bigint"
+# A phrase, a tab, and its language: one narrow key to shuffle by.
+_COUNTS = "key string, n bigint"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -162,7 +164,7 @@ def _count(batches: Iterator[pa.RecordBatch], now: Broadcast | None, before: Bro
             at = np.arange(len(key))
             if old is None:
                 totals = np.bincount(of_word[repeated:], minlength=len(names))
-                yield _rows(names, np.arange(len(names)), 0, pa.array([""] * len(names)), totals)
+                yield _rows(names, np.arange(len(names)), pa.array([""] * len(names)), totals)
                 yield _distinct(words, names, of_word, key[repeated:], at[repeated:], 1)
             for size in range(2, MAX_WORDS + 1):
                 # ``key[i]`` is the phrase of ``size - 1`` words that ends with word ``at[i]``.
@@ -182,13 +184,12 @@ def _distinct(words: _Words, names: list[str], of_word: np.ndarray, keys: np.nda
     """Equal phrases of a slice as one row each; ``last`` has each occurrence's last word."""
     _, first, times = np.unique(keys, return_index=True, return_counts=True)
     last = last[first]
-    return _rows(names, of_word[last], size, words.text(last, size), times)
+    return _rows(names, of_word[last], words.text(last, size), times)
 
 
-def _rows(names: list[str], numbers: np.ndarray, size: int, phrases: pa.Array, times: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(names, pa.string()).take(pa.array(numbers)), pa.array(np.full(len(times), size, np.int32)), phrases,
-         pa.array(times.astype(np.int64))], names=["lang", "words", "phrase", "n"])
+def _rows(names: list[str], numbers: np.ndarray, phrases: pa.Array, times: np.ndarray) -> pa.RecordBatch:
+    langs = pa.array(names, pa.string()).take(pa.array(numbers))
+    return pa.RecordBatch.from_arrays([pc.binary_join_element_wise(phrases, langs, "\t"), pa.array(times.astype(np.int64))], names=["key", "n"])
 
 
 def _phrase_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,7 +236,10 @@ def frequent_phrases(docs: DataFrame, min_count: int = 10, sample_share: float =
 
     def count(of: DataFrame, now: Broadcast | None, before: Broadcast | None, least: int) -> DataFrame:
         rows = of.mapInArrow(partial(_count, now=now, before=before), _COUNTS)
-        return rows.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).filter((F.col("n") >= least) | (F.col("words") == 0))
+        found = rows.groupBy("key").agg(F.sum("n").alias("n")).filter((F.col("n") >= least) | F.col("key").startswith("\t"))
+        phrase = F.substring_index("key", "\t", 1)
+        words = F.when(phrase == "", 0).otherwise(F.regexp_count(phrase, F.lit(" ")) + 1)
+        return found.select(F.expr("substring(key, instr(key, '\t') + 1)").alias("lang"), words.alias("words"), phrase.alias("phrase"), "n")
 
     # What a phrase at the limit is expected to have in the sample, but not a single occurrence.
     proposed = count(texts.sample(sample_share, seed=1), None, None, max(2, round(min_count * sample_share)))

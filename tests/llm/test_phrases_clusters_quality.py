@@ -71,8 +71,9 @@ def test_phrases_across_the_cuts_of_a_long_text(monkeypatch):
     found = defaultdict(Counter)
     for part in C._count(iter([batch]), None, None):
         for row in part.to_pylist():
-            if row["words"]:
-                found[row["lang"]][tuple(row["phrase"].split(" "))] += row["n"]
+            phrase, lang = row["key"].split("\t")
+            if phrase:
+                found[lang][tuple(phrase.split(" "))] += row["n"]
     assert found == _phrase_counts(rows)
 
 
