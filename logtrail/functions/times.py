@@ -169,31 +169,28 @@ def syslog_epoch_seconds(message: Column, year: Column | int = 2026) -> Column:
 # "MMM dd hh:mm" pattern.  This accepts what that pattern accepted on
 # syslog-shaped text: a month abbreviation, one or two spaces, a one- or
 # two-digit day, hours 0-23 in one or two digits and two-digit minutes.
-SYSLOG_COMPAT_SLICE = r"^(" + MONTH_ALTERNATION + r") {1,2}(\d{1,2}) (\d{1,2}):(\d{2})\z"
+_MONTH_NAMES = ["January", "February", "March", "April", "May", "June", "July", "August", "September", "October", "November", "December"]
+SYSLOG_COMPAT_SLICE = (r"(?i)\A(" + "|".join(f"{m}|{m[:3]}" for m in _MONTH_NAMES)
+                       + r") [ \t]*(-?[0-9]+) [ \t]*(-?[0-9]+):[ \t]*(-?[0-9]+)")
 
 
 def syslog_timestamp_compat(message: Column) -> Column:
-    """The legacy lenient rewrite: year 1970, no seconds, hour 12 read as 0.
+    """The legacy lenient rewrite of characters 5 to 16: year 1970, no seconds, hour 12 read as 0.
 
-    The day rolls over into the next month (29 February becomes 1 March) as
-    the lenient parser did.
+    Month names are full or cut to three letters, in any case.  Day, hour and minute are whole numbers of
+    any size, negative ones too, and roll over: 29 February is 1 March, and minute 61 the next hour.
     """
     piece = F.substring(message, 5, 12)
-    ok = (F.length(message) >= 16) & piece.rlike(SYSLOG_COMPAT_SLICE)
 
     def part(i: int) -> Column:
         return F.regexp_extract(piece, SYSLOG_COMPAT_SLICE, i)
 
-    month = month_number(part(1))
-    day = part(2).cast("int")
-    hour = part(3).cast("int")
-    minute = part(4).cast("int")
-    valid = ok & (hour <= 23)
-    hour12 = F.when(hour == 12, F.lit(0)).otherwise(hour)
-    # Month start in 1970, plus whole days, hours and minutes; days roll over months.
-    seconds = _epoch_seconds(F.lit(1970), month, day, hour12, minute, F.lit(0))
-    text = iso_text_of_seconds(seconds)
-    return F.coalesce(F.when(valid, text), F.lit(""))
+    month = month_number(F.initcap(F.substring(part(1), 1, 3)))
+    day, hour, minute = (part(i).try_cast("bigint") for i in (2, 3, 4))
+    hour = F.when(hour == 12, F.lit(0)).otherwise(hour)
+    start = _epoch_seconds(F.lit(1970), month, F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    text = iso_text_of_seconds(start + (day - 1) * 86400 + hour * 3600 + minute * 60)
+    return F.coalesce(F.when(piece.rlike(SYSLOG_COMPAT_SLICE), text), F.lit(""))
 
 
 # d/M/yy H:mm with day first, a two-digit year meaning 20yy and a 24-hour clock.

@@ -149,3 +149,19 @@ def user_store_drift(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return (both.select("row_key", F.explode(F.array(*diffs)).alias("d"))
             .select("row_key", "d.*")
             .filter(~F.col("stored").eqNullSafe(F.col("incoming"))))
+
+
+def login_store_reconciliation(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Per host and day of the row keys, how many agree between the stored table and the logs.
+
+    ``same`` and ``different`` count keys on both sides, ``not_stored`` those only in the logs (``incoming``) and
+    ``only_stored`` those only in the table.  Keys without a whole second at their end have no day.
+    """
+    cells = F.struct(*(F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit("")).alias(c) for c in CELLS))
+    both = stored.select("row_key", cells.alias("stored")).join(incoming.select("row_key", cells.alias("logged")), "row_key", "full")
+    second = F.when(F.col("row_key").rlike(r"\|[0-9]{1,10}\z"), F.substring_index("row_key", "|", -1)).cast("bigint")
+    count = lambda condition, name: F.count(F.when(condition, F.lit(1))).alias(name)
+    here, there = F.col("logged").isNotNull(), F.col("stored").isNotNull()
+    return (both.groupBy(F.substring_index("row_key", "|", 1).alias("node"), F.date_from_unix_date(F.floor(second / 86400).cast("int")).alias("day"))
+            .agg(count(here & there & (F.col("stored") == F.col("logged")), "same"), count(here & there & (F.col("stored") != F.col("logged")), "different"),
+                 count(here & ~there, "not_stored"), count(there & ~here, "only_stored")))

@@ -141,3 +141,23 @@ def sudo_commands_per_user(envelopes: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("runs"),
                  F.count_distinct(ascii_lower(F.col("hostname"))).alias("hosts"),
                  F.min("received_at").alias("first_received")))
+
+
+# A run of characters other than white space with a digit in it, found from its beginning.
+CHANGING_PART = r"(?<![^ \t\r\n])[^ \t\r\n0-9]*[0-9][^ \t\r\n]*"
+
+
+def syslog_message_templates(lines: DataFrame) -> DataFrame:
+    """Kinds of message per program, with the parts that hold digits masked as ``*``.
+
+    A redelivered line counts once.  Lines are compared by a digest, so their
+    text is not shuffled.
+    """
+    parsed = classify_envelopes(lines.withColumn("digest", F.unhex(F.sha2("value", 256))))
+    text = F.when(F.col("message").contains(": "), F.expr("substring(message, instr(message, ': ') + 2)")).otherwise(F.col("message"))
+    distinct = (keep_where(parsed, F.col("reason").isNull())
+                .select("received_at", "digest", "item", F.regexp_replace(text, CHANGING_PART, "*").alias("template"),
+                        ascii_lower(F.col("hostname")).alias("host")).distinct())
+    return (distinct.groupBy("item", "template")
+            .agg(F.count(F.lit(1)).alias("messages"), F.count_distinct("host").alias("hosts"),
+                 F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received")))

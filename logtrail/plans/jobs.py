@@ -11,6 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtrail.functions.times import utc_day_of_timestamp
 from logtrail.operators import audit as A
 from logtrail.operators import documents as D
 from logtrail.operators import logins as L
@@ -20,6 +21,7 @@ from logtrail.operators import syslog as SY
 from logtrail.operators.rows import MalformedInputError, keep_where, reject_malformed
 from logtrail.session import materialize
 from logtrail.sinks.documents import DocumentStore, write_routed_documents
+from logtrail.sinks.index import ID, ConnectorIndex, FileIndex
 from logtrail.sinks.keyed_table import KeyedTable, upsert_keyed_table
 from logtrail.sinks.text import shard_sorted, write_key_value_text
 from logtrail.sources.files import scan_log_lines
@@ -108,6 +110,34 @@ def syslog_document_job(lines: DataFrame, store: DocumentStore, quarantine: str
     return write_routed_documents(docs, store, "delivery")
 
 
+def document_index_job(lines: DataFrame, index: ConnectorIndex | FileIndex, resource: str, glob: str | None = None,
+                       quarantine: str | None = None, year: int = SY.DEFAULT_YEAR) -> None:
+    """JSON syslog lines to documents of a search index, in the resources that the pattern ``resource`` names.
+
+    A document's id is a digest of its line and the time of receipt, the same
+    in every run, so redelivered lines and re-runs add nothing.  A ``glob`` that no
+    ``file`` matches is an error raised before anything is written, and errors of the store fail the job.
+    """
+    received = F.coalesce(F.unix_micros("received_at").cast("string"), F.lit(""))
+    ids = _select(lines, glob).withColumn(ID, F.sha2(F.concat(received, F.lit("\n"), F.col("value")), 256))
+    rejected = F.col("reason").isNotNull()
+    classified = materialize(SY.classify_envelopes(ids).withColumn("value", F.when(rejected, F.col("value"))), "envelopes")
+    if quarantine:
+        classified.filter(rejected).select("received_at", "value", "reason").write.mode("append").parquet(quarantine)
+    docs = SY.with_timestamp(classified.filter(~rejected), year).select(ID, *SYSLOG_DOCUMENT_FIELDS)
+    index.write(docs.dropDuplicates([ID]), resource)
+
+
+def login_load_history(lines: DataFrame, table: KeyedTable) -> dict[int, object]:
+    """Load audit lines day by day of their receipt, each day as a version of its own; returns the day of each version."""
+    day = utc_day_of_timestamp(F.col("received_at"))
+    loads = {}
+    for row in lines.select(day.alias("day")).distinct().orderBy("day").collect():  # one row per day
+        login_table_job(lines.filter(day.eqNullSafe(F.lit(row["day"]))), table)
+        loads[table.versions()[-1]] = row["day"]
+    return loads
+
+
 def sales_document_job(lines: DataFrame, store: DocumentStore, quarantine: str | None = None,
                        route: str = "sales") -> str:
     """Comma-separated sales lines to documents in one fixed target; short lines skipped."""

@@ -18,8 +18,11 @@ from logtrail.operators import graph as G
 from logtrail.operators import login_reports as LR
 from logtrail.operators import logins as L
 from logtrail.operators import models as M
+from logtrail.operators import executions as EX
+from logtrail.operators import pseudonyms as P
 from logtrail.operators import sales as S
 from logtrail.operators import sessions as SE
+from logtrail.operators import shared_accounts as SA
 from logtrail.operators import syslog as SY
 from logtrail.plans import jobs as J
 from logtrail.plans import tables as TB
@@ -27,6 +30,7 @@ from logtrail.plans.launcher import run_job
 from logtrail.session import scratch_path
 from logtrail.sinks.documents import DocumentStore
 from logtrail.sinks.documents import write_routed_documents as route_documents
+from logtrail.sinks.index import FileIndex
 from logtrail.sinks.keyed_table import KeyedTable
 from logtrail.sinks.text import read_key_value, read_lines, shard_of, write_key_value_text
 from logtrail.sources.files import scan_log_lines as _scan
@@ -474,3 +478,48 @@ def audit_job_launcher(spark: SparkSession, base: str) -> DataFrame:
 def failed_then_success(spark: SparkSession, base: str) -> DataFrame:
     """Successful logins that follow a burst of failures for the same user and address."""
     return LR.failed_then_success(loadable_logins(spark, base), _failed_attempts(spark, base))
+
+
+def pseudonymised_audit_lines(spark: SparkSession, base: str, key: str = "demo-key") -> DataFrame:
+    """Every audit line with its users, remote hosts and addresses replaced by pseudonyms."""
+    return P.pseudonymised_audit_lines(audit_lines(spark, base), key)
+
+
+def shared_account_use(spark: SparkSession, base: str) -> DataFrame:
+    """From how many addresses each account was in use at once, and for how long."""
+    return SA.shared_account_use(audit_events(spark, base))
+
+
+def executed_command_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Who ran which command with which arguments, and where."""
+    return EX.executed_command_lines(A.audit_records(audit_lines(spark, base)))
+
+
+def login_store_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Per host and day, how far the stored logins agree with the audit logs."""
+    return L.login_store_reconciliation(login_store_current(spark, base), login_latest(spark, base))
+
+
+def syslog_message_templates(spark: SparkSession, base: str) -> DataFrame:
+    """Kinds of syslog message per program, how often and since when."""
+    return SY.syslog_message_templates(read_table(spark, base, SYSLOG_LINES))
+
+
+def login_table_versions(spark: SparkSession, base: str) -> DataFrame:
+    """What each day's load changed in the keyed login table; version 0 is the stored table."""
+    table = KeyedTable(spark, scratch_path(spark, "login-versions"))
+    first = table.write_version(login_store_current(spark, base))
+    loads = J.login_load_history(audit_lines(spark, base), table)
+    days = spark.createDataFrame([(first, None), *loads.items()], "version int, load_day date")
+    changes = table.changes().join(F.broadcast(days), "version")
+    return changes.select((F.col("version") - first).alias("version"), "load_day", "row_key", "change", *L.CELLS, *(f"old_{c}" for c in L.CELLS))
+
+
+def document_index_job(spark: SparkSession, base: str, glob: str = "/landing/syslog/*/*.json", resource: str = "audits/{delivery}") -> DataFrame:
+    """Syslog documents in a search index after loading the same files twice."""
+    landed = F.concat(F.lit("/landing/syslog/dt="), F.date_format("received_at", "yyyy-MM-dd"), F.lit("/lines.json"))
+    lines = read_table(spark, base, SYSLOG_LINES).withColumn("file", landed)
+    index, rejects = FileIndex(spark, scratch_path(spark, "index")), scratch_path(spark, "index-rejects")
+    for _ in range(2):
+        J.document_index_job(lines, index, resource, glob, rejects)
+    return index.read().select("resource", *J.SYSLOG_DOCUMENT_FIELDS)

@@ -617,3 +617,37 @@ SELECT s.username, s.ip, s.node, {_ms('s.epoch_ms')} AS login_time, count(*) AS
 FROM s JOIN f ON f.ip = s.ip AND f.user_name = s.username
  AND f.epoch_ms >= s.epoch_ms - 600000 AND f.epoch_ms < s.epoch_ms
 GROUP BY s.value, s.node, s.username, s.ip, s.epoch_ms HAVING count(*) >= 3""")
+
+
+LOGIN_STORE_RECONCILIATION_SQL = f"""
+WITH l AS ({LOGIN_LATEST_SQL}), s AS ({LOGIN_STORE_CURRENT_SQL}),
+b AS (SELECT coalesce(l.row_key, s.row_key) AS k, l.row_key IS NOT NULL AS in_l, s.row_key IS NOT NULL AS in_s,
+             l."from" IS NOT DISTINCT FROM s."from" AND l.username IS NOT DISTINCT FROM s.username
+             AND l.ip IS NOT DISTINCT FROM s.ip AND l.hostname IS NOT DISTINCT FROM s.hostname AS equal
+      FROM l FULL JOIN s ON l.row_key = s.row_key)
+SELECT split_part(k, '|', 1) AS node,
+       CASE WHEN regexp_matches(k, '\\|[0-9]{{1,10}}$')
+            THEN CAST(to_timestamp(CAST(split_part(k, '|', -1) AS BIGINT)) AT TIME ZONE 'UTC' AS DATE) END AS day,
+       count(*) FILTER (WHERE in_l AND in_s AND equal) AS same, count(*) FILTER (WHERE in_l AND in_s AND NOT equal) AS different,
+       count(*) FILTER (WHERE NOT in_s) AS not_stored, count(*) FILTER (WHERE NOT in_l) AS only_stored
+FROM b GROUP BY ALL
+"""
+
+SYSLOG_MESSAGE_TEMPLATES_SQL = _syslog(r"""
+SELECT item, regexp_replace(CASE WHEN contains(message, ': ') THEN substr(message, instr(message, ': ') + 2) ELSE message END,
+                            '[^ \t\r\n]*[0-9][^ \t\r\n]*', '*', 'g') AS template,
+       count(*) AS messages, count(DISTINCT """ + _LOWER.format(c="hostname") + """) AS hosts,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM (SELECT DISTINCT received_at, value, item, message, hostname FROM env) GROUP BY ALL
+""")
+
+DOCUMENT_INDEX_JOB_SQL = _syslog("""
+SELECT 'audits/' || delivery AS resource, message, ciid, item, hostname, delivery, timestamp, vdc
+FROM (SELECT DISTINCT received_at, value, message, ciid, item, hostname, delivery, timestamp, vdc FROM docs)
+""")
+
+SESSION_TRACE_STREAM_BY_HOST_SQL = _audit(_GOOD_EV + """
+SELECT node, session_id,
+       ' ' || string_agg(type, ' ' ORDER BY epoch_ms NULLS FIRST, serial NULLS FIRST, type NULLS FIRST) AS events,
+       count(*) AS event_count
+FROM good_ev WHERE session_id IS NOT NULL AND session_id <> '4294967295' GROUP BY node, session_id""")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtrail.operators.logins import CELLS
@@ -44,9 +44,9 @@ class KeyedTable:
         """Numbers of the finished versions."""
         return list(self._finished())
 
-    def current(self) -> DataFrame | None:
-        """The newest row of every key, or None for an empty table."""
-        done = self._finished()
+    def current(self, until: int | None = None) -> DataFrame | None:
+        """The newest row of every key, or None for an empty table; with ``until``, as the table was at that version."""
+        done = {n: path for n, path in self._finished().items() if until is None or n <= until}
         whole = max((n for n, path in done.items() if os.path.basename(path).startswith(_WHOLE)), default=0)
         paths = [path for n, path in done.items() if n >= whole]
         if not paths:
@@ -54,10 +54,30 @@ class KeyedTable:
         rows = self.spark.read.parquet(*paths)
         if len(paths) == 1:
             return rows
-        number = F.regexp_extract("_metadata.file_path", rf"/(?:{_LOAD}|{_WHOLE})=(\d+)/[^/]*$", 1).cast("int")
-        newest = F.max_by(F.struct(*self.columns[1:]), number)
+        newest = F.max_by(F.struct(*self.columns[1:]), _version_number())
         return rows.groupBy(self.key).agg(newest.alias("_row")).select(self.key, "_row.*")
 
+    def changes(self) -> DataFrame | None:
+        """What every load changed: ``version``, key, ``change``, the new values, and the ones before as ``old_...``.
+
+        ``change`` is ``added`` for a new key and ``changed`` when a value differs.
+        Replaying the changes up to a version gives the table as it was then.
+        """
+        loads = [path for path in self._finished().values() if os.path.basename(path).startswith(_LOAD)]
+        if not loads:
+            return None
+        rows = self.spark.read.parquet(*loads).withColumn("version", _version_number()).withColumn("_row", F.struct(*self.columns[1:]))
+        before = rows.withColumn("_old", F.lag("_row").over(Window.partitionBy(self.key).orderBy("version")))
+        return _differences(before.filter(F.col("_row").isNotNull()), self.key, self.columns[1:], ["version"])
+
+    def compare(self, old: int, new: int) -> DataFrame:
+        """The keys whose rows differ between two versions, in the columns of ``changes`` but ``version``.
+
+        Rows are never deleted, so every key of the older version is in the newer one.
+        """
+        then, now = (self.current(n).select(self.key, F.struct(*self.columns[1:]).alias(name)) for n, name in ((old, "_old"), (new, "_row")))
+        return _differences(now.join(then, self.key, "left"), self.key, self.columns[1:], [])
+
     def _write(self, rows: DataFrame, kind: str) -> int:
         """What a failed load left behind keeps its number and is never read."""
         number = max(self._started(), default=0) + 1
@@ -87,6 +107,18 @@ class KeyedTable:
             self._write(rows, _WHOLE)
 
 
+def _version_number() -> Column:
+    """The version that a row was read from."""
+    return F.regexp_extract("_metadata.file_path", rf"/(?:{_LOAD}|{_WHOLE})=(\d+)/[^/]*$", 1).cast("int")
+
+
+def _differences(rows: DataFrame, key: str, columns: list[str], more: list[str]) -> DataFrame:
+    """Rows whose ``_row`` is not their ``_old``; null differs from any value."""
+    differ = F.col("_old").isNull() | ~F.col("_row").eqNullSafe(F.col("_old"))
+    return rows.filter(differ).select(*more, key, F.when(F.col("_old").isNull(), "added").otherwise("changed").alias("change"),
+                                      *(F.col(f"_row.{c}").alias(c) for c in columns), *(F.col(f"_old.{c}").alias(f"old_{c}") for c in columns))
+
+
 def upsert_keyed_table(table: KeyedTable, rows: DataFrame) -> DataFrame:
     """Replace whole rows of ``table`` by key with ``rows``; returns the table as it is then."""
     return table.upsert(rows)
