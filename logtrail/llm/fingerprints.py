@@ -94,7 +94,8 @@ def compare_with_edited(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     The successor is the next document by id (after the last one the first); rows
     with equal ids follow each other by text, and null ids come first.  Returns
     one row per document: ``doc_id``, ``n_chars``, ``edited_sha256``,
-    ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and ``near_next``.
+    ``fingerprint``, ``edited_fingerprint``, ``near_edited``, ``near_next`` and
+    ``positions``, the code point at which each hash of ``fingerprint`` begins.
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     rows = rows.withColumn("key", F.coalesce("doc_id", F.lit(_NO_ID)))
@@ -112,28 +113,28 @@ def compare_with_edited(docs: DataFrame, id_col: str = "doc_id", text_col: str =
              .repartition(blocks, "block").sortWithinPartitions("block", "extra", "key", "text"))
     return dealt.select("doc_id", "text", "block", "extra").mapInArrow(
         _compare, "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-                  "near_edited double, near_next double")
+                  "near_edited double, near_next double, positions array<bigint>")
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-    kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
+    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "positions"]
+    kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
     held = None
     for batch in batches:
         out = []
         for doc, text, block, extra in zip(*(batch.column(i).to_pylist() for i in range(4))):
             if held is None and extra:
                 continue
-            own, _ = winnow(text)
+            own = winnow(text)
             if held is not None and held[2] == block:
-                out.append(_comparison(*held[:2], held[3], text, own))
+                out.append(_comparison(*held[:2], *held[3], text, own[0]))
             held = None if extra else (doc, text, block, own)
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out) if out else [[]] * 7, kinds)], names=names)
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out) if out else [[]] * 8, kinds)], names=names)
 
 
-def _comparison(doc: int | None, text: str, own: np.ndarray, following: str, other: np.ndarray) -> tuple:
+def _comparison(doc: int | None, text: str, own: np.ndarray, positions: np.ndarray, following: str, other: np.ndarray) -> tuple:
     half = len(text) // 2
     edited = text[:len(text) - half] + following[:half]
     changed, _ = winnow(edited)
     return (doc, len(text), hashlib.sha256(edited.encode("utf-8")).hexdigest(), as_text(own), as_text(changed),
-            likeness(own, changed), likeness(own, other))
+            likeness(own, changed), likeness(own, other), positions)
