@@ -26,7 +26,11 @@ JOB_NAMES = {"sessions": "sessions", "hdfs": "sessions", "logins": "logins", "hb
 def _lines(spark: SparkSession, glob: str | None, table: str | None) -> DataFrame:
     if table:
         lines = spark.read.parquet(table)
-        return scan_log_lines(lines, glob) if glob and "file" in lines.columns else lines
+        if glob and "file" not in lines.columns:
+            raise ValueError(f"{table} has no column 'file' to select {glob} by; leave the glob out to take all its lines")
+        return scan_log_lines(lines, glob) if glob else lines
+    if not glob:
+        raise ValueError("name the input files or a table")
     text = read_text_lines(spark, glob)
     return text.select(F.monotonically_increasing_id().alias("line_id"), "file",
                        F.lit(None).cast("timestamp").alias("received_at"), "value")
@@ -61,9 +65,9 @@ def main(argv: list[str] | None = None) -> None:
 
     parser = argparse.ArgumentParser(prog="logtrail", description=__doc__)
     parser.add_argument("job", choices=sorted(JOB_NAMES))
-    parser.add_argument("input", help="path glob of the input lines")
+    parser.add_argument("input", nargs="?", help="path glob of the input lines; may be left out with --table")
     parser.add_argument("output", help="output folder, keyed table or document store")
-    parser.add_argument("--table", help="read lines from this Parquet table, selecting by its file column if it has one")
+    parser.add_argument("--table", help="read lines from this Parquet table, selecting by its file column")
     parser.add_argument("--on-error", choices=["fail", "skip"], default="fail",
                         help="session job: stop on a bad line, or quarantine it and go on")
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")

@@ -97,7 +97,9 @@ def test_launcher_reads_a_table_without_files(spark, tmp_dir):
     table = os.path.join(tmp_dir, "lines")
     body = '{"message": "<38>Mar 12 10:00:00 h p[1]: text", "extraData": {"ciid": "1", "item": "p", "hostname": "h", "delivery": "d", "vdc": "v"}}'
     spark.createDataFrame([(day(2), body)], "received_at timestamp, value string").write.parquet(table)
-    assert run_job(spark, "documents", "*", os.path.join(tmp_dir, "out"), table=table) == "documents"
+    assert run_job(spark, "documents", None, os.path.join(tmp_dir, "out"), table=table) == "documents"
+    with pytest.raises(ValueError, match="no column 'file'"):
+        run_job(spark, "documents", "/in/*.json", os.path.join(tmp_dir, "out2"), table=table)
 
 
 def test_a_load_writes_its_own_rows_and_compacting_keeps_the_table(spark, tmp_dir):

@@ -53,7 +53,7 @@ def test_session_and_login_streams_restart(spark, tmp_dir):
 
     def run():
         src = line_stream(spark, landing + "/*", AUDIT_LINE_SCHEMA)
-        SS.start_session_trace_stream(src, traces, os.path.join(tmp_dir, "q"), os.path.join(tmp_dir, "c1")).awaitTermination()
+        SS.start_session_trace_stream(src, os.path.join(tmp_dir, "events"), traces, os.path.join(tmp_dir, "q"), os.path.join(tmp_dir, "c1")).awaitTermination()
         SL.start_login_table_stream(line_stream(spark, landing + "/*", AUDIT_LINE_SCHEMA), logins,
                                     os.path.join(tmp_dir, "c2")).awaitTermination()
 
