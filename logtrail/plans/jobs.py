@@ -19,7 +19,7 @@ from logtrail.operators import sales as S
 from logtrail.operators import sessions as SE
 from logtrail.operators import syslog as SY
 from logtrail.operators.rows import MalformedInputError, keep_where, reject_malformed
-from logtrail.session import materialize
+from logtrail.session import materialize, scratch_path
 from logtrail.sinks.documents import DocumentStore, write_routed_documents
 from logtrail.sinks.index import ID, ConnectorIndex, FileIndex
 from logtrail.sinks.keyed_table import KeyedTable, upsert_keyed_table
@@ -129,12 +129,19 @@ def document_index_job(lines: DataFrame, index: ConnectorIndex | FileIndex, reso
 
 
 def login_load_history(lines: DataFrame, table: KeyedTable) -> dict[int, object]:
-    """Load audit lines day by day of their receipt, each day as a version of its own; returns the day of each version."""
-    day = utc_day_of_timestamp(F.col("received_at"))
-    loads = {}
+    """Load audit lines day by day of their receipt, each day as a version of its own; returns the day of each version.
+
+    The table gets what a ``login_table_job`` per day would write, but the lines are parsed once for all days.
+    """
+    spark, day = lines.sparkSession, utc_day_of_timestamp(F.col("received_at"))
+    keyed = L.login_row_keys(L.login_attributes(L.successful_logins(A.parse_audit(L.login_lines(lines)))))
+    latest = (L.login_latest(keyed.withColumn("row_key", F.struct(day.alias("load_day"), "row_key")))
+              .select(*L.CELLS, "row_key.row_key", "row_key.load_day"))
+    path = scratch_path(spark, "daily-logins")
+    latest.write.partitionBy("load_day").parquet(path)
+    rows, loads = spark.read.schema(latest.schema).parquet(path), {}
     for row in lines.select(day.alias("day")).distinct().orderBy("day").collect():  # one row per day
-        login_table_job(lines.filter(day.eqNullSafe(F.lit(row["day"]))), table)
-        loads[table.versions()[-1]] = row["day"]
+        loads[table.write_version(rows.filter(F.col("load_day").eqNullSafe(F.lit(row["day"]))))] = row["day"]
     return loads
 
 
