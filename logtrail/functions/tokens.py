@@ -44,3 +44,15 @@ def first_token_value(tokens: Column | str, prefix: str) -> Column:
     tokens = F.col(tokens) if isinstance(tokens, str) else tokens
     matching = F.filter(tokens, lambda t: t.startswith(prefix))
     return kv(F.get(matching, 0))
+
+
+def named_field(line: Column | str, name: str) -> Column:
+    """All that follows ``name=`` in the first token that begins so, wherever it stands; null without one."""
+    line = F.col(line) if isinstance(line, str) else line
+    pattern = rf"(?:\A| ){name}=([^ ]*)"
+    return F.when(line.rlike(pattern), F.regexp_extract(line, pattern, 1))
+
+
+def unquoted(value: Column) -> Column:
+    """The text without one pair of enclosing double quotes."""
+    return F.regexp_replace(value, r'(?s)\A"(.*)"\z', "$1")

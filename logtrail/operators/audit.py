@@ -20,6 +20,7 @@ from logtrail.functions.times import (
 )
 from logtrail.functions.tokens import first_token_value, kv, line_text, split_tokens, token
 from logtrail.operators.rows import as_generated
+from logtrail.operators.timelines import host_of_line
 
 UNSET_ID = "4294967295"
 
@@ -116,6 +117,25 @@ def late_line_report(events: DataFrame, threshold_seconds: int = 3600) -> DataFr
                  F.max("delay").cast("double").alias("max_delay_seconds")))
 
 
+def silent_host_periods(lines: DataFrame, min_seconds: int = 6 * 3600) -> DataFrame:
+    """Spans of at least ``min_seconds`` in which no line of a host was received.
+
+    The last span of a host reaches to the latest receipt in the table and has
+    no ``silent_until``.  Two lines in the same slot of ``min_seconds`` are closer than that, so
+    the first and last line of each host and slot are enough to find all spans.
+    """
+    width = min_seconds * 1_000_000
+    at = F.unix_micros("received_at")
+    slots = (lines.select(host_of_line().alias("node"), at.alias("at")).filter("node IS NOT NULL AND at IS NOT NULL")
+             .groupBy("node", F.floor(F.col("at") / width).alias("slot")).agg(F.min("at").alias("first"), F.max("at").alias("last")))
+    following = F.lead("first").over(Window.partitionBy("node").orderBy("slot"))
+    end = lines.agg(F.max(at)).scalar()
+    spans = slots.select("node", "last", following.alias("next")).withColumn("length", F.coalesce("next", end) - F.col("last"))
+    return spans.filter(F.col("length") >= width).select(
+        "node", F.timestamp_micros("last").alias("silent_from"), F.timestamp_micros("next").alias("silent_until"),
+        (F.col("length") / 1e6).alias("silent_seconds"))
+
+
 def executed_programs_per_user(events: DataFrame) -> DataFrame:
     """Programs executed per host and audit user id, from exec system calls."""
     calls = (events.filter(F.col("type") == "SYSCALL")

@@ -94,3 +94,37 @@ def running_sum(df: DataFrame, keys: list[str], order: str, value: str, bucket:
     offsets = totals.select("_k", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
     joined = local.join(offsets, "_k", "left")
     return joined.withColumn(name, F.col("_local") + F.col("_offset")).drop("_local", "_offset", "_b", "_k")
+
+
+def with_latest_before(df: DataFrame, keys: list[str], time: str, candidate: str, bucket: Column, name: str) -> DataFrame:
+    """Add ``name``: the greatest ``candidate`` among the group's rows with a smaller ``time``.
+
+    ``candidate`` is a struct that begins with the row's time, or null for rows
+    that cannot be chosen; ``time`` is a whole number.  Rows of the same time do not see each
+    other.  ``bucket`` must be monotone in ``time``; each bucket hands one row to the later ones.
+    """
+    keyed = _bucket_key(df, keys, bucket)
+    earlier = Window.partitionBy("_k").orderBy(time).rangeBetween(Window.unboundedPreceding, -1)
+    local = keyed.withColumn("_here", F.max(candidate).over(earlier))
+    best = _summary_keys(keyed.groupBy("_k").agg(F.max(candidate).alias("_best")), keys)
+    groups = [f"_g{i}" for i in range(len(keys))]
+    before = Window.partitionBy(*groups).orderBy("_sb").rowsBetween(Window.unboundedPreceding, -1)
+    carried = best.select("_k", F.max("_best").over(before).alias("_carried"))
+    joined = local.join(carried, "_k", "left")
+    return joined.withColumn(name, F.coalesce("_here", "_carried")).drop("_here", "_carried", "_b", "_k")
+
+
+def with_position(df: DataFrame, keys: list[str], order: list[str], bucket: Column, name: str = "position") -> DataFrame:
+    """Add ``name``: the row's number within its group, from 1, in ``order`` (nulls first).
+
+    Rows are numbered within (group, bucket), and each bucket starts after the
+    rows of the earlier ones.  ``bucket`` must be monotone in the first order column.
+    """
+    keyed = _bucket_key(df, keys, bucket)
+    local = keyed.withColumn("_local", F.row_number().over(Window.partitionBy("_k").orderBy(*order)))
+    sizes = _summary_keys(keyed.groupBy("_k").agg(F.count(F.lit(1)).alias("_size")), keys)
+    groups = [f"_g{i}" for i in range(len(keys))]
+    before = Window.partitionBy(*groups).orderBy("_sb").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_k", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    joined = local.join(starts, "_k", "left")
+    return joined.withColumn(name, F.col("_local") + F.col("_start")).drop("_local", "_start", "_b", "_k")

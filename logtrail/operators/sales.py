@@ -48,3 +48,28 @@ def sales_dates(documents: DataFrame) -> DataFrame:
     words) becomes ``''``; ``last_login`` is left as it is.
     """
     return documents.withColumns({c: sales_timestamp(F.col(c)) for c in DATE_FIELDS})
+
+
+# One to twelve digits with at most two decimals, perhaps negative.
+PRICE = r"\A-?[0-9]{1,12}(\.[0-9]{1,2})?\z"
+
+
+def unpriced_sales(lines: DataFrame) -> DataFrame:
+    """Lines that no revenue can be read from: headers, short lines and those with another price."""
+    price = F.get("_fields", SALES_FIELDS.index("price"))
+    readable = (F.col("fields") >= len(SALES_FIELDS)) & price.rlike(PRICE)
+    return split_sales(lines).filter(~F.coalesce(readable, F.lit(False))).select("line_id", "file", "value")
+
+
+def sales_revenue(lines: DataFrame) -> DataFrame:
+    """Sales, revenue and buyers per day, country and product, and over all values of each (null).
+
+    Equal lines are one sale.  Sales are summed per buyer first, so the
+    subtotals are made from one row for each buyer, day, country and product.
+    """
+    sales = sales_dates(sales_documents(lines.groupBy("value").agg(F.min("line_id").alias("line_id"))))
+    columns = ["day", "country", "product"]
+    per_buyer = (sales.filter(F.col("price").rlike(PRICE)).withColumn("day", F.substring("transaction_date", 1, 10))
+                 .groupBy(*columns, "name").agg(F.count(F.lit(1)).alias("sales"), F.sum(F.col("price").cast("decimal(14,2)")).alias("revenue")))
+    return per_buyer.cube(*columns).agg(F.sum("sales").alias("sales"), F.sum("revenue").cast("decimal(24,2)").alias("revenue"),
+                                        F.count_distinct("name").alias("buyers"))

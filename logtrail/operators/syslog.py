@@ -21,7 +21,9 @@ from logtrail.functions.times import (
     utc_day_of_timestamp,
 )
 from logtrail.operators.logins import ascii_lower
+from logtrail.operators.ordered import with_latest_before
 from logtrail.operators.rows import keep_where
+from logtrail.session import materialize
 
 FIELDS = list(ENVELOPE_LEAVES)
 DOCUMENT_FIELDS = ["message", "ciid", "item", "hostname", "delivery", "timestamp", "vdc"]
@@ -143,6 +145,30 @@ def sudo_commands_per_user(envelopes: DataFrame) -> DataFrame:
                  F.min("received_at").alias("first_received")))
 
 
+def last_root_command_before_error(envelopes: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Each error a host reports, with the last command someone ran there as root before it.
+
+    Errors are messages of severity 0 to 3.  Messages without a date are left out, and a
+    command in the same second as the error is not before it.
+    """
+    priority = F.when(F.col("message").rlike(PRIORITY), F.regexp_extract("message", PRIORITY, 1).cast("int"))
+    body = F.when(F.col("message").contains("]: ") & (F.col("item") == "sudo"), F.expr("substring(message, instr(message, ']: ') + 3)"))
+    part = lambda i: F.regexp_extract("body", SUDO_COMMAND, i)
+    command = F.struct("second", "received_at", part(1).alias("user"), part(3).alias("command"))
+    messages = (envelopes.select("received_at", "item", "message", ascii_lower(F.col("hostname")).alias("host"), body.alias("body"),
+                                 syslog_epoch_seconds(F.col("message"), year).alias("second"),
+                                 F.coalesce((priority <= 191) & (priority % 8 <= 3), F.lit(False)).alias("error"))
+                .withColumn("command", F.when(F.col("body").rlike(SUDO_COMMAND) & (part(2) == "root"), command)))
+    # Few messages are errors or commands: they are kept, so that the lines are parsed once.
+    chosen = keep_where(messages, F.col("second").isNotNull() & (F.col("error") | F.col("command").isNotNull()))
+    kept = materialize(chosen.select("host", "second", "error", "command", *(F.when(F.col("error"), F.col(c)).alias(c) for c in ("item", "message"))),
+                       "errors-and-commands")
+    found = with_latest_before(kept, ["host"], "second", "command", F.floor(F.col("second") / 3600), "latest")
+    return found.filter("error").select(
+        "host", F.timestamp_seconds("second").alias("error_time"), "item", "message", "latest.user", "latest.command",
+        F.timestamp_seconds("latest.second").alias("command_time"), (F.col("second") - F.col("latest.second")).alias("seconds_since"))
+
+
 # A run of characters other than white space with a digit in it, found from its beginning.
 CHANGING_PART = r"(?<![^ \t\r\n])[^ \t\r\n0-9]*[0-9][^ \t\r\n]*"
 

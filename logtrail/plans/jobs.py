@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from logtrail.functions.times import utc_day_of_timestamp
 from logtrail.operators import audit as A
 from logtrail.operators import documents as D
+from logtrail.operators import login_repair as LF
 from logtrail.operators import logins as L
 from logtrail.operators import sales as S
 from logtrail.operators import sessions as SE
 from logtrail.operators import syslog as SY
+from logtrail.operators import timelines as TL
 from logtrail.operators.rows import MalformedInputError, keep_where, reject_malformed
 from logtrail.session import materialize, scratch_path
 from logtrail.sinks.documents import DocumentStore, write_routed_documents
@@ -164,3 +166,42 @@ def raw_and_login_document_job(lines: DataFrame, store: DocumentStore, route: st
 
 def document_store(spark: SparkSession, path: str, fields: list[str]) -> DocumentStore:
     return DocumentStore(spark, path, fields)
+
+
+def login_repair_job(lines: DataFrame, table: KeyedTable, quarantine: str | None = None) -> DataFrame:
+    """Correct the keyed table's rows for the successful logins in ``lines``; returns every corrected cell.
+
+    The logins are read by field names, not by token positions.  Those that
+    lack a cell even so go to ``quarantine``.  Rows of other keys are kept, and a second run finds nothing to correct.
+    """
+    named = materialize(LF.named_logins(lines), "named-logins")
+    if quarantine:
+        named.filter(LF.lacks_cell()).select(*lines.columns).write.mode("append").parquet(quarantine)
+    wrong = materialize(LF.wrong_rows(LF.right_logins(named), table.current()), "wrong-logins")
+    table.write_version(wrong)
+    return LF.corrected_cells(wrong)
+
+
+def host_timeline_job(audit_lines: DataFrame, syslog_lines: DataFrame, path: str, quarantine: str | None = None,
+                      year: int = SY.DEFAULT_YEAR) -> None:
+    """Write one timeline per host of its audit lines and syslog messages, partitioned by UTC day and sorted by host.
+
+    Copies that were shipped or delivered again are dropped.  Malformed syslog lines go to ``quarantine``.
+    The folder must not exist yet.
+    """
+    rejected = F.col("reason").isNotNull()
+    classified = SY.classify_envelopes(syslog_lines.select("received_at", "value").distinct())
+    classified = materialize(classified.withColumn("value", F.when(rejected, F.col("value"))), "envelopes")
+    if quarantine:
+        classified.filter(rejected).select("received_at", "value", "reason").write.mode("append").parquet(quarantine)
+    entries = materialize(TL.audit_entries(audit_lines).unionByName(TL.syslog_entries(classified.filter(~rejected), year)), "entries")
+    days = TL.host_timeline(entries).withColumn("day", utc_day_of_timestamp(F.col("event_time")))
+    (days.hint("rebalance", "day").sortWithinPartitions("day", "host", "position")
+     .write.mode("errorifexists").partitionBy("day").parquet(path))
+
+
+def sales_revenue_job(lines: DataFrame, quarantine: str | None = None) -> DataFrame:
+    """Revenue per day, country and product with all subtotals; lines without a readable price go to ``quarantine``."""
+    if quarantine:
+        S.unpriced_sales(lines).write.mode("append").parquet(quarantine)
+    return S.sales_revenue(lines)

@@ -16,6 +16,7 @@ from logtrail.operators import audit as A
 from logtrail.operators import documents as D
 from logtrail.operators import graph as G
 from logtrail.operators import login_reports as LR
+from logtrail.operators import login_chains as LC
 from logtrail.operators import logins as L
 from logtrail.operators import models as M
 from logtrail.operators import executions as EX
@@ -24,6 +25,7 @@ from logtrail.operators import sales as S
 from logtrail.operators import sessions as SE
 from logtrail.operators import shared_accounts as SA
 from logtrail.operators import syslog as SY
+from logtrail.operators import timelines as TL
 from logtrail.plans import jobs as J
 from logtrail.plans import tables as TB
 from logtrail.plans.launcher import run_job
@@ -523,3 +525,37 @@ def document_index_job(spark: SparkSession, base: str, glob: str = "/landing/sys
     for _ in range(2):
         J.document_index_job(lines, index, resource, glob, rejects)
     return index.read().select("resource", *J.SYSLOG_DOCUMENT_FIELDS)
+
+
+def silent_host_periods(spark: SparkSession, base: str) -> DataFrame:
+    """When hosts shipped no audit lines for six hours or longer."""
+    return A.silent_host_periods(audit_lines(spark, base))
+
+
+def login_repair_job(spark: SparkSession, base: str) -> DataFrame:
+    """The cells that fixed token positions loaded wrongly into the keyed login table, or lost."""
+    table, lines = _seeded_table(spark, base), audit_lines(spark, base)
+    J.login_table_job(lines, table)
+    return J.login_repair_job(lines, table, quarantine=scratch_path(spark, "repair-rejects"))
+
+
+def host_timeline_job(spark: SparkSession, base: str) -> DataFrame:
+    """Everything each host reported, audit lines and syslog messages together, in order."""
+    out = scratch_path(spark, "timeline")
+    J.host_timeline_job(audit_lines(spark, base), read_table(spark, base, SYSLOG_LINES), out, quarantine=scratch_path(spark, "timeline-rejects"))
+    return spark.read.parquet(out).select(*TL.COLUMNS)
+
+
+def login_chain_origins(spark: SparkSession, base: str) -> DataFrame:
+    """Where the chain of logins began that led to each successful login."""
+    return LC.login_chain_origins(loadable_logins(spark, base))
+
+
+def last_root_command_before_error(spark: SparkSession, base: str) -> DataFrame:
+    """What was last run as root on a host before it reported an error."""
+    return SY.last_root_command_before_error(distinct_envelopes(spark, base))
+
+
+def sales_revenue_report(spark: SparkSession, base: str) -> DataFrame:
+    """Sales, revenue and buyers per day, country and product, with every subtotal."""
+    return J.sales_revenue_job(read_table(spark, base, SALES_LINES), quarantine=scratch_path(spark, "unpriced-sales"))

@@ -651,3 +651,95 @@ SELECT node, session_id,
        ' ' || string_agg(type, ' ' ORDER BY epoch_ms NULLS FIRST, serial NULLS FIRST, type NULLS FIRST) AS events,
        count(*) AS event_count
 FROM good_ev WHERE session_id IS NOT NULL AND session_id <> '4294967295' GROUP BY node, session_id""")
+
+SILENT_HOST_PERIODS_SQL = """
+WITH seen AS (SELECT nullif(regexp_extract(value, '^node=([^ ]+) ', 1), '') AS node, timezone('UTC', received_at) AS received FROM audit_lines),
+gaps AS (SELECT node, received, lead(received) OVER (PARTITION BY node ORDER BY received) AS next, (SELECT max(received) FROM seen) AS ending
+         FROM seen WHERE node IS NOT NULL)
+SELECT node, received AS silent_from, next AS silent_until, (epoch_us(coalesce(next, ending)) - epoch_us(received)) / 1e6 AS silent_seconds
+FROM gaps WHERE coalesce(next, ending) - received >= INTERVAL 6 HOUR"""
+
+
+def _named(name: str) -> str:
+    """SQL for a field by its name, without one pair of double quotes."""
+    token = f"list_filter(tokens, lambda t: starts_with(t, '{name}='))[1]"
+    return f"regexp_replace(substr({token}, {len(name) + 2}), '(?s)^\"(.*)\"$', '\\1')"
+
+
+LOGIN_REPAIR_JOB_SQL = _audit(f"""
+, named AS (
+  SELECT {_named('type')} AS type, nullif({_named('hostname')}, '') AS "from", nullif({_named('addr')}, '') AS ip, nullif({_named('node')}, '') AS hostname,
+         coalesce(nullif({_named('username')}, ''), nullif({_named('AUID')}, ''), nullif({_named('acct')}, '')) AS username,
+         list_filter(tokens, lambda t: regexp_full_match(t, '{_HEADER}'))[1] AS header
+  FROM audit_tok WHERE contains(line, 'res=success')),
+right_rows AS (
+  SELECT hostname || '|' || type || '|' || regexp_extract(header, '{_HEADER}', 1) AS row_key, "from", username, ip, hostname
+  FROM named WHERE header IS NOT NULL AND {_UPPER} = 'USER_LOGIN' AND "from" IS NOT NULL AND username IS NOT NULL AND ip IS NOT NULL AND hostname IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY regexp_extract(header, '{_HEADER}', 2) DESC,
+                             CAST(regexp_extract(header, '{_HEADER}', 3) AS HUGEINT) DESC, "from" DESC, username DESC, ip DESC) = 1),
+loaded AS (SELECT * FROM latest UNION ALL SELECT * FROM store_current WHERE row_key NOT IN (SELECT row_key FROM latest)),
+cells AS (
+  SELECT r.row_key, unnest(['from', 'username', 'ip', 'hostname']) AS qualifier,
+         unnest([l."from", l.username, l.ip, l.hostname]) AS loaded, unnest([r."from", r.username, r.ip, r.hostname]) AS corrected
+  FROM right_rows r LEFT JOIN loaded l ON l.row_key = r.row_key)
+SELECT * FROM cells WHERE loaded IS DISTINCT FROM corrected""", STORE_CURRENT_CTE)
+
+LOGIN_CHAIN_ORIGINS_SQL = "WITH RECURSIVE " + AUDIT_CTE + f"""
+, one AS (
+  SELECT node, epoch_ms, serial, "from", username, ip FROM loadable
+  QUALIFY row_number() OVER (PARTITION BY node, epoch_ms, serial ORDER BY "from" DESC, username DESC, ip DESC) = 1),
+linked AS (
+  SELECT a.*, b.node AS p_node, b.epoch_ms AS p_ms, b.serial AS p_serial
+  FROM one a LEFT JOIN one b ON a."from" = b.node AND a.username = b.username AND b.epoch_ms < a.epoch_ms AND b.epoch_ms >= a.epoch_ms - 86400000
+  QUALIFY row_number() OVER (PARTITION BY a.node, a.epoch_ms, a.serial ORDER BY b.epoch_ms DESC NULLS LAST, b.serial DESC) = 1),
+chain AS (
+  SELECT node, epoch_ms, serial, username, 0::BIGINT AS hops, node AS o_node, epoch_ms AS o_ms, "from" AS o_from, ip AS o_ip FROM linked WHERE p_ms IS NULL
+  UNION ALL
+  SELECT l.node, l.epoch_ms, l.serial, l.username, c.hops + 1, c.o_node, c.o_ms, c.o_from, c.o_ip
+  FROM chain c JOIN linked l ON l.p_node = c.node AND l.p_ms = c.epoch_ms AND l.p_serial = c.serial)
+SELECT node, {_ms('epoch_ms')} AS login_time, serial, username, hops, o_node AS origin_node, {_ms('o_ms')} AS origin_time,
+       o_from AS origin_from, o_ip AS origin_ip FROM chain"""
+
+LAST_ROOT_COMMAND_BEFORE_ERROR_SQL = _syslog(f"""
+, once AS (
+  SELECT DISTINCT received_at, value, message, item, event_time, {_LOWER.format(c='hostname')} AS host,
+         TRY_CAST(regexp_extract(message, '^<(\\d{{1,3}})>', 1) AS INTEGER) AS pri
+  FROM env_dated WHERE event_time IS NOT NULL),
+commands AS (
+  SELECT host, event_time, received_at, regexp_extract(body, '{_SUDO}', 1) AS user_name, regexp_extract(body, '{_SUDO}', 3) AS command
+  FROM (SELECT *, substr(message, strpos(message, ']: ') + 3) AS body FROM once WHERE item = 'sudo' AND strpos(message, ']: ') > 0)
+  WHERE regexp_matches(body, '{_SUDO}') AND regexp_extract(body, '{_SUDO}', 2) = 'root'),
+errors AS (SELECT *, row_number() OVER () AS n FROM once WHERE pri <= 191 AND pri % 8 <= 3)
+SELECT e.host, e.event_time AS error_time, e.item, e.message, c.user_name AS "user", c.command, c.event_time AS command_time,
+       CAST(epoch(e.event_time) - epoch(c.event_time) AS BIGINT) AS seconds_since
+FROM errors e LEFT JOIN commands c ON c.host = e.host AND c.event_time < e.event_time
+QUALIFY row_number() OVER (PARTITION BY e.n ORDER BY c.event_time DESC NULLS LAST, c.received_at DESC, c.user_name DESC, c.command DESC) = 1""")
+
+_TIMELINE_HEADER = r"^msg=audit\(([0-9]{1,10})\.([0-9]{3}):([0-9]+)\):$"
+
+HOST_TIMELINE_JOB_SQL = _audit(f"""
+, shipped AS (
+  SELECT value, min(received_at) AS received_at, any_value(tokens) AS tokens,
+         list_filter(any_value(tokens), lambda t: regexp_full_match(t, '{_TIMELINE_HEADER}'))[1] AS header
+  FROM audit_tok GROUP BY value),
+entries AS (
+  SELECT {_LOWER.format(c="nullif(regexp_extract(value, '^node=([^ ]+) ', 1), '')")} AS host, 'audit' AS source, value AS text, received_at,
+         substr(list_filter(tokens, lambda t: starts_with(t, 'type='))[1], 6) AS kind,
+         TRY_CAST(regexp_extract(header, '{_TIMELINE_HEADER}', 3) AS HUGEINT) AS number,
+         make_timestamp(TRY_CAST(regexp_extract(header, '{_TIMELINE_HEADER}', 1) AS BIGINT) * 1000000
+                        + TRY_CAST(regexp_extract(header, '{_TIMELINE_HEADER}', 2) AS BIGINT) * 1000) AS happened
+  FROM shipped
+  UNION ALL
+  SELECT {_LOWER.format(c='hostname')}, 'syslog', message, received_at, item, NULL, event_time
+  FROM (SELECT DISTINCT ON (received_at, value) * FROM env_dated))
+SELECT host, row_number() OVER (PARTITION BY host ORDER BY coalesce(happened, received_at), source, number NULLS FIRST, text, received_at, kind NULLS FIRST) AS position,
+       coalesce(happened, received_at) AS event_time, happened IS NOT NULL AS dated, source, kind, text
+FROM entries""", ENVELOPE_CTE)
+
+SALES_REVENUE_REPORT_SQL = "WITH " + SALES_CTE + f"""
+, sales AS (
+  SELECT substr(transaction_date, 1, 10) AS day, country, product, CAST(price AS DECIMAL(14, 2)) AS price, name
+  FROM (SELECT DISTINCT s.value, d.* EXCLUDE (line_id) FROM (SELECT line_id, {_SALES_DATED} FROM sales_docs) d JOIN sales_split s USING (line_id))
+  WHERE regexp_full_match(price, '-?[0-9]{{1,12}}(\\.[0-9]{{1,2}})?'))
+SELECT day, country, product, count(*) AS sales, CAST(sum(price) AS DECIMAL(24, 2)) AS revenue, count(DISTINCT name) AS buyers
+FROM sales GROUP BY CUBE (day, country, product)"""
