@@ -99,9 +99,9 @@ def top_hosts_by_lines(records: DataFrame, top: int = 10) -> DataFrame:
 
 
 def event_type_counts_hourly(events: DataFrame) -> DataFrame:
-    """Distinct audit records per host, event type and UTC hour."""
+    """Distinct audit records per host, event type and UTC hour.  Lines are compared by a digest, so their text is not shuffled."""
     timed = events.filter(F.col("type").isNotNull() & F.col("epoch_sec").isNotNull())
-    distinct = timed.select("value", "node", "type", "epoch_sec").distinct()
+    distinct = timed.select(F.unhex(F.md5("value")).alias("digest"), "node", "type", "epoch_sec").distinct()
     return (distinct.groupBy("node", "type", truncate_seconds(F.col("epoch_sec"), 3600).alias("hour"))
             .agg(F.count(F.lit(1)).alias("records")))
 

@@ -9,7 +9,7 @@ projection except the reports, which are grouped aggregations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtrail.functions.json import ENVELOPE_LEAVES, classify
@@ -35,6 +35,11 @@ def classify_envelopes(lines: DataFrame) -> DataFrame:
     return classify(lines)
 
 
+def may_hold(text: str, value: str = "value") -> Column:
+    """A cheap test on the raw line that every envelope with ``text`` in a field meets; escaped characters could spell it."""
+    return F.col(value).contains(text) | F.col(value).contains("\\u")
+
+
 def syslog_envelopes(lines: DataFrame) -> DataFrame:
     """Well-formed envelopes: ``received_at`` and the six strings, repeats kept."""
     classified = classify_envelopes(lines)

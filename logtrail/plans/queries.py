@@ -75,9 +75,11 @@ def envelopes(spark: SparkSession, base: str) -> DataFrame:
     return SY.syslog_envelopes(read_table(spark, base, SYSLOG_LINES))
 
 
-def distinct_envelopes(spark: SparkSession, base: str) -> DataFrame:
-    """Envelopes without the lines that were delivered twice."""
-    return SY.syslog_envelopes(read_table(spark, base, SYSLOG_LINES).select("received_at", "value").distinct())
+def distinct_envelopes(spark: SparkSession, base: str, text: str | None = None) -> DataFrame:
+    """Envelopes without the lines that were delivered twice; with ``text``, all that hold it and few others."""
+    lines = read_table(spark, base, SYSLOG_LINES)
+    lines = lines if text is None else lines.filter(SY.may_hold(text))
+    return SY.syslog_envelopes(lines.select("received_at", "value").distinct())
 
 
 # -- audit lines -------------------------------------------------------------
@@ -311,7 +313,7 @@ def delivery_volume_daily(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sudo_commands_per_user(spark: SparkSession, base: str) -> DataFrame:
-    return SY.sudo_commands_per_user(distinct_envelopes(spark, base))
+    return SY.sudo_commands_per_user(distinct_envelopes(spark, base, "sudo"))
 
 
 # -- sales ---------------------------------------------------------------------
@@ -329,7 +331,8 @@ def sales_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 
 def audit_syslog_login_match(spark: SparkSession, base: str) -> DataFrame:
-    return LR.audit_syslog_login_match(loadable_logins(spark, base), envelopes(spark, base))
+    reports = SY.syslog_envelopes(read_table(spark, base, SYSLOG_LINES).filter(SY.may_hold("sshd")))
+    return LR.audit_syslog_login_match(loadable_logins(spark, base), reports)
 
 
 # -- jobs and sinks: each writes into a new folder under the session's shared
