@@ -60,7 +60,10 @@ _RAW = {"script", "style", "textarea", "title", "noscript", "iframe"}
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^'\">]|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|[^<]+|<", re.S)
 _ATTRIBUTES = re.compile(r"([^\s\"'=/>]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
 _UNKNOWN = {"word": 0.5, "tag": -1.0}
-_LEAST_WORD, _PROSE_TAG, _LEFT_OUT_PART = 0.3, -0.02, -1.0
+_LEAST_WORD, _PROSE_TAG, _LEFT_OUT_PART = 0.12, -0.02, -1.0
+# A stretch of text without tags is long from this many words on; footers and adverts are mostly shorter.
+LONG_TEXT = 32
+_HASHES = 1 << 40
 
 
 class _OpenElements:
@@ -165,24 +168,33 @@ def _tokens(page: str) -> list[tuple[str, str, bool, bool]]:
     return [(tag, text, left_out[number], marked[number]) for tag, text, number in found]
 
 
+def _words_kind(tag: str, words: int) -> str:
+    """The surroundings that words are scored by: the tag before them, and whether their stretch is long."""
+    return f"words {tag}{' long' if words >= LONG_TEXT else ''}"
+
+
 def count_features(page: str | None) -> Counter:
-    """How many tags and words of each kind a page has inside and outside its marked article, without left-out elements."""
+    """How many tags and words of each kind a page has inside and outside its marked article.
+
+    Left-out elements count as outside, so that what they look like is known
+    where other pages do not name them.
+    """
     found, last = Counter(), ""
     tokens = _tokens(page or "")
     if any(marked and not left_out for *_, left_out, marked in tokens):
         for tag, text, left_out, marked in tokens:
             if tag:
                 last = tag
-                found[tag, marked] += not left_out
-            elif not left_out and (words := len(text.split())):
-                found["words " + last, marked] += words
+                found[tag, marked and not left_out] += 1
+            elif words := len(text.split()):
+                found[_words_kind(last, words), marked and not left_out] += words
     return found
 
 
 def learn_scores(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", most: int = LABELLED_PAGES) -> dict[str, float]:
-    """Scores of tags, and of words by the tag before them, from up to ``most`` pages that mark their article.
+    """Scores of tags, and of words by their surroundings, from about ``most`` pages that mark their article.
 
-    A score is the log-ratio of how common something is inside and outside, but
+    The pages are those whose id has a small enough hash; each task counts its own.  A score is the log-ratio of how common something is inside and outside, but
     always above 0 for words and below 0 for tags.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +207,8 @@ def learn_scores(pages: DataFrame, id_col: str = "page_id", html_col: str = "htm
                                          names=["kind", "inside", "n"])
 
     marked = pages.filter(F.col(html_col).rlike("(?i)<(article|main)[\\s>]")).select(id_col, html_col)
-    chosen = marked.orderBy(F.xxhash64(id_col), id_col).limit(most).select(html_col)
+    share = min(1.0, most / max(1, marked.count()))
+    chosen = marked.filter(F.pmod(F.xxhash64(id_col), F.lit(_HASHES)) < int(share * _HASHES)).select(html_col)
     rows = chosen.mapInArrow(count, "kind string, inside boolean, n bigint").groupBy("kind", "inside").agg(F.sum("n").alias("n")).collect()
     sums, counts = Counter(), {}
     for row in rows:
@@ -210,6 +223,18 @@ def learn_scores(pages: DataFrame, id_col: str = "page_id", html_col: str = "htm
     return scores
 
 
+def best_stretch(scores: list[float]) -> slice:
+    """The stretch with the highest sum, the one that ends first on ties; empty if no sum is above 0."""
+    best, found, total, begin = 0.0, slice(0, 0), 0.0, 0
+    for i, score in enumerate(scores):
+        if total <= 0:
+            total, begin = 0.0, i
+        total += score
+        if total > best:
+            best, found = total, slice(begin, i + 1)
+    return found
+
+
 def main_text(page: str | None, scores: dict[str, float]) -> str:
     """The page's main text; blocks are separated by an empty line.  Empty if nothing scores above 0."""
     parts, value, last, was_out = [], [], "", False
@@ -226,16 +251,10 @@ def main_text(page: str | None, scores: dict[str, float]) -> str:
             was_out = left_out
         elif not left_out:
             parts.append(("", text))
-            value.append(len(text.split()) * scores.get("words " + last, _UNKNOWN["word"]))
-    best, span, total, begin = 0.0, (0, 0), 0.0, 0
-    for i, v in enumerate(value):
-        if total <= 0:
-            total, begin = 0.0, i
-        total += v
-        if total > best:
-            best, span = total, (begin, i + 1)
+            words = len(text.split())
+            value.append(words * scores.get(_words_kind(last, words), _UNKNOWN["word"]))
     blocks, current = [], []
-    for tag, text in parts[slice(*span)]:
+    for tag, text in parts[best_stretch(value)]:
         if tag.lstrip("</") in BLOCKS:
             blocks.append(current)
             current = []
