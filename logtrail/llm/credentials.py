@@ -23,8 +23,8 @@ STRONG = {
     "hex": (r"(?<![0-9a-f])[0-9a-f]{32,}", 0, 32),
 }
 WEAK = {
-    "account": (r"(?i:access_?key_?id|client_?id|account|username|user|login)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9_.@-]{3,64}", 0, 1),
-    "random": (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]{0,40}[0-9])(?=[0-9a-z+/_-]{0,40}[A-Z])(?=[0-9A-Z+/_-]{0,40}[a-z])"
+    "account": (r"(?i:access_?key_?id|client_?id|account|username|user|login)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9_.@-]{3,}+", 0, 1),
+    "random": (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9a-z+/_-]*+[A-Z])(?=[0-9A-Z+/_-]*+[a-z])"
                r"[A-Za-z0-9+/_-]{20,}+={0,2}(?![A-Za-z0-9+/_=-])", 0, 1),
     "endpoint": (r"(?i:https?|postgres(?:ql)?|mysql|mongodb|redis|amqps?|ldaps?|s?ftp)://[A-Za-z0-9.:@_-]+", 0, 1),
 }
