@@ -44,6 +44,11 @@ class KeyedTable:
         """Numbers of the finished versions."""
         return list(self._finished())
 
+    def loads_to_merge(self) -> int:
+        """Number of loads since the table was last compacted, which every reader merges."""
+        kinds = [os.path.basename(path).partition("=")[0] for _, path in sorted(self._finished().items())]
+        return kinds[::-1].index(_WHOLE) if _WHOLE in kinds else len(kinds)
+
     def current(self, until: int | None = None) -> DataFrame | None:
         """The newest row of every key, or None for an empty table; with ``until``, as the table was at that version."""
         done = {n: path for n, path in self._finished().items() if until is None or n <= until}

@@ -13,6 +13,8 @@ from logtrail.sinks.keyed_table import KeyedTable
 # The stream's table also keeps the event time of each row's login, so that a
 # later batch carrying an older login does not overwrite a newer one.
 STREAM_TABLE_COLUMNS = [*L.CELLS, "loaded", "epoch_ms", "serial"]
+# Loads after which the table is written as a whole, so that a batch never reads more loads than these.
+COMPACT_AFTER = 50
 
 
 def stream_table(spark, path: str) -> KeyedTable:
@@ -40,8 +42,12 @@ def merge_latest(existing: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def start_login_table_stream(lines: DataFrame, table: KeyedTable, checkpoint: str,
-                             name: str = "login-table", available_now: bool = True) -> StreamingQuery:
-    """Upsert each batch's latest logins per key into ``table`` by event time."""
+                             name: str = "login-table", available_now: bool = True,
+                             compact_after: int = COMPACT_AFTER) -> StreamingQuery:
+    """Upsert each batch's latest logins per key into ``table`` by event time.
+
+    After every ``compact_after`` loads the table is compacted.
+    """
 
     def load(batch: DataFrame, batch_id: int) -> None:
         keyed = L.loadable(L.login_row_keys(L.login_attributes(L.successful_logins(A.parse_audit(batch)))))
@@ -51,6 +57,8 @@ def start_login_table_stream(lines: DataFrame, table: KeyedTable, checkpoint: st
                   .withColumn("loaded", F.lit(True)))
         stored = table.current().join(latest.select("row_key"), "row_key", "left_semi")
         table.write_version(merge_latest(stored, latest))
+        if table.loads_to_merge() >= compact_after:
+            table.compact()
 
     writer = lines.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint).queryName(name)
     return (writer.trigger(availableNow=True) if available_now else writer).start()

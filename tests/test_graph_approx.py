@@ -6,6 +6,7 @@ import math
 from collections import defaultdict, deque
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from logtrail.operators import graph as G
@@ -22,12 +23,19 @@ PAIRS = [("h1", "h2", 2), ("h2", "h3", 1), ("h3", "h1", 1), ("h3", "h4", 3), ("h
          ("h2", "h7", 1)]
 
 
-def test_reach_matches_bfs(spark):
+# Made-up graph with more origins than one 64-bit row holds: a ring with chords and a tail.
+WIDE = [(f"r{i:03}", f"r{(i * 7 + 3) % 150:03}", 1) for i in range(150)] + [(f"r{i:03}", f"r{(i + 1) % 150:03}", 1) for i in range(0, 150, 3)] + [
+    ("r005", "t1", 1), ("t1", "t2", 1), ("t2", "t2", 1)]
+
+
+@pytest.mark.parametrize("pairs", [PAIRS, WIDE])
+def test_reach_matches_bfs(spark, pairs):
     got = {r["origin"]: (r["reachable"], r["max_hops"], r["direct"])
-           for r in G.reach(_edges(spark, PAIRS)).collect()}
+           for r in G.reach(_edges(spark, pairs)).collect()}
     adj = defaultdict(set)
-    for a, b, _ in PAIRS:
-        adj[a].add(b)
+    for a, b, _ in pairs:
+        if a != b:
+            adj[a].add(b)
     want = {}
     for origin in list(adj):
         dist, todo = {origin: 0}, deque([origin])

@@ -55,7 +55,7 @@ def test_session_and_login_streams_restart(spark, tmp_dir):
         src = line_stream(spark, landing + "/*", AUDIT_LINE_SCHEMA)
         SS.start_session_trace_stream(src, os.path.join(tmp_dir, "events"), traces, os.path.join(tmp_dir, "q"), os.path.join(tmp_dir, "c1")).awaitTermination()
         SL.start_login_table_stream(line_stream(spark, landing + "/*", AUDIT_LINE_SCHEMA), logins,
-                                    os.path.join(tmp_dir, "c2")).awaitTermination()
+                                    os.path.join(tmp_dir, "c2"), compact_after=2).awaitTermination()
 
     # The later login of web01.lab arrives first; the earlier one must not overwrite it.
     _land(spark, _audit_rows(AUDIT[3:], 100), AUDIT_LINE_SCHEMA, landing, "a")
@@ -70,3 +70,4 @@ def test_session_and_login_streams_restart(spark, tmp_dir):
     assert table["web01.lab|USER_LOGIN|1704067200"] == "bob"
     assert table["db1|user_login|1704067202"] == '"dee"'
     assert len(table) == 3
+    assert logins.loads_to_merge() == 1  # the first rows and the first batch were compacted
