@@ -2,8 +2,9 @@
 
 The n-grams are ordered by their hash and this order is cut into fragments, so
 each text falls apart into one short segment per fragment.  A fragment's task
-sees every text's segment and keeps the n-grams that several texts have.  Back
-with their texts, these show how large a share a text has in common with any
+sees every text's segment and keeps the n-grams that several texts have.  An
+n-gram that many texts have comes once per block of texts, with their number, so
+no task holds an entry for each of them.  Back with their texts, these show how large a share a text has in common with any
 other at all; most texts have too little to have a partner and are settled.
 The others are indexed by their rarest n-grams to find candidate pairs.  A
 pair's overlap is counted in each fragment separately and summed, and pairs
@@ -30,13 +31,18 @@ from logtrail.session import materialize
 
 # Text per fragment of the n-gram order; a fragment's segments are held by one task.
 FRAGMENT_CHARS = 8_000_000
+# Tasks that the fragments are dealt to; a task takes its fragments one after the other.
+FRAGMENT_TASKS = 10_000
 # Fragments in which the overlap of a pair is counted.
 PAIR_FRAGMENTS = 8
 # N-grams and texts that a task gathers into one block before it hands their segments on.
 _BLOCK_GRAMS, _BLOCK_TEXTS = 1_000_000, 1 << 16
 _NO_ID = -(2**63)
 
-_SEGMENTS = "fragment int, block bigint, texts binary, grams binary"
+# Room for fragments in an n-gram's number; beyond 130 TB of text they grow.
+_FRAGMENT_BITS = 24
+
+_SEGMENTS = "fragment int, block bigint, texts binary, grams binary, several boolean"
 _PROFILES = "node bigint, doc_id bigint, total int, shared int, fragment int, grams array<bigint>"
 
 
@@ -96,7 +102,7 @@ def _profiles(texts: DataFrame, words: int, percent: int) -> DataFrame:
     have partners come in ``PAIR_FRAGMENTS`` rows, others in one without n-grams.
     """
     chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    fragments = min(60_000, 1 + chars // FRAGMENT_CHARS)
+    fragments = min(1 << _FRAGMENT_BITS, 1 + chars // FRAGMENT_CHARS)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, ids, sets, held = TaskContext.get().partitionId() << 20, [], [], 0
@@ -113,32 +119,46 @@ def _profiles(texts: DataFrame, words: int, percent: int) -> DataFrame:
         if ids:
             yield _segment_rows(block, ids, sets, fragments)
 
-    shared = (texts.mapInArrow(cut, _SEGMENTS).repartition(fragments, "fragment")
+    shared = (texts.mapInArrow(cut, _SEGMENTS).repartition(min(fragments, FRAGMENT_TASKS), "fragment")
               .groupBy("fragment").applyInArrow(_shared_grams, _SEGMENTS))
     return shared.groupBy("block").applyInArrow(lambda rows: _block_profiles(rows, percent), _PROFILES)
 
 
 def _segment_rows(block: int, ids: list, sets: list[np.ndarray], fragments: int) -> pa.RecordBatch:
-    """One row per fragment with the segments of a block's texts, and one with the texts' ids and sizes.
+    """A block's n-grams by fragment, and what stays with the block.
 
-    The latter has a negative fragment, spread over as many groups.
+    N-grams of a single text come with that text, those of several texts come
+    once, with the number of texts.  Two rows with a negative fragment, spread
+    over as many groups, hold the texts' ids and sizes, and the texts behind each
+    n-gram of several.
     """
     sizes = np.array([len(s) for s in sets], dtype=np.int64)
     grams = np.concatenate(sets)
-    owner = np.repeat(np.arange(len(sets), dtype=np.uint16), sizes)
-    place = (((grams >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)).astype(np.uint16)
-    order = np.argsort(place, kind="stable")
-    place, owner, low = place[order], owner[order], grams[order].astype(np.uint32)
+    place = ((grams >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
+    keys = (place << np.uint64(32)) | (grams & np.uint64(0xFFFFFFFF))
+    order = np.argsort(keys, kind="stable")
+    keys, owner = keys[order], np.repeat(np.arange(len(sets), dtype=np.uint16), sizes)[order]
+    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    texts_with = np.diff(first, append=len(keys)).astype(np.uint32)
+    one, several = first[texts_with == 1], texts_with > 1
+    counts, home = texts_with[several], -1 - block % fragments
+    rows = [(home, np.array(ids, dtype=np.int64).tobytes(), sizes.tobytes(), False),
+            (home, owner[np.repeat(several, texts_with)].tobytes(), counts.tobytes(), True),
+            *_by_fragment(keys[one], owner[one], False), *_by_fragment(keys[first[several]], counts, True)]
+    return _segment_batch([(fragment, block, *rest) for fragment, *rest in rows])
+
+
+def _by_fragment(keys: np.ndarray, texts: np.ndarray, several: bool) -> Iterator[tuple]:
+    place = keys >> np.uint64(32)
     bounds = [0, *(np.flatnonzero(np.diff(place)) + 1), len(place)] if len(place) else [0]
-    rows = [(int(place[b]), owner[b:e].tobytes(), low[b:e].tobytes()) for b, e in zip(bounds, bounds[1:])]
-    rows.append((-1 - block % fragments, np.array(ids, dtype=np.int64).tobytes(), sizes.tobytes()))
-    return _segment_batch([(fragment, block, texts, grams) for fragment, texts, grams in rows])
+    for b, e in zip(bounds, bounds[1:]):
+        yield int(place[b]), texts[b:e].tobytes(), keys[b:e].astype(np.uint32).tobytes(), several
 
 
 def _segment_batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = (pa.int32(), pa.int64(), pa.binary(), pa.binary())
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 4, kinds)],
-                                      names=["fragment", "block", "texts", "grams"])
+    kinds = (pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.bool_())
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 5, kinds)],
+                                      names=["fragment", "block", "texts", "grams", "several"])
 
 
 def _joined(values: list[bytes], kind: type) -> np.ndarray:
@@ -150,31 +170,37 @@ def _shared_grams(rows: pa.Table) -> pa.Table:
     fragment = rows["fragment"][0].as_py()
     if fragment < 0:
         return rows
-    texts, grams = rows["texts"].to_pylist(), _joined(rows["grams"].to_pylist(), np.uint32)
+    texts, several, grams = rows["texts"].to_pylist(), rows["several"].to_pylist(), _joined(rows["grams"].to_pylist(), np.uint32)
+    counts = np.concatenate([np.frombuffer(t, np.uint32) if many else np.ones(len(t) // 2, np.uint32) for t, many in zip(texts, several)])
     order = np.argsort(grams, kind="stable")
     sorted_grams = grams[order]
     first = np.flatnonzero(np.diff(sorted_grams, prepend=~sorted_grams[:1]))
-    texts_with = np.diff(first, append=len(grams))
+    texts_with = np.add.reduceat(counts[order], first, dtype=np.int64)
     rarity = np.zeros(len(grams), dtype=np.int64)
-    rarity[order] = np.repeat((8 * np.log2(texts_with)).astype(np.int64), texts_with)
-    ranked = (rarity << 48) | (fragment << 32) | grams.astype(np.int64)
+    rarity[order] = np.repeat((2 * np.log2(texts_with)).astype(np.int64), np.diff(first, append=len(grams)))
+    ranked = (rarity << (32 + _FRAGMENT_BITS)) | (fragment << 32) | grams.astype(np.int64)
     out, at = [], 0
-    for block, own in zip(rows["block"].to_pylist(), texts):
-        owner = np.frombuffer(own, np.uint16)
-        common = rarity[at:at + len(owner)] > 0
+    for block, own, many in zip(rows["block"].to_pylist(), texts, several):
+        end = at + len(own) // (4 if many else 2)
+        common = rarity[at:end] > 0
         if common.any():
-            out.append((fragment, block, owner[common].tobytes(), ranked[at:at + len(owner)][common].tobytes()))
-        at += len(owner)
+            owners = b"" if many else np.frombuffer(own, np.uint16)[common].tobytes()
+            out.append((fragment, block, owners, ranked[at:end][common].tobytes(), many))
+        at = end
     return pa.Table.from_batches([_segment_batch(out)])
 
 
 def _block_profiles(rows: pa.Table, percent: int) -> pa.Table:
     """Bring a block's shared n-grams back to their texts."""
-    fragments = np.array(rows["fragment"].to_pylist())
-    texts, grams = rows["texts"].to_pylist(), rows["grams"].to_pylist()
-    head = int(np.flatnonzero(fragments < 0)[0])
-    ids, total = np.frombuffer(texts.pop(head), np.int64), np.frombuffer(grams.pop(head), np.int64)
-    owner, grams = _joined(texts, np.uint16), _joined(grams, np.int64)
+    parts = sorted(zip(*(rows[c].to_pylist() for c in ("several", "fragment", "texts", "grams"))), key=lambda part: part[:2])
+    # Each kind starts with the row that stayed with the block; n-grams of several texts come back whole and in order.
+    split = next(i for i, part in enumerate(parts) if part[0])
+    (_, _, ids, total), *one = parts[:split]
+    (_, _, owners, counts), *several = parts[split:]
+    ids, total = np.frombuffer(ids, np.int64), np.frombuffer(total, np.int64)
+    owner = np.concatenate([_joined([part[2] for part in one], np.uint16), np.frombuffer(owners, np.uint16)])
+    grams = np.concatenate([_joined([part[3] for part in one], np.int64),
+                            np.repeat(_joined([part[3] for part in several], np.int64), np.frombuffer(counts, np.uint32))])
     shared = np.bincount(owner, minlength=len(ids))
     open_texts = (total > 0) & (shared * 100 >= total * percent)
     wanted = open_texts[owner]

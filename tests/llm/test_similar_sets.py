@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from logtrail.llm import similar_sets
 from logtrail.llm.similar_sets import keep_one_per_group, similar_groups
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -61,6 +62,18 @@ def test_groups_equal_all_pairs(spark):
         assert got == expected(rows, words, percent)
 
 
+def test_many_fragments_and_small_blocks(spark, monkeypatch):
+    """More than 65,536 fragments, and n-grams that most texts of every block have."""
+    monkeypatch.setattr(similar_sets, "FRAGMENT_CHARS", 1)
+    monkeypatch.setattr(similar_sets, "FRAGMENT_TASKS", 8)
+    monkeypatch.setattr(similar_sets, "_BLOCK_TEXTS", 16)
+    word = lambda i: f"{i}" + "long" * 25
+    rows = [(i, " ".join([word(k) for k in range(9)] + [word(100 * (i // 3) + k) for k in range(11, 11 + i % 4)])) for i in range(90)]
+    assert sum(len(text) for _, text in rows) > 80_000
+    df = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(2)
+    assert {tuple(r) for r in similar_groups(df, words=2, percent=70).collect()} == expected(rows, 2, 70)
+
+
 def test_one_of_each_group_stays_with_its_columns(spark):
     rows = [(1, "a b c d e f", 7), (2, "a b c d e f", 8), (3, "x y z", 9), (None, "a b c d e f", 1), (4, None, None), (5, None, 2)]
     df = spark.createDataFrame(rows, "doc_id bigint, text string, component_id int")
