@@ -24,7 +24,7 @@ from logtrail.session import materialize
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 # Documents of one source whose copies are rounded together.
-ROUNDED_TOGETHER = 20_000
+ROUNDED_TOGETHER = 2_000
 WORD = r"[^\x20\x09-\x0D]+"
 # Sweeps over all targets without a smaller error before they count as impossible to meet.
 PATIENCE = 6
