@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logtrail.operators.ordered import with_previous
 from logtrail.operators.sessions import EVENT_ORDER, time_bucket
+from logtrail.session import materialize
 
 
 def login_hour_anomaly(loadable_logins: DataFrame, threshold_bits: float = 10.0) -> DataFrame:
@@ -96,7 +97,8 @@ def session_clusters(span_events: DataFrame, k: int = 8, seed: int = 7, outlier_
     """Cluster sessions by event-type mix, size and length with k-means (Spark MLlib).
 
     Every feature is scaled to the same spread first, so the mix counts as much
-    as size and length.
+    as size and length.  Scaling, fitting and placing all read the features, so
+    these are kept in a table and the events are read once.
 
     Each session gets its cluster, its distance to the cluster centre, and
     ``odd`` when that distance is in the top ``outlier_share`` of its cluster.
@@ -105,7 +107,7 @@ def session_clusters(span_events: DataFrame, k: int = 8, seed: int = 7, outlier_
     from pyspark.ml.feature import StandardScaler
     from pyspark.ml.functions import array_to_vector, vector_to_array
 
-    raw = session_features(span_events).withColumn("raw", array_to_vector("features"))
+    raw = materialize(session_features(span_events), "session-features").withColumn("raw", array_to_vector("features"))
     scaler = StandardScaler(inputCol="raw", outputCol="v").fit(raw)
     feats = scaler.transform(raw).withColumn("features", vector_to_array("v"))
     model = KMeans(k=k, seed=seed, featuresCol="v", predictionCol="cluster", maxIter=30).fit(feats)

@@ -8,6 +8,7 @@ import os
 from collections import Counter
 
 import duckdb
+from pyspark.sql import functions as F
 
 TABLES = ["audit_lines", "syslog_lines", "sales_lines", "login_store"]
 
@@ -61,3 +62,14 @@ def diff(df, sql: str, base: str, limit: int = 5) -> str | None:
     only_d = list((right - left).elements())[:limit]
     return (f"rows differ: spark={sum(left.values())} duckdb={sum(right.values())}\n"
             f"  only spark: {only_s}\n  only duckdb: {only_d}")
+
+
+def counting_reads(df, column):
+    """``df`` and a counter of how often its rows have been computed."""
+    counter = df.sparkSession.sparkContext.accumulator(0)
+
+    def seen(value):
+        counter.add(1)
+        return value
+
+    return df.withColumn(column, F.udf(seen, df.schema[column].dataType)(column)), counter

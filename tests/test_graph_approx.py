@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from logtrail.operators import graph as G
+from logtrail.operators.models import session_clusters
 from logtrail.plans import queries as Q
-from tests.compare import data_dir
+from tests.compare import counting_reads, data_dir
 
 
 def _edges(spark, pairs):
@@ -114,3 +115,12 @@ def test_sample_is_reproducible(spark):
     one = sorted(r["line_id"] for r in Q.sample_lines_per_host(spark, base).collect())
     two = sorted(r["line_id"] for r in Q.sample_lines_per_host(spark, base).repartition(3).collect())
     assert one == two and len(one) > 0
+
+
+def test_session_clusters_read_the_events_once(spark):
+    rows = [(f"line {i}", str(i % 40), f"h{i % 3}", "ABC"[i * i % 3], 1000 * i, i) for i in range(600)]
+    events, reads = counting_reads(
+        spark.createDataFrame(rows, "value string, session_id string, node string, type string, epoch_ms bigint, serial bigint"), "type")
+    placed = session_clusters(events, k=3).collect()
+    assert len(placed) == len({r[1:3] for r in rows}) and {r["cluster"] for r in placed} <= {0, 1, 2}
+    assert reads.value == len(rows)
