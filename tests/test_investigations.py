@@ -27,6 +27,7 @@ from logtrail.sinks.keyed_table import KeyedTable
 from logtrail.sources.files import NoInputError
 from logtrail.streaming import host_sessions as SH
 from logtrail.streaming.common import AUDIT_LINE_SCHEMA, line_stream
+from tests.compare import counting_reads
 
 DAY = dt.datetime(2026, 3, 5)
 T0 = 1772668800
@@ -49,6 +50,19 @@ def test_pseudonyms(spark):
     assert not any(set(word.findall(v or "")) & secret for v in found.values())
 
 
+def test_pseudonyms_of_many_words(spark):
+    """Words that would mean something in a pattern, and more secret words than are sent to every task."""
+    odd = [r"a.b*", r"\Q[x]\E", "$1", "a|b", "^", "{2}", "x#", "-", "a.b", "7up", "Zoë.é"]
+    values = [f"acct={w} also {w}, {w} axb*" for w in odd] + [f"{i} {w} {w}s addr={w}" for i, w in enumerate(odd)]
+    lines, reads = counting_reads(_lines(spark, values), "value")
+    name = lambda m: "p" + hashlib.sha256(("k" + m[0]).encode()).hexdigest()[:16] if m[0] in odd else m[0]
+    wanted = {i: re.sub(r"""[^=/"'() \t\r\n]+""", name, v) for i, v in enumerate(values)}
+    assert {r["line_id"]: r["value"] for r in pseudonymised_audit_lines(lines, "k").collect()} == wanted
+    # Lines are filtered and cut to find the secret words, then read to find the lines that hold them, and to replace them.
+    assert reads.value <= 4 * len(values)
+    assert {r["line_id"]: r["value"] for r in pseudonymised_audit_lines(lines, "k", sent_words=3).collect()} == wanted
+
+
 def _session(host, ses, start, end, account, address):
     head = lambda kind, ms: f"node={host} type={kind} msg=audit({T0 + ms // 1000}.{ms % 1000:03d}:{ses}): pid=1 uid=0 auid=1 ses={ses}"
     return [f"{head('USER_START', start)} acct=\"{account}\" addr={address} res=success'", f"{head('USER_END', end)} res=success'"]
