@@ -43,6 +43,13 @@ def test_latest_before_and_position(spark):
         assert [places[i] for _, i in own] == list(range(1, len(own) + 1))
 
 
+def test_positions_shuffle_whole_rows_once(spark, tmp_dir):
+    spark.range(1000).select((F.col("id") % 3).alias("k"), F.col("id").alias("t"), F.lit("text").alias("text")).write.parquet(tmp_dir + "/t")
+    placed = with_position(spark.read.parquet(tmp_dir + "/t"), ["k"], ["t"], F.floor(F.col("t") / 7))
+    plan = placed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("rangepartitioning") == 1 and "Join" not in plan
+
+
 def test_login_chains(spark):
     """A chain of 70 hops, its end copied and continued twice, and random logins between few hosts."""
     rnd = random.Random(2)
