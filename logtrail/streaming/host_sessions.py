@@ -6,15 +6,10 @@ its state.  A batch updates the sessions that it has lines of and touches no oth
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from logtrail.operators import audit as A
 from logtrail.operators import sessions as SE
@@ -24,20 +19,6 @@ TRACE = T.StructType([T.StructField("node", T.StringType()), T.StructField("sess
                       T.StructField("events", T.StringType()), T.StructField("event_count", T.LongType())])
 
 
-def _place(event: list) -> tuple:
-    """Event order: time, serial, type, with missing values first."""
-    return tuple((x is not None, x or 0) for x in event[:2]) + (event[2],)
-
-
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    events = json.loads(state.get[0]) if state.exists else []
-    for batch in batches:
-        events += [[t and int(t), n and int(n), kind] for t, n, kind in zip(batch["epoch_ms"], batch["serial"], batch["type"])]
-    events.sort(key=_place)
-    state.update((json.dumps(events),))
-    yield pd.DataFrame({"node": [key[0]], "session_id": [key[1]], "events": ["".join(f" {e[2]}" for e in events)], "event_count": [len(events)]})
-
-
 def start_host_session_stream(lines: DataFrame, results: str, checkpoint: str, name: str = "host-sessions",
                               available_now: bool = True) -> StreamingQuery:
     """Write the new trace of every session that a batch has lines of under ``results``.
@@ -46,10 +27,11 @@ def start_host_session_stream(lines: DataFrame, results: str, checkpoint: str, n
     A replayed batch overwrites its own folder, so stops and restarts neither lose nor repeat a line.
     """
     records = A.audit_event_time(A.audit_records(lines)).filter(SE.reject_reason().isNull())
-    # Numbers travel as text: a missing value would turn them into inexact ones.
-    events = SE.trace_events(records).filter(F.col("session_id") != A.UNSET_ID).select(
-        "node", "session_id", F.col("epoch_ms").cast("string"), F.col("serial").cast("string"), "type")
-    traces = events.groupBy("node", "session_id").applyInPandasWithState(_update, TRACE, "events string", "update", GroupStateTimeout.NoTimeout)
+    events = SE.trace_events(records).filter(F.col("session_id") != A.UNSET_ID)
+    ordered = F.sort_array(F.collect_list(F.struct(*SE.EVENT_ORDER)))
+    traces = (events.groupBy("node", "session_id").agg(ordered.alias("rows"))
+              .select("node", "session_id", F.concat(F.lit(" "), F.array_join("rows.type", " ")).alias("events"),
+                      F.size("rows").cast("long").alias("event_count")))
     writer = (traces.writeStream.outputMode("update").queryName(name).option("checkpointLocation", checkpoint)
               .foreachBatch(lambda batch, batch_id: write_batch(batch, results, batch_id)))
     return (writer.trigger(availableNow=True) if available_now else writer).start()

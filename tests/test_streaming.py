@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from logtrail.plans.jobs import SYSLOG_DOCUMENT_FIELDS
 from logtrail.sinks.documents import DocumentStore
 from logtrail.streaming import documents as SD
+from logtrail.streaming import host_sessions as SH
 from logtrail.streaming import logins as SL
 from logtrail.streaming import sessions as SS
 from logtrail.streaming.common import AUDIT_LINE_SCHEMA, SYSLOG_LINE_SCHEMA, line_stream
@@ -71,3 +72,12 @@ def test_session_and_login_streams_restart(spark, tmp_dir):
     assert table["db1|user_login|1704067202"] == '"dee"'
     assert len(table) == 3
     assert logins.loads_to_merge() == 1  # the first rows and the first batch were compacted
+
+
+def test_host_sessions_are_kept_by_an_aggregation(spark, tmp_dir):
+    """No Python process is started for the sessions of a batch."""
+    landing = os.path.join(tmp_dir, "in")
+    _land(spark, _audit_rows(AUDIT, 0), AUDIT_LINE_SCHEMA, landing, "a")
+    stream = SH.start_host_session_stream(line_stream(spark, landing + "/*", AUDIT_LINE_SCHEMA), os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "c"))
+    stream.awaitTermination()
+    assert [s.operatorName for p in stream.recentProgress for s in p.stateOperators][:1] == ["stateStoreSave"]
