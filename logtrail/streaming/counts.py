@@ -101,16 +101,17 @@ def start_failed_login_alert_stream(lines: DataFrame, state: str, checkpoint: st
     lateness; its alert is then appended to ``state/final`` exactly once.
 
     Values already handled are remembered under ``state/seen``, and those that
-    count under ``state/counted``, both partitioned by the day of their window.
+    count under ``state/counted``, both with the day of their window and sorted by it.
     A copy arriving after its window is final cannot count any more, so each
-    batch reads only the days whose windows can still be open or have just
-    closed: what a batch reads does not grow with the history.
+    batch looks only for days whose windows can still be open or have just
+    closed, and Parquet skips files without such days: the rows that a batch reads do
+    not grow with the history, nor its number of files with the days in it.
     This relies on lines arriving in the order they were received.
     """
     spark = lines.sparkSession
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        attempts = (L.failed_logins(A.parse_audit(batch)).filter(F.col("epoch_sec").isNotNull())
+        attempts = (L.failed_logins(A.parse_audit(L.login_lines(batch, "failed"))).filter(F.col("epoch_sec").isNotNull())
                     .withColumn("ip", kv(token("tokens", L.IP_TOKEN))).filter(F.col("ip").isNotNull()))
         firsts = (attempts.groupBy("value")
                   .agg(F.min("received_at").alias("first_at"), F.first("ip").alias("ip"),
@@ -130,9 +131,10 @@ def start_failed_login_alert_stream(lines: DataFrame, state: str, checkpoint: st
         with kept(unseen) as fresh:
             write_batch(fresh.filter(late).select("value", "ip", "node", "window_start", "first_at"),
                         os.path.join(state, "late"), batch_id)
-            write_batch(fresh.filter(~late).select("ip", "window_start", "value", "node", "window_day"),
-                        os.path.join(state, "counted"), batch_id, partition_by=["window_day"])
-            write_batch(fresh.select("value", "window_day"), os.path.join(state, "seen"), batch_id, partition_by=["window_day"])
+            by_day = fresh.sortWithinPartitions("window_day")
+            write_batch(by_day.filter(~late).select("ip", "window_start", "value", "node", "window_day"),
+                        os.path.join(state, "counted"), batch_id)
+            write_batch(by_day.select("value", "window_day"), os.path.join(state, "seen"), batch_id)
         now = batch.agg(F.max(F.unix_seconds("received_at"))).first()[0]
         now = max(v for v in (before, now) if v is not None) if (before or now) else None
         write_batch(spark.createDataFrame([(now,)], PROGRESS), os.path.join(state, "progress"), batch_id)

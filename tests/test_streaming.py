@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logtrail.plans.jobs import SYSLOG_DOCUMENT_FIELDS
 from logtrail.sinks.documents import DocumentStore
+from logtrail.streaming import counts as C
 from logtrail.streaming import documents as SD
 from logtrail.streaming import host_sessions as SH
 from logtrail.streaming import logins as SL
@@ -81,3 +82,23 @@ def test_host_sessions_are_kept_by_an_aggregation(spark, tmp_dir):
     stream = SH.start_host_session_stream(line_stream(spark, landing + "/*", AUDIT_LINE_SCHEMA), os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "c"))
     stream.awaitTermination()
     assert [s.operatorName for p in stream.recentProgress for s in p.stateOperators][:1] == ["stateStoreSave"]
+
+
+def test_alert_files_do_not_grow_with_the_days(spark, tmp_dir):
+    """Failed logins on 40 days, ten a day from one address, and copies of the last day's that come later."""
+    landing, state, day0 = os.path.join(tmp_dir, "in"), os.path.join(tmp_dir, "state"), 1772668800
+    failed = "node=h{h} type=USER_LOGIN msg=audit({s}.000:{n}): a b c d e f g h i addr=10.0.0.9 x res=failed"
+    rows = [(n, "/landing/a.log", dt.datetime.fromtimestamp(day0 + n // 10 * 86400 + 5, dt.timezone.utc),
+             failed.format(h=n % 2, s=day0 + n // 10 * 86400, n=n)) for n in range(400)]
+
+    def run():
+        C.start_failed_login_alert_stream(line_stream(spark, landing + "/*", AUDIT_LINE_SCHEMA), state, os.path.join(tmp_dir, "c")).awaitTermination()
+        return sorted((r["window_start"], r["failures"], r["hosts"]) for r in C.read_alerts(spark, state).collect())
+
+    _land(spark, rows, AUDIT_LINE_SCHEMA, landing, "a")
+    first = run()
+    assert len(first) == 40 and {r[1:] for r in first} == {(10, 2)}
+    for part in ("seen", "counted"):
+        assert len(spark.read.parquet(os.path.join(state, part)).inputFiles()) <= 8
+    _land(spark, rows[-10:], AUDIT_LINE_SCHEMA, landing, "b")
+    assert run() == first
